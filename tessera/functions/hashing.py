@@ -1,0 +1,94 @@
+"""Feature hashing of terms into buckets.
+
+Buckets follow MLlib's ``HashingTF`` (Spark 3+): the standard 32-bit
+MurmurHash3 (x86 variant, seed 42) of the UTF-8 bytes, taken as a signed int,
+then the non-negative remainder modulo the bucket count. SQL ``hash()`` uses a
+different tail rule, so it cannot be used for this.
+
+The hash is computed with numpy, vectorised over all terms of the same byte
+length inside an Arrow batch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HASH_SEED = 42
+DEFAULT_BUCKETS = 1 << 18
+
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _fmix(h: np.ndarray) -> np.ndarray:
+    h = h ^ (h >> np.uint32(16))
+    h = h * np.uint32(0x85EBCA6B)
+    h = h ^ (h >> np.uint32(13))
+    h = h * np.uint32(0xC2B2AE35)
+    return h ^ (h >> np.uint32(16))
+
+
+def _murmur3_same_length(buf: np.ndarray, seed: int) -> np.ndarray:
+    """Hash each row of a (m, n) uint8 matrix; all rows have n bytes."""
+    m, n = buf.shape
+    h = np.full(m, seed, dtype=np.uint32)
+    nblocks = n // 4
+    if nblocks:
+        blocks = np.ascontiguousarray(buf[:, : nblocks * 4]).view("<u4").reshape(m, nblocks)
+        for i in range(nblocks):
+            k = blocks[:, i].astype(np.uint32) * _C1
+            k = _rotl(k, 15) * _C2
+            h = h ^ k
+            h = _rotl(h, 13) * np.uint32(5) + np.uint32(0xE6546B64)
+    tail = n - nblocks * 4
+    if tail:
+        k = np.zeros(m, dtype=np.uint32)
+        for j in range(tail):
+            k = k ^ (buf[:, nblocks * 4 + j].astype(np.uint32) << np.uint32(8 * j))
+        k = _rotl(k * _C1, 15) * _C2
+        h = h ^ k
+    h = h ^ np.uint32(n)
+    return _fmix(h)
+
+
+def murmur3_32(values: list[str], seed: int = HASH_SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 of each string's UTF-8 bytes."""
+    encoded = [v.encode("utf-8") for v in values]
+    out = np.zeros(len(encoded), dtype=np.uint32)
+    lengths = np.fromiter((len(b) for b in encoded), dtype=np.int64, count=len(encoded))
+    with np.errstate(over="ignore"):
+        for n in np.unique(lengths):
+            idx = np.nonzero(lengths == n)[0]
+            if n == 0:
+                out[idx] = _fmix(np.full(len(idx), seed, dtype=np.uint32))
+                continue
+            joined = b"".join(encoded[i] for i in idx)
+            buf = np.frombuffer(joined, dtype=np.uint8).reshape(len(idx), int(n))
+            out[idx] = _murmur3_same_length(buf, seed)
+    return out.view(np.int32)
+
+
+def bucket_of(values: list[str], buckets: int = DEFAULT_BUCKETS) -> np.ndarray:
+    """Non-negative bucket of each string, as ``HashingTF`` assigns it."""
+    return np.mod(murmur3_32(values).astype(np.int64), buckets).astype(np.int32)
+
+
+def hashed_bucket(c: str | Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Column expression giving the hashed bucket of a string column (null stays null)."""
+
+    @F.pandas_udf("int")
+    def _bucket(s: pd.Series) -> pd.Series:
+        mask = s.notna()
+        out = pd.Series(pd.NA, index=s.index, dtype="Int32")
+        if mask.any():
+            out[mask] = bucket_of(s[mask].tolist(), buckets)
+        return out
+
+    return _bucket(F.col(c) if isinstance(c, str) else c)
