@@ -19,18 +19,18 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the record number in the low
 
 def _tag_sorted(df: DataFrame, order: list[Column | str]) -> DataFrame:
     tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _POS_BITS))
+        "__seq", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), _POS_BITS))
     return cut_lineage(tagged)
 
 
 def _partition_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
     """Sum of ``weight`` over all earlier partitions; one row per partition."""
-    per_part = tagged.groupBy("_pid").agg(F.sum(weight).alias("_w"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    return per_part.select("_pid", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_off"))
+    per_part = tagged.groupBy("__pid").agg(F.sum(weight).alias("__w"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    return per_part.select("__pid", F.coalesce(F.sum("__w").over(before), F.lit(0)).alias("__off"))
 
 
 def consecutive_row_numbers(df: DataFrame, order: list[Column | str],
@@ -42,9 +42,9 @@ def consecutive_row_numbers(df: DataFrame, order: list[Column | str],
     """
     tagged = _tag_sorted(df, order)
     offsets = _partition_offsets(tagged, F.lit(1).cast("bigint"))
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("bigint")) \
-              .drop("_pid", "_mid", "_pos", "_off")
+    out = tagged.join(F.broadcast(offsets), "__pid")
+    return out.withColumn(name, (F.col("__off") + F.col("__seq") + 1).cast("bigint")) \
+              .drop("__pid", "__mid", "__seq", "__off")
 
 
 def running_total(df: DataFrame, order: list[Column | str], value: str,
@@ -53,11 +53,11 @@ def running_total(df: DataFrame, order: list[Column | str], value: str,
     tagged = _tag_sorted(df, order)
     offsets = _partition_offsets(tagged, F.col(value))
     frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, frame_end)
-    local = tagged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, F.col("_off") + F.col("_local")) \
-              .drop("_pid", "_mid", "_pos", "_off", "_local")
+    within = Window.partitionBy("__pid").orderBy("__seq").rowsBetween(Window.unboundedPreceding, frame_end)
+    local = tagged.withColumn("__local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    out = local.join(F.broadcast(offsets), "__pid")
+    return out.withColumn(name, F.col("__off") + F.col("__local")) \
+              .drop("__pid", "__mid", "__seq", "__off", "__local")
 
 
 def unique_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
