@@ -190,10 +190,10 @@ def validation_counts(sales: DataFrame) -> DataFrame:
     ok = F.lit(True)
     for c in NUMERIC_COLUMNS:
         ok = ok & decimal_or_null(c).isNotNull()
-    read = sales.agg(F.count(F.lit(1)).alias("read"))
+    read = sales.count()
     kept = distinct.agg(F.count(F.lit(1)).alias("distinct_rows"),
                         F.count_if(ok).alias("kept"), F.count_if(~ok).alias("rejected"))
-    return read.crossJoin(kept)
+    return kept.select(F.lit(read).cast("bigint").alias("read"), "*")
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
