@@ -36,7 +36,7 @@ BANK_HEADER_FIRST_FIELD = '"age"'
 
 def strip_one_cr(c: Column) -> Column:
     """Remove a single trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _unquote(c: Column) -> Column:
