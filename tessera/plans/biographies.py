@@ -54,6 +54,20 @@ SELECT p.request_id, p.source_uri, p.target_uri, coalesce(sc.similarity, 0.0) AS
 FROM p LEFT JOIN sc USING (request_id, source_uri, target_uri)
 """
 
+# Best other document per document; near-equal scores go to the smaller uri.
+BIO_NEAREST_NEIGHBOUR_SQL = f"""
+WITH p AS (SELECT uri, term, weight FROM ({BIO_TF_IDF_SQL}) w WHERE weight > 0),
+s AS (
+  SELECT a.uri, b.uri AS other, sum(a.weight * b.weight) AS score
+  FROM p a JOIN p b ON a.term = b.term AND a.uri <> b.uri GROUP BY 1, 2
+),
+m AS (SELECT uri, max(score) AS best FROM s GROUP BY uri)
+SELECT s.uri, min(s.other) AS neighbour_uri, arg_min(s.score, s.other) AS score
+FROM s JOIN m USING (uri)
+WHERE m.best > 0 AND s.score >= m.best - abs(m.best) * 1e-9
+GROUP BY s.uri
+"""
+
 
 def distinct_documents(bios: DataFrame) -> DataFrame:
     return bios.dropDuplicates(["uri"])

@@ -126,6 +126,12 @@ UNION ALL
 SELECT id, date, 'm2', price, b0 + b1 * sqft_living + b2 * sqft_living15 FROM s, k
 """
 
+# Labelled examples with the two area features.
+HOUSE_LABELLED_VECTORS_SQL = f"""
+SELECT id, date, data_set, price AS label, [sqft_living, sqft_living15] AS features
+FROM ({_numeric_sales_sql(["price", "sqft_living", "sqft_living15"])}) s
+"""
+
 _TRAIN_1 = _numeric_sales_sql(["price", "sqft_living"], "data_set = 'train'")
 
 # Scores with weights (1, 2) on (1, sqft_living) for training sales.

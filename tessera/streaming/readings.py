@@ -167,6 +167,9 @@ class VersionedUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_id in committed_versions(spark, self.table_path):
+            # Already written before a restart: still consume the batch so the
+            # stateful aggregation upstream can commit, but write nothing.
+            batch.write.format("noop").mode("overwrite").save()
             return
         current = read_keyed_table(spark, self.table_path, before=batch_id)
         merged = apply_batches(current, batch.select("batch_start", "location", "usage"))
