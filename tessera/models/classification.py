@@ -71,29 +71,30 @@ def text_chain(text_col: str, keywords: list[str], label: str = "label") -> Pipe
     ])
 
 
-def hashed_logistic_chain(text_col: str, buckets: int = DEFAULT_BUCKETS,
-                          max_iter: int = 10, label: str = "label") -> tuple[Pipeline, LogisticRegression]:
-    """Tokenizer, hashed term counts and a short logistic regression to tune."""
-    lr = LogisticRegression(featuresCol="_features", labelCol=label, maxIter=max_iter)
-    pipe = Pipeline(stages=[
+def hashed_term_features(text_col: str, buckets: int = DEFAULT_BUCKETS) -> PipelineModel:
+    """Tokenizer and hashed term counts; every stage is a plain transformer, nothing to fit."""
+    return PipelineModel(stages=[
         null_text_to_empty(text_col),
         whitespace_tokenizer("_text", "_tokens"),
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=buckets),
-        lr,
     ])
-    return pipe, lr
 
 
-def cross_validate(train: DataFrame, pipeline: Pipeline, lr: LogisticRegression,
+def short_logistic(max_iter: int = 10, label: str = "label") -> LogisticRegression:
+    return LogisticRegression(featuresCol="_features", labelCol=label, maxIter=max_iter)
+
+
+def cross_validate(train: DataFrame, lr: LogisticRegression,
                    reg_params: list[float], fold_col: str, folds: int = 3,
                    label: str = "label") -> CrossValidatorModel:
     """Pick the penalty with the best mean ROC area over the given folds, then refit on all rows.
 
     Folds come from a column (a hash of the row key), so they repeat on
-    every run; ties keep the earlier setting.
+    every run; ties keep the earlier setting. Pass featurised, cached rows:
+    only the estimator is refitted per fold.
     """
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_params).build()
     evaluator = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol=fold_col, parallelism=2)
     return cv.fit(train)

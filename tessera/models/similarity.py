@@ -114,13 +114,19 @@ def _block_top(limit: int):
         q_keys, qm = _block_matrix(q, shared)
         d_keys, dm = _block_matrix(d, shared)
         s = qm @ dm.T
-        rows = []
         d_arr = np.asarray(d_keys, dtype=object)
+        q_arr = np.asarray(q_keys, dtype=object)
+        s[q_arr[:, None] == d_arr[None, :]] = 0.0
+        rows = []
         for i, qk in enumerate(q_keys):
             sc = s[i]
-            cand = np.nonzero((sc > 0) & (d_arr != qk))[0]
+            cand = np.nonzero(sc > 0)[0]
             if len(cand) == 0:
                 continue
+            if len(cand) > limit:
+                # The limit-th best score, then everything within the tie tolerance of it.
+                kth = -np.partition(-sc[cand], limit - 1)[limit - 1]
+                cand = cand[sc[cand] >= kth - abs(kth) * TIE_TOLERANCE]
             keys = [d_keys[c] for c in cand]
             vals = sc[cand]
             for j in _keep_best(keys, vals, limit):
@@ -130,17 +136,20 @@ def _block_top(limit: int):
 
 
 def _final_ranks(k: int, offset: int):
-    def run(g: pd.DataFrame) -> pd.DataFrame:
-        keys = g["other"].tolist()
-        scores = g["score"].to_numpy(dtype=np.float64)
-        order = tie_order(keys, scores)
-        picked = order[offset: offset + k]
-        return pd.DataFrame({
-            "doc": [g["doc"].iloc[0]] * len(picked),
-            "rank": [offset + 1 + i for i in range(len(picked))],
-            "other": [keys[i] for i in picked],
-            "score": [float(scores[i]) for i in picked],
-        })
+    """Per document, rank the candidates gathered from all blocks (one batch at a time)."""
+    def run(batches):
+        for b in batches:
+            out_doc, out_rank, out_other, out_score = [], [], [], []
+            for doc, others, scores in zip(b["doc"], b["others"], b["scores"]):
+                keys = list(others)
+                vals = np.asarray(scores, dtype=np.float64)
+                for i, j in enumerate(tie_order(keys, vals)[offset: offset + k]):
+                    out_doc.append(doc)
+                    out_rank.append(offset + 1 + i)
+                    out_other.append(keys[j])
+                    out_score.append(float(vals[j]))
+            yield pd.DataFrame({"doc": out_doc, "rank": pd.Series(out_rank, dtype="int32"),
+                                "other": out_other, "score": pd.Series(out_score, dtype="float64")})
     return run
 
 
@@ -164,8 +173,9 @@ def exact_top_k(weights: DataFrame, key: str, k: int = 5, offset: int = 0,
     cand = (q_side.groupBy("qb", "db")
             .cogroup(d_side.groupBy("qb", "db"))
             .applyInPandas(_block_top(limit), "doc string, other string, score double"))
-    ranked = cand.groupBy("doc").applyInPandas(
-        _final_ranks(k, offset), "doc string, rank int, other string, score double")
+    gathered = cand.groupBy("doc").agg(F.collect_list(F.struct("other", "score")).alias("_c")).select(
+        "doc", F.col("_c.other").alias("others"), F.col("_c.score").alias("scores"))
+    ranked = gathered.mapInPandas(_final_ranks(k, offset), "doc string, rank int, other string, score double")
     return ranked.select(F.col("doc").alias(key), "rank", F.col("other").alias("neighbour"), "score")
 
 

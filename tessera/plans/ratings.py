@@ -6,6 +6,7 @@ ties going to the higher rating.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,7 +117,8 @@ def als_split(p: DataFrame, test_fraction: float = 0.2, seed: int = 1):
 
 def als_run(spark: SparkSession, base_dir: str):
     """Fit ALS on the training pairs; returns (model, train, test, test predictions)."""
-    train, test = als_split(pairs(spark, base_dir))
+    # ALS and the split reports make several passes; parse the lines once.
+    train, test = als_split(pairs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK))
     model = recommend.fit_als(train)
     return model, train, test, recommend.predict(model, test)
 

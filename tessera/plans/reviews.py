@@ -7,6 +7,7 @@ uses a vectorised pandas function, because no built-in computes MLlib's hash.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -332,13 +333,18 @@ def review_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tuned_classifier(spark: SparkSession, reviews: DataFrame, reg_params=(0.1, 0.01), folds: int = 3,
                      seed: int = 1):
-    """Three-fold tuned hashed-term logistic regression; returns (cv model, metrics, predictions)."""
-    rated = (reviews.where(F.col("rating").isNotNull())
-             .withColumn("label", rating_label().cast("double"))
-             .withColumn("_fold", fold_of(["review_id"], folds, seed)))
-    new = reviews.where(F.col("rating").isNull())
-    pipe, lr = clf.hashed_logistic_chain("review")
-    cv = clf.cross_validate(rated, pipe, lr, list(reg_params), "_fold", folds)
+    """Three-fold tuned hashed-term logistic regression; returns (cv model, metrics, predictions).
+
+    Text is tokenised and hashed once; the rated rows are cached and only the
+    logistic regression is refitted for each fold and setting.
+    """
+    features = clf.hashed_term_features("review")
+    rated = (features.transform(reviews.where(F.col("rating").isNotNull()))
+             .select("review_id", rating_label().cast("double").alias("label"),
+                     fold_of(["review_id"], folds, seed).alias("_fold"), "_features")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    new = features.transform(reviews.where(F.col("rating").isNull()))
+    cv = clf.cross_validate(rated, clf.short_logistic(), list(reg_params), "_fold", folds)
     best = list(reg_params)[max(range(len(reg_params)), key=lambda i: (cv.avgMetrics[i], -i))]
     metrics = spark.createDataFrame([(float(p), float(m)) for p, m in zip(reg_params, cv.avgMetrics)],
                                     "reg_param double, mean_auc double")

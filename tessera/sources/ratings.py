@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import UNSIGNED_PATTERN, integer_or_null
 from tessera.sources.delimited import Parsed, strip_one_cr
 
 MAX_ID = 2**31 - 1
 MIN_RATING = 0.5
 MAX_RATING = 5.0
-RATING_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^-?[0-9]+$"
+
+
+def _line_pattern(sep: str) -> str:
+    """One anchored pattern for a whole valid-looking line; groups are the four fields.
+
+    A single regular expression both checks the shape and extracts the
+    fields, so the line is scanned a few times rather than split and
+    re-split for every field test (the optimiser copies field expressions
+    into pushed-down filters).
+    """
+    s = re.escape(sep)
+    return rf"^([0-9]+){s}([0-9]+){s}([0-9]+(?:\.[0-9]+)?){s}(-?[0-9]+)\r?\z"
 
 
 def _stage_rating_lines(lines: DataFrame, line_col: str, sep: str) -> DataFrame:
-    clean = strip_one_cr(F.col(line_col))
-    f = F.split(clean, sep.replace(":", r"\:"), -1)
-    user = integer_or_null(F.get(f, 0), UNSIGNED_PATTERN, "bigint")
-    movie = integer_or_null(F.get(f, 1), UNSIGNED_PATTERN, "bigint")
-    rating = F.when(F.get(f, 2).rlike(RATING_PATTERN), F.get(f, 2).try_cast("double"))
-    ts = integer_or_null(F.get(f, 3), TIMESTAMP_PATTERN, "bigint")
-    ok = ((F.size(f) == 4)
+    rx = _line_pattern(sep)
+    line = F.col(line_col)
+    user = F.regexp_extract(line, rx, 1).try_cast("bigint")
+    movie = F.regexp_extract(line, rx, 2).try_cast("bigint")
+    rating = F.regexp_extract(line, rx, 3).try_cast("double")
+    ts = F.regexp_extract(line, rx, 4).try_cast("bigint")
+    ok = (line.rlike(rx)
           & user.between(1, MAX_ID) & movie.between(1, MAX_ID)
           & rating.between(MIN_RATING, MAX_RATING) & ts.isNotNull())
     return lines.select(
-        F.col(line_col).alias("raw"), clean.alias("clean"),
+        F.col(line_col).alias("raw"), strip_one_cr(line).alias("clean"),
         F.coalesce(ok, F.lit(False)).alias("ok"),
         user.cast("int").alias("user_id"), movie.cast("int").alias("movie_id"),
         rating.cast("float").alias("rating"), ts.alias("ts"))
