@@ -1,0 +1,98 @@
+"""Small relational building blocks: projection, filters, ordering, top-k, sums.
+
+They are thin on purpose: each is one DataFrame expression a Spark user
+would write, named so jobs read as what they compute.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_COMPARE = {
+    "=": lambda a, b: a == b,
+    "!=": lambda a, b: a != b,
+    "<": lambda a, b: a < b,
+    "<=": lambda a, b: a <= b,
+    ">": lambda a, b: a > b,
+    ">=": lambda a, b: a >= b,
+}
+
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table from local rows (array columns allowed), e.g. for parameters."""
+    return spark.createDataFrame(rows, schema)
+
+
+def project(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
+    """Pick columns, renaming with a {source: target} mapping when given."""
+    if isinstance(columns, dict):
+        return df.select(*[F.col(s).alias(t) for s, t in columns.items()])
+    return df.select(*columns)
+
+
+def filter_rows(df: DataFrame, column: str, op: str, value) -> DataFrame:
+    """Keep rows where ``column op value``; ``value`` may name another column via F.col.
+
+    Rows where the comparison is null are dropped, as in SQL.
+    """
+    other = value if isinstance(value, Column) else F.lit(value)
+    return df.where(_COMPARE[op](F.col(column), other))
+
+
+def sort_rows(df: DataFrame, keys: list[str], descending: bool = False) -> DataFrame:
+    """Global sort (range-partitioned, so it scales past one task)."""
+    cols = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
+    return df.orderBy(*cols)
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; ordered (and so repeatable) when ``order_by`` is given.
+
+    An ordered limit runs as a per-task top-n followed by a final merge.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def top_k(df: DataFrame, score: str, k: int, offset: int = 0, key: str | None = None,
+          partition_by: list[str] | None = None) -> DataFrame:
+    """Highest-scoring rows after skipping ``offset`` of them, ties broken by ``key``.
+
+    Globally this is an ordered offset and limit; per group it is a
+    ``row_number`` filter, which Spark limits per task before the shuffle.
+    """
+    order = [F.col(score).desc()] + ([F.col(key).asc()] if key else [])
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(*order)
+        ranked = df.withColumn("rank", F.row_number().over(w))
+        return ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + k))
+    return df.orderBy(*order).offset(offset).limit(k)
+
+
+def is_prime(c: Column) -> Column:
+    """True for primes: n ≥ 2 with no divisor in 2..⌊√n⌋ (n = 2 and 3 need no check)."""
+    n = c.cast("bigint")
+    divisors = F.sequence(F.lit(2).cast("bigint"), F.floor(F.sqrt(n.cast("double"))).cast("bigint"))
+    no_divisor = F.forall(divisors, lambda d: n % d != 0)
+    return (n >= 2) & ((n < 4) | no_divisor)
+
+
+def prime_square_sum(df: DataFrame, column: str) -> DataFrame:
+    """One row: the sum of squares of the prime values of ``column`` (as a long)."""
+    n = F.col(column).cast("bigint")
+    return df.where(is_prime(F.col(column))).agg(
+        F.coalesce(F.sum(n * n), F.lit(0)).cast("bigint").alias("prime_square_sum"))
+
+
+def filtered_square_sum(df: DataFrame, column: str, predicate: Column | None = None) -> DataFrame:
+    """One row: Σx² over rows meeting ``predicate`` (default: even values)."""
+    n = F.col(column).cast("bigint")
+    pred = predicate if predicate is not None else (n % 2 == 0)
+    return df.where(pred).agg(F.coalesce(F.sum(n * n), F.lit(0)).cast("bigint").alias("square_sum"))
+
+
+def dot_scores(left: str, right: str) -> Column:
+    """Σ aᵢbᵢ of two equal-length numeric array columns (null when lengths differ)."""
+    a, b = F.col(left), F.col(right)
+    prods = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
+    return F.when(F.size(a) == F.size(b), F.aggregate(prods, F.lit(0.0), lambda acc, v: acc + v))

@@ -169,6 +169,18 @@ FROM it ORDER BY k DESC LIMIT 1
 """
 
 
+# Rows read, distinct rows, kept and rejected sales.
+HOUSE_VALIDATION_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM house_sales)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM house_sales) AS read,
+       CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(count(*) FILTER (WHERE {" AND ".join(_parses_sql(c) for c in NUMERIC_COLUMNS)}) AS BIGINT) AS kept,
+       CAST(count(*) FILTER (WHERE NOT ({" AND ".join(f"coalesce({_parses_sql(c)}, false)" for c in NUMERIC_COLUMNS)})) AS BIGINT)
+         AS rejected
+FROM d
+"""
+
+
 def _distinct_sales(sales: DataFrame) -> DataFrame:
     return sales.dropDuplicates()
 
@@ -202,6 +214,10 @@ def validation_counts(sales: DataFrame) -> DataFrame:
     return kept.select(F.lit(read).cast("bigint").alias("read"), "*")
 
 
+def house_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation_counts(_sales(spark, base_dir))
+
+
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "house_sales")
 

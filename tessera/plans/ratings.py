@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.models import recommend
 from tessera.operators.splits import split_side
-from tessera.sources.ratings import latest_rating_per_pair, parse_rating_lines
+from tessera.sources.ratings import latest_rating_per_pair, parse_rating_lines, rating_line_counts
 from tessera.sources.tables import read_table
 
 # Distinct valid rating lines, typed (DuckDB dialect).
@@ -31,6 +31,24 @@ WHERE len(f) = 4
   AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
 """
 
+# Lines read, distinct valid lines, repeats of valid lines and invalid lines.
+RATING_LINE_COUNTS_SQL = r"""
+WITH l AS (SELECT regexp_replace(line, '\r$', '') AS l FROM rating_lines),
+v AS (SELECT l, regexp_full_match(l, '[0-9]+::[0-9]+::[0-9]+(\.[0-9]+)?::-?[0-9]+') AS shape FROM l),
+k AS (
+  SELECT l, coalesce(shape
+    AND TRY_CAST(string_split(l, '::')[1] AS BIGINT) BETWEEN 1 AND 2147483647
+    AND TRY_CAST(string_split(l, '::')[2] AS BIGINT) BETWEEN 1 AND 2147483647
+    AND TRY_CAST(string_split(l, '::')[3] AS DOUBLE) BETWEEN 0.5 AND 5.0
+    AND TRY_CAST(string_split(l, '::')[4] AS BIGINT) IS NOT NULL, false) AS ok FROM v
+)
+SELECT CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT l) FILTER (WHERE ok) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE ok) - count(DISTINCT l) FILTER (WHERE ok) AS BIGINT) AS repeated,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS invalid
+FROM k
+"""
+
 _LATEST = f"""
 SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating
 FROM ({RATING_LINES_INGEST_SQL}) r GROUP BY user_id, movie_id
@@ -61,6 +79,11 @@ def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_rating_lines(read_table(spark, base_dir, "rating_lines")).rows
 
 
+def rating_line_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines read, distinct valid lines, repeated valid lines and invalid lines."""
+    return rating_line_counts(read_table(spark, base_dir, "rating_lines"))
+
+
 def pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_rating_per_pair(ratings(spark, base_dir)).select("user_id", "movie_id", "rating")
 

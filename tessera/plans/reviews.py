@@ -353,6 +353,11 @@ def tuned_classifier(spark: SparkSession, reviews: DataFrame, reg_params=(0.1, 0
     return cv, metrics, out
 
 
+def review_tuning_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean three-fold ROC area per penalty setting of the tuned classifier."""
+    return tuned_classifier(spark, _reviews(spark, base_dir))[1]
+
+
 def review_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return tuned_classifier(spark, _reviews(spark, base_dir))[2]
 

@@ -86,3 +86,9 @@ def test_decimal_rules(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(decimal_or_null("v")).collect()]
     assert got == [498300.0, 2300.0, None, None, None, None, -1500.0, None]
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_validation_counts(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(houses.house_validation_counts(spark, base), duckdb_rows(base, houses.HOUSE_VALIDATION_COUNTS_SQL))

@@ -61,3 +61,9 @@ def test_als_predictions_are_factor_products(spark, sf_dir):
     for r in rows[:200]:
         dot = sum(a * b for a, b in zip(users[r.user_id], items[r.movie_id]))
         assert math.isclose(r.prediction, dot, rel_tol=1e-4, abs_tol=1e-4)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_line_counts_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(rt.rating_line_counts_job(spark, base), duckdb_rows(base, rt.RATING_LINE_COUNTS_SQL))

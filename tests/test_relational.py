@@ -1,0 +1,40 @@
+"""Relational helpers against brute force on small made-up rows."""
+
+from pyspark.sql import functions as F
+
+from tessera.operators import relational as rel
+
+
+def _brute_prime(n):
+    return n >= 2 and all(n % d for d in range(2, int(n ** 0.5) + 1))
+
+
+def test_prime_square_sum(spark):
+    df = spark.range(-5, 100).withColumn("v", F.col("id"))
+    got = rel.prime_square_sum(df, "v").first()[0]
+    assert got == sum(n * n for n in range(-5, 100) if _brute_prime(n)) == 65796
+    assert rel.prime_square_sum(df.where("v < 2"), "v").first()[0] == 0
+
+
+def test_filtered_square_sum(spark):
+    df = spark.range(1, 100)
+    assert rel.filtered_square_sum(df, "id").first()[0] == sum(n * n for n in range(1, 100) if n % 2 == 0)
+    assert rel.filtered_square_sum(df, "id", F.col("id") > 95).first()[0] == 96**2 + 97**2 + 98**2 + 99**2
+
+
+def test_top_k_offset_and_groups(spark):
+    rows = [("a", 1.0, "x"), ("b", 3.0, "x"), ("c", 3.0, "y"), ("d", 2.0, "x"), ("e", 5.0, "y")]
+    df = spark.createDataFrame(rows, "k string, s double, g string")
+    assert [r.k for r in rel.top_k(df, "s", 2, offset=1, key="k").collect()] == ["b", "c"]
+    per = {(r.g, r["rank"]): r.k for r in rel.top_k(df, "s", 1, offset=1, key="k", partition_by=["g"]).collect()}
+    assert per == {("x", 2): "d", ("y", 2): "c"}
+
+
+def test_dot_scores_and_filters(spark):
+    df = spark.createDataFrame([([1.0, 2.0], [3.0, 4.0]), ([1.0], [1.0, 2.0]), (None, [1.0])],
+                               "a array<double>, b array<double>")
+    assert [r[0] for r in df.select(rel.dot_scores("a", "b")).collect()] == [11.0, None, None]
+    people = spark.createDataFrame([(1, 30), (2, None), (3, 41)], "id int, age int")
+    assert [r.id for r in rel.filter_rows(people, "age", "<", 35).collect()] == [1]
+    assert rel.project(people, {"id": "person"}).columns == ["person"]
+    assert [r.id for r in rel.preview(people, 2, ["id"]).collect()] == [1, 2]
