@@ -22,6 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,7 +160,8 @@ def exact_top_k(weights: DataFrame, key: str, k: int = 5, offset: int = 0,
     product, after skipping the ``offset`` best: (key, rank, neighbour, score)."""
     positive = weights.where(F.col("weight") > 0)
     entries = positive.groupBy(key).agg(F.collect_list(F.struct("term", "weight")).alias("_e"))
-    vectors = entries.select(key, F.col("_e.term").alias("terms"), F.col("_e.weight").alias("weights"))
+    vectors = (entries.select(key, F.col("_e.term").alias("terms"), F.col("_e.weight").alias("weights"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     n = vectors.count() if n_docs is None else n_docs
     blocks = max(1, math.ceil(n / block_size))
     tagged = vectors.select(F.col(key).alias("doc"), "terms", "weights",
@@ -189,7 +191,9 @@ def approx_nearest(weights: DataFrame, key: str, per_term: int = 16, rescored: i
     Candidates are ranked by the partial score over the terms that put them
     forward, and the best ``rescored`` of them get an exact score.
     """
-    positive = weights.where(F.col("weight") > 0).select(key, "term", "weight")
+    # Three branches read the weights; compute them once.
+    positive = (weights.where(F.col("weight") > 0).select(key, "term", "weight")
+                .persist(StorageLevel.MEMORY_AND_DISK))
     heavy_rank = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col(key).asc())
     heavy = (positive.withColumn("_r", F.row_number().over(heavy_rank))
              .where(F.col("_r") <= per_term)
@@ -200,7 +204,7 @@ def approx_nearest(weights: DataFrame, key: str, per_term: int = 16, rescored: i
     top_rank = Window.partitionBy(key).orderBy(F.col("_partial").desc(), F.col("_cand").asc())
     shortlist = (partial.withColumn("_r", F.row_number().over(top_rank))
                  .where(F.col("_r") <= rescored).select(key, F.col("_cand").alias("neighbour")))
-    exact = pair_scores(shortlist, weights.select(key, "term", "weight"), key, "neighbour", key, "score")
+    exact = pair_scores(shortlist, positive, key, "neighbour", key, "score")
     best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("neighbour").asc())
     return (exact.where(F.col("score") > 0)
             .withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
