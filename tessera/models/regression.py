@@ -77,6 +77,11 @@ def least_squares_predict(model: LinearRegressionModel, df: DataFrame, features:
     return model.setFeaturesCol("_features").transform(assembled).drop("_features")
 
 
+def design_row(features: list[str]) -> Column:
+    """The design row of a sale: 1.0 followed by the features as doubles, in order."""
+    return F.array(F.lit(1.0), *[F.col(f).cast("double") for f in features])
+
+
 def design_prediction(weights: list[float], features: list[str]) -> Column:
     """w0 * 1.0 + Σ w_i * feature_i for a design row of a constant then the features."""
     if len(weights) != len(features) + 1:

@@ -264,6 +264,13 @@ def labelled_vectors(sales: DataFrame, features: list[str] | None = None) -> Dat
                         F.array(*[F.col(f) for f in feats]).alias("features"))
 
 
+def as_ml_vectors(labelled: DataFrame) -> DataFrame:
+    """Turn the feature arrays into MLlib dense vectors, ready for an estimator."""
+    from pyspark.ml.functions import array_to_vector
+
+    return labelled.withColumn("features", array_to_vector("features"))
+
+
 def house_labelled_vectors(spark: SparkSession, base_dir: str,
                            features: list[str] | None = None) -> DataFrame:
     return labelled_vectors(_sales(spark, base_dir), features)

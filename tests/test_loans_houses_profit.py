@@ -92,3 +92,13 @@ def test_decimal_rules(spark):
 def test_validation_counts(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert_same_rows(houses.house_validation_counts(spark, base), duckdb_rows(base, houses.HOUSE_VALIDATION_COUNTS_SQL))
+
+
+def test_design_rows_and_vectors(spark, odd_dir):
+    from tessera.models.regression import design_prediction, design_row
+
+    df = spark.createDataFrame([(2.0, 3.0), (None, 1.0)], "a double, b double")
+    rows = df.select(design_row(["a", "b"]).alias("d"), design_prediction([1.0, 2.0, 3.0], ["a", "b"]).alias("p")).collect()
+    assert rows[0].d == [1.0, 2.0, 3.0] and rows[0].p == 14.0 and rows[1].p is None
+    vec = houses.as_ml_vectors(houses.house_labelled_vectors(spark, odd_dir)).first()
+    assert len(vec.features) == 2
