@@ -64,3 +64,36 @@ def test_publish_keys(spark, odd_dir):
     assert Counter(r.value for r in rows) == Counter(payloads)
     pat = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
     assert all(pat.match(r.key) for r in rows) and len({r.key for r in rows}) == len(rows)
+
+
+def test_window_split_across_micro_batches(spark, tmp_path):
+    """A window whose messages arrive in three micro-batches (the last one late) is summed whole."""
+    from datetime import datetime, timedelta
+
+    t0 = datetime(2026, 3, 1, 0, 0, 0)
+
+    def msg(i, payload, seconds):
+        return (f"k{i}", payload, 0, i, t0 + timedelta(seconds=seconds))
+
+    # Made-up meter messages: location A's window [0, 5) is split over all three files.
+    files = [
+        [msg(0, "A,1,10", 0.5), msg(1, "B,1,7", 1.0), msg(2, "A,2,5", 2.0)],
+        [msg(3, "A,3,1", 4.0), msg(4, "B,2,3", 6.0), msg(5, "bad", 6.5)],
+        [msg(6, "A,4,100", 3.0), msg(7, "C,1,2", 12.0)],
+    ]
+    stored = spark.createDataFrame([("A", "9"), ("Z", "n/a")], "location string, usage string")
+    table = str(tmp_path / "table")
+    rd.initialise_table(stored, table)
+    all_msgs = spark.createDataFrame([r for f in files for r in f], rd.MESSAGE_SCHEMA)
+    staged = tmp_path / "flat"
+    # Each file is added and processed before the next, so each is its own micro-batch.
+    for rows in files:
+        spark.createDataFrame(rows, rd.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(staged))
+        q = rd.start_upsert(rd.message_stream(spark, str(staged)), table, str(tmp_path / "ckpt"))
+        q.awaitTermination()
+    got = {r.location: (r.usage, r.last_batch) for r in rd.read_keyed_table(spark, table).collect()}
+    want = {r.location: (r.usage, r.last_batch) for r in rd.final_usage(all_msgs, stored).collect()}
+    assert got == want
+    assert got["A"] == (116.0, t0)
+    assert got["B"] == (3.0, t0 + timedelta(seconds=5))
+    assert got["Z"] == (None, None)
