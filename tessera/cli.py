@@ -19,7 +19,8 @@ from tessera.session import build_session
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Write Parquet; an existing output is an error, never replaced."""
+    df.write.mode("error").parquet(path)
 
 
 def _rows(df: DataFrame) -> list[dict]:
@@ -140,7 +141,7 @@ def als_job(spark: SparkSession, args) -> dict:
         .persist(StorageLevel.MEMORY_AND_DISK)
     train, test = ratings.als_split(pairs)
     model = recommend.fit_als(train)
-    model.write().overwrite().save(f"{args.output}/als_model")
+    model.write().save(f"{args.output}/als_model")
     test_pred = recommend.predict(model, test)
     _write(test_pred.select("user_id", "movie_id", "rating", "prediction"), f"{args.output}/test_predictions")
     report = recommend.split_report("train", train, recommend.predict(model, train)).unionByName(
@@ -166,7 +167,7 @@ def keyword_classifier_job(spark: SparkSession, args) -> dict:
     from tessera.plans import reviews
 
     model, preds = reviews.keyword_sentiment(_reviews(spark, args.input, infer=True))
-    model.write().overwrite().save(f"{args.output}/keyword_model")
+    model.write().save(f"{args.output}/keyword_model")
     _write(preds, f"{args.output}/test_predictions")
     return {"test_rows": spark.read.parquet(f"{args.output}/test_predictions").count()}
 
@@ -200,7 +201,7 @@ def text_classifier_job(spark: SparkSession, args) -> dict:
     from tessera.plans import reviews
 
     model, preds = reviews.text_classifier(_reviews(spark, args.input, infer=False))
-    model.write().overwrite().save(f"{args.output}/text_chain")
+    model.write().save(f"{args.output}/text_chain")
     _write(preds, f"{args.output}/predictions")
     return {"scored": spark.read.parquet(f"{args.output}/predictions").count()}
 
@@ -210,7 +211,7 @@ def cross_validation_job(spark: SparkSession, args) -> dict:
     from tessera.plans import reviews
 
     cv, metrics, preds = reviews.tuned_classifier(spark, _reviews(spark, args.input, infer=False))
-    cv.bestModel.write().overwrite().save(f"{args.output}/best_model")
+    cv.bestModel.write().save(f"{args.output}/best_model")
     _write(preds, f"{args.output}/predictions")
     return {"mean_auc": _rows(metrics)}
 
@@ -238,7 +239,7 @@ def bio_clusters_job(spark: SparkSession, args) -> dict:
     from tessera.plans import biographies
 
     model, assigned = biographies.fit_clusters(_biographies(spark, args.input), k=args.k)
-    model.write().overwrite().save(f"{args.output}/kmeans_model")
+    model.write().save(f"{args.output}/kmeans_model")
     _write(assigned.orderBy("cluster", "uri"), f"{args.output}/clusters")
     sizes = assigned.groupBy("cluster").count().orderBy("cluster")
     return {"sizes": _rows(sizes)}

@@ -12,13 +12,15 @@ the stream happens to be cut into micro-batches:
   values again.
 
 The keyed table is stored as one Parquet version per micro-batch under the
-table folder; a version is visible once its ``_SUCCESS`` marker exists, and
-a batch never overwrites the version it reads.
+table folder; a version is visible once its ``_SUCCESS`` marker exists. Each
+write attempt goes to a new folder, so nothing is overwritten, and a batch
+never writes where it reads.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 TABLE_SCHEMA = "location string, usage double, last_batch timestamp"
-_VERSION = re.compile(r"^v=(-?\d+)$")
+# A version folder: v=<batch id>.<attempt>; each write attempt gets its own folder.
+_VERSION = re.compile(r"^v=(-?\d+)\.([0-9a-f]+)$")
 
 
 # --- parsing ------------------------------------------------------------------------
@@ -120,38 +123,45 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers whose write finished (``_SUCCESS`` present), ascending."""
+def _committed(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Batch id -> folder of its committed version (``_SUCCESS`` present)."""
     fs, root = _hadoop_path(spark, table_path)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
     jvm = spark.sparkContext._jvm
+    out: dict[int, str] = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         m = _VERSION.match(name)
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.setdefault(int(m.group(1)), f"{table_path.rstrip('/')}/{name}")
+    return out
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Batch ids whose version write finished, ascending."""
+    return sorted(_committed(spark, table_path))
 
 
-def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/v={version}"
+def _new_version_path(table_path: str, version: int) -> str:
+    """A fresh folder for one write attempt, so no attempt replaces another's files."""
+    return f"{table_path.rstrip('/')}/v={version}.{uuid.uuid4().hex}"
 
 
 def read_keyed_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
     """The latest committed version (optionally the latest older than ``before``)."""
-    versions = [v for v in committed_versions(spark, table_path) if before is None or v < before]
+    committed = _committed(spark, table_path)
+    versions = sorted(v for v in committed if before is None or v < before)
     if not versions:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(_version_path(table_path, versions[-1]))
+    return spark.read.parquet(committed[versions[-1]])
 
 
 def initialise_table(stored: DataFrame, table_path: str) -> None:
     """Write the stored usage as version -1 unless some version already exists."""
     if committed_versions(stored.sparkSession, table_path):
         return
-    stored_usage(stored).write.mode("overwrite").parquet(_version_path(table_path, -1))
+    stored_usage(stored).write.mode("error").parquet(_new_version_path(table_path, -1))
 
 
 class VersionedUpsert:
@@ -173,7 +183,7 @@ class VersionedUpsert:
             return
         current = read_keyed_table(spark, self.table_path, before=batch_id)
         merged = apply_batches(current, batch.select("batch_start", "location", "usage"))
-        merged.write.mode("overwrite").parquet(_version_path(self.table_path, batch_id))
+        merged.write.mode("error").parquet(_new_version_path(self.table_path, batch_id))
 
 
 # --- streaming job ---------------------------------------------------------------------
