@@ -199,6 +199,22 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payload lines from text files as a stream; receipt time is the file's arrival time.
+
+    Each new file is a delivery: its modification time stands for when the
+    messages were received, so batches follow file arrival.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(folder)
+    return raw.select(F.col("value").alias("payload"),
+                      F.col("_metadata.file_modification_time").alias("received_at"),
+                      F.lit(None).cast("int").alias("topic_partition"),
+                      F.lit(None).cast("bigint").alias("topic_offset"))
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Messages from a Kafka topic (needs the Kafka connector on the classpath).
 

@@ -97,3 +97,21 @@ def test_window_split_across_micro_batches(spark, tmp_path):
     assert got["A"] == (116.0, t0)
     assert got["B"] == (3.0, t0 + timedelta(seconds=5))
     assert got["Z"] == (None, None)
+
+
+def test_text_stream_batches_by_file_arrival(spark, tmp_path):
+    import os
+    from datetime import datetime
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made-up payloads in one delivered file.
+    (folder / "a.txt").write_text("A,1,10\nA,2,5\nbad\n")
+    stamp = 1_772_323_200  # 2026-03-01 00:00:00 UTC
+    os.utime(folder / "a.txt", (stamp, stamp))
+    table = str(tmp_path / "table")
+    rd.initialise_table(spark.createDataFrame([], "location string, usage string"), table)
+    rd.start_upsert(rd.text_stream(spark, str(folder)), table, str(tmp_path / "ckpt")).awaitTermination()
+    rows = [tuple(r) for r in rd.read_keyed_table(spark, table).collect()]
+    assert len(rows) == 1 and rows[0][0] == "A" and rows[0][1] == 15.0
+    assert rows[0][2] == datetime.fromtimestamp(stamp)

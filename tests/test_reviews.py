@@ -59,7 +59,6 @@ def test_stop_words_against_list(spark, odd_dir):
 
 def test_hashed_buckets_match_hashing_tf(spark, odd_dir):
     from pyspark.ml.feature import HashingTF
-    from pyspark.ml.functions import vector_to_array
 
     from tessera.functions.hashing import DEFAULT_BUCKETS
     from tessera.functions.text import tokenize
