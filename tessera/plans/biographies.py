@@ -155,6 +155,20 @@ def bio_clusters(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1)
     return fit_clusters(_docs(spark, base_dir), k, seed)[1].orderBy("cluster", "uri")
 
 
+def cluster_centres(spark: SparkSession, model) -> DataFrame:
+    """The fitted centres in long form: (cluster, term, weight) for non-zero coordinates."""
+    vocab = model.stages[0].vocabulary
+    rows = []
+    for c, centre in enumerate(model.stages[-1].clusterCenters()):
+        rows.extend((c, vocab[i], float(v)) for i, v in enumerate(centre) if v != 0.0)
+    return spark.createDataFrame(rows, "cluster int, term string, weight double")
+
+
+def bio_cluster_centres(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
+    model, _ = fit_clusters(_docs(spark, base_dir), k, seed)
+    return cluster_centres(spark, model)
+
+
 def cluster_topics(docs: DataFrame, assigned: DataFrame, top: int = 10) -> DataFrame:
     """Size and heaviest terms (mean weight over the cluster's documents) per cluster.
 

@@ -295,6 +295,15 @@ def keyword_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFram
     return keyword_sentiment(_reviews(spark, base_dir))[1]
 
 
+def keyword_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyword classifier's fitted weights: one row per keyword plus the intercept."""
+    model, _ = keyword_sentiment(_reviews(spark, base_dir))
+    lr = model.stages[-1]
+    rows = [("intercept", 0, float(lr.intercept))]
+    rows += [(k, i + 1, float(c)) for i, (k, c) in enumerate(zip(SENTIMENT_KEYWORDS, lr.coefficients.toArray()))]
+    return spark.createDataFrame(rows, "term string, position int, coefficient double")
+
+
 def compare_vocabularies(spark: SparkSession, reviews: DataFrame, seed: int = 1,
                          test_fraction: float = 0.1) -> DataFrame:
     """Held-out error of a learned full vocabulary and of the fixed twenty words."""

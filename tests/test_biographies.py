@@ -100,3 +100,23 @@ def test_cluster_topics_shape(spark, sf_dir):
         ranks = sorted((r.rank, -r.mean_weight) for r in rows if r.cluster == c)
         assert [x[0] for x in ranks] == list(range(1, 11))
         assert [x[1] for x in ranks] == sorted(x[1] for x in ranks)
+
+
+def test_cluster_centres_are_member_means(spark, odd_dir):
+    from collections import defaultdict
+
+    docs = bio._docs(spark, odd_dir)
+    model, assigned = bio.fit_clusters(docs)
+    centres = defaultdict(dict)
+    for r in bio.cluster_centres(spark, model).collect():
+        centres[r.cluster][r.term] = r.weight
+    members = defaultdict(list)
+    for r in assigned.collect():
+        members[r.cluster].append(r.uri)
+    w = defaultdict(dict)
+    for r in bio.bio_tf_idf(spark, odd_dir).collect():
+        w[r.uri][r.term] = r.weight
+    for c, uris in members.items():
+        for term, value in list(centres[c].items())[:50]:
+            mean = sum(w[u].get(term, 0.0) for u in uris) / len(uris)
+            assert math.isclose(value, mean, rel_tol=1e-6, abs_tol=1e-9)

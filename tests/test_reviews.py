@@ -147,3 +147,11 @@ def test_handwritten_model_against_numpy(spark, sf_dir):
     ev = rv.handwritten_logistic_evaluation(spark, sf_dir).first()
     s = X @ w
     assert ev.total == len(docs) and ev.wrong == int(np.sum((s > 0).astype(int) != y))
+
+
+def test_keyword_coefficients_match_predictions(spark, sf_dir):
+    coef = {r.term: r.coefficient for r in rv.keyword_model_coefficients(spark, sf_dir).collect()}
+    assert set(coef) == {"intercept", *rv.SENTIMENT_KEYWORDS}
+    for r in rv.keyword_sentiment_classifier(spark, sf_dir).limit(50).collect():
+        s = coef["intercept"] + sum(coef[t] for t in r.cleansed.split(" "))
+        assert math.isclose(r.probability, 1 / (1 + math.exp(-s)), rel_tol=1e-9)
