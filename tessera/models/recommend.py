@@ -11,12 +11,18 @@ from tessera.session import checkpoint_root
 
 
 def fit_als(train: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating",
-            rank: int = 10, iterations: int = 5, reg: float = 0.01, seed: int = 1) -> ALSModel:
-    """Rank-10 explicit ALS without non-negativity; unseen users or items are dropped on predict."""
+            rank: int = 10, iterations: int = 5, reg: float = 0.01, seed: int = 1,
+            blocks: int | None = None) -> ALSModel:
+    """Rank-10 explicit ALS without non-negativity; unseen users or items are dropped on predict.
+
+    Unless given, the user and item block counts follow the input's
+    partition count, which adaptive execution sizes to the data.
+    """
     checkpoint_root(train.sparkSession)
+    n_blocks = blocks or max(2, train.rdd.getNumPartitions())
     als = ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=iterations,
               regParam=reg, implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
-              seed=seed)
+              seed=seed, numUserBlocks=n_blocks, numItemBlocks=n_blocks)
     return als.fit(train)
 
 
