@@ -183,7 +183,7 @@ def exact_top_k(weights: DataFrame, key: str, k: int = 5, offset: int = 0,
 
 # --- approximate nearest neighbour ------------------------------------------------------
 
-def approx_nearest(weights: DataFrame, key: str, per_term: int = 16, rescored: int = 3) -> DataFrame:
+def approx_nearest(weights: DataFrame, key: str, per_term: int = 8, rescored: int = 3) -> DataFrame:
     """A near-best neighbour per document: (key, neighbour, exact score).
 
     For each term only its ``per_term`` heaviest documents are candidates

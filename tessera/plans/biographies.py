@@ -128,7 +128,7 @@ def bio_nearest_neighbour(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_k_neighbours(_docs(spark, base_dir), k=1).select("uri", "neighbour_uri", "score")
 
 
-def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, per_term: int = 16,
+def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, per_term: int = 8,
                                  rescored: int = 3) -> DataFrame:
     w = weights_of(_docs(spark, base_dir))
     return sim.approx_nearest(w, "uri", per_term, rescored).select(

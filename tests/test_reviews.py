@@ -76,7 +76,7 @@ def test_hashed_buckets_match_hashing_tf(spark, odd_dir):
 def test_murmur3_known_values():
     from tessera.functions.hashing import murmur3_32
 
-    # Reference values of MurmurHash3_x86_32 with seed 0 and seed 42 for short inputs.
+    # Published MurmurHash3_x86_32 values (seed 0) for short inputs.
     assert int(murmur3_32([""], seed=0)[0]) == 0
     assert int(murmur3_32(["hello"], seed=0)[0]) == 613153351
     assert int(murmur3_32(["a", "ab", "abc", "abcd", "abcde"], seed=0)[3]) == 1139631978
