@@ -69,3 +69,44 @@ def test_handwritten_job_reads_plain_word_list(spark, odd_dir, raw, tmp_path):
     assert got.keys() == want.keys()
     assert all(math.isclose(got[t], want[t], rel_tol=1e-9, abs_tol=1e-18) for t in got)
     assert len(out["log_likelihood"]) == 10
+
+
+def test_text_classifier_chain_reloads(spark, odd_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    reviews_csv = tmp_path / "reviews"
+    read_table(spark, odd_dir, "product_reviews").coalesce(1).write.option("header", True) \
+        .option("escape", '"').csv(str(reviews_csv))
+    cli.main(["text-classifier", "--input", str(reviews_csv), "--output", str(tmp_path / "o")])
+    chain = PipelineModel.load(str(tmp_path / "o" / "text_chain"))
+    unrated = reviews._reviews(spark, odd_dir).where(F.col("rating").isNull())
+    again = {r.review_id: r.probability
+             for r in chain.transform(unrated).select("review_id", "probability").collect()}
+    saved = {r.review_id: r.probability for r in spark.read.parquet(str(tmp_path / "o" / "predictions")).collect()}
+    assert saved.keys() == again.keys()
+    assert all(math.isclose(saved[k], again[k][1], rel_tol=1e-12) for k in saved)
+
+
+def test_als_job_keeps_factors(spark, raw, tmp_path):
+    from pyspark.ml.recommendation import ALSModel
+
+    out = cli.main(["als", "--input", str(raw / "ratings"), "--output", str(tmp_path)])
+    splits = {s["split"]: s for s in out["splits"]}
+    assert splits["train"]["dropped"] == 0 and splits["test"]["rows"] > 0
+    model = ALSModel.load(str(tmp_path / "als_model"))
+    assert model.userFactors.count() > 0 and model.rank == 10
+
+
+def test_readings_stream_job(spark, odd_dir, tmp_path):
+    from tessera.plans.readings import current_usage
+    from tests.conftest import assert_same_rows
+
+    msgs = tmp_path / "messages"
+    read_table(spark, odd_dir, "reading_messages").coalesce(2).write.parquet(str(msgs))
+    out = cli.main(["readings-stream", "--input", str(msgs), "--input2", f"{odd_dir}/power_usage.parquet",
+                    "--output", str(tmp_path / "o")])
+    from tessera.streaming import readings as rd
+
+    table = rd.read_keyed_table(spark, str(tmp_path / "o" / "usage"))
+    assert out["locations"] == table.count()
+    assert_same_rows(table, [tuple(r) for r in current_usage(spark, odd_dir).collect()], rel=1e-9)
