@@ -37,11 +37,12 @@ def tf_idf(docs: DataFrame, key: str, text: str, n_docs: int | None = None) -> D
     ``docs`` must hold one row per document; null text is an empty document
     that still counts in N.
     """
-    n = docs.count() if n_docs is None else n_docs
+    # N as a scalar subquery keeps the whole job one lazy plan.
+    n = docs.select(F.count(F.lit(1))).scalar() if n_docs is None else F.lit(n_docs)
     tf = (docs.select(key, F.explode(tokenize(text)).alias("term"))
           .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.ln(F.lit(float(n + 1)) / (F.col("df") + F.lit(1.0)))
+    idf = F.ln((n.cast("double") + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
     return tf.join(df, "term").select(key, "term", "tf", "df", (F.col("tf") * idf).alias("weight"))
 
 
