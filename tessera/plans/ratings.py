@@ -7,7 +7,7 @@ ties going to the higher rating.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.models import recommend
@@ -95,11 +95,11 @@ def rating_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def value_distribution(p: DataFrame) -> DataFrame:
     """Pairs per rating value and their share of all pairs.
 
-    The share's denominator is a window over the handful of rating values,
-    after aggregation, so it never sees the data rows.
+    The share's denominator is a scalar subquery over the handful of
+    per-value counts, so no step gathers data rows in one place.
     """
     counts = p.groupBy("rating").agg(F.count(F.lit(1)).cast("bigint").alias("pairs"))
-    total = F.sum("pairs").over(Window.partitionBy())
+    total = counts.select(F.sum("pairs")).scalar()
     return counts.withColumn("share", F.col("pairs") / total)
 
 
