@@ -251,7 +251,9 @@ def readings_stream_job(spark: SparkSession, args) -> dict:
     """Message Parquet folder (or Kafka) plus the stored usage table -> upserted usage table.
 
     ``--input`` is the message folder, ``--input2`` the stored usage table.
-    With ``--kafka-servers`` and ``--topic`` the messages come from Kafka.
+    With ``--kafka-servers`` and ``--topic`` the messages come from Kafka; with
+    ``--keyspace`` and ``--store-table`` the sums go to a Cassandra table
+    instead of the versioned Parquet table (both need their connectors).
     """
     from tessera.streaming import readings as rd
 
@@ -262,10 +264,15 @@ def readings_stream_job(spark: SparkSession, args) -> dict:
     else:
         stream = rd.message_stream(spark, args.input, max_files_per_trigger=args.max_files)
     once = not args.continuous
-    upsert = rd.start_upsert(stream, table, f"{args.output}/_checkpoint_upsert", args.watermark, once)
+    sink = (rd.KeyedStoreUpsert.cassandra(args.keyspace, args.store_table)
+            if args.keyspace and args.store_table else None)
+    upsert = rd.start_upsert(stream, table, f"{args.output}/_checkpoint_upsert", args.watermark, once,
+                             sink=sink)
     bad = rd.start_quarantine(stream, quarantine, f"{args.output}/_checkpoint_quarantine", once)
     upsert.awaitTermination()
     bad.awaitTermination()
+    if sink is not None:
+        return {"written_to": f"{args.keyspace}.{args.store_table}"}
     return {"locations": rd.read_keyed_table(spark, table).count()}
 
 
@@ -319,6 +326,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--continuous", action="store_true")
     p.add_argument("--kafka-servers")
     p.add_argument("--topic")
+    p.add_argument("--keyspace")
+    p.add_argument("--store-table")
     return p
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,6 +187,48 @@ class VersionedUpsert:
         merged.write.mode("error").parquet(_new_version_path(self.table_path, batch_id))
 
 
+class KeyedStoreUpsert:
+    """``foreachBatch`` writer for a keyed store where writing a row replaces the row
+    with the same key (a wide-column store keyed by location, for example).
+
+    Per location only the newest window of the micro-batch is kept, and only
+    if the store does not already hold a later batch for that location, so a
+    late or replayed window never overwrites newer usage. ``read_current``
+    returns the store as (location, usage, last_batch); ``write_rows``
+    writes such rows.
+    """
+
+    def __init__(self, read_current: Callable[[SparkSession], DataFrame],
+                 write_rows: Callable[[DataFrame], None]):
+        self.read_current = read_current
+        self.write_rows = write_rows
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = (batch.groupBy("location")
+                  .agg(F.max(F.struct("batch_start", "usage")).alias("_l"))
+                  .select("location", F.col("_l.usage").alias("usage"),
+                          F.col("_l.batch_start").alias("last_batch")))
+        stored = self.read_current(spark).select("location", F.col("last_batch").alias("_stored"))
+        newer = (latest.join(stored, "location", "left")
+                 .where(F.col("_stored").isNull() | (F.col("last_batch") >= F.col("_stored")))
+                 .select("location", "usage", "last_batch"))
+        self.write_rows(newer)
+
+    @classmethod
+    def cassandra(cls, keyspace: str, table: str) -> KeyedStoreUpsert:
+        """Writer for a Cassandra table keyed by location (needs the Cassandra connector)."""
+        fmt = "org.apache.spark.sql.cassandra"
+
+        def read(spark: SparkSession) -> DataFrame:
+            return spark.read.format(fmt).options(keyspace=keyspace, table=table).load()
+
+        def write(rows: DataFrame) -> None:
+            rows.write.format(fmt).options(keyspace=keyspace, table=table).mode("append").save()
+
+        return cls(read, write)
+
+
 # --- streaming job ---------------------------------------------------------------------
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -239,11 +282,18 @@ def windowed_sums(stream: DataFrame, watermark: str = "60 seconds",
     return grouped.select(F.col("w.start").alias("batch_start"), "location", "readings", "usage")
 
 
-def start_upsert(stream: DataFrame, table_path: str, checkpoint: str, watermark: str = "60 seconds",
-                 available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
-    """Start the usage upsert; ``available_now`` processes what exists and stops."""
+def start_upsert(stream: DataFrame, table_path: str | None, checkpoint: str, watermark: str = "60 seconds",
+                 available_now: bool = True, interval: str = "5 seconds",
+                 sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start the usage upsert; ``available_now`` processes what exists and stops.
+
+    ``sink`` receives each micro-batch of (batch_start, location, readings,
+    usage) window rows; by default they go to the versioned table at
+    ``table_path``.
+    """
+    writer_fn = sink or VersionedUpsert(table_path)
     writer = (windowed_sums(stream, watermark).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(VersionedUpsert(table_path)))
+              .option("checkpointLocation", checkpoint).foreachBatch(writer_fn))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

@@ -115,3 +115,29 @@ def test_text_stream_batches_by_file_arrival(spark, tmp_path):
     rows = [tuple(r) for r in rd.read_keyed_table(spark, table).collect()]
     assert len(rows) == 1 and rows[0][0] == "A" and rows[0][1] == 15.0
     assert rows[0][2] == datetime.fromtimestamp(stamp)
+
+
+def test_keyed_store_writer_keeps_newest_batch(spark, sf_dir, tmp_path):
+    """The keyed-store writer, run against a stand-in store kept in memory for the test."""
+    store = {}
+
+    def read_current(session):
+        rows = [(k, u, b) for k, (u, b) in store.items()]
+        return session.createDataFrame(rows, rd.TABLE_SCHEMA)
+
+    def write_rows(df):
+        for r in df.collect():
+            store[r.location] = (r.usage, r.last_batch)
+
+    for r in rd.stored_usage(spark.read.parquet(f"{sf_dir}/power_usage.parquet")).collect():
+        store[r.location] = (r.usage, r.last_batch)
+    stream = rd.message_stream(spark, sf_dir, file_glob="reading_messages.parquet")
+    sink = rd.KeyedStoreUpsert(read_current, write_rows)
+    rd.start_upsert(stream, None, str(tmp_path / "ckpt"), sink=sink).awaitTermination()
+    from tessera.plans.readings import current_usage
+
+    want = {r.location: (r.usage, r.last_batch) for r in current_usage(spark, sf_dir).collect()}
+    assert store.keys() == want.keys()
+    for k, (u, b) in want.items():
+        assert store[k][1] == b
+        assert (u is None and store[k][0] is None) or abs(store[k][0] - u) < 1e-9
