@@ -150,6 +150,14 @@ def als_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
     return als_run(spark, base_dir)[3].select("user_id", "movie_id", "rating", "prediction")
 
 
+def als_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The learned factors kept by the ALS job: (side 'user' or 'movie', id, factors)."""
+    model = als_run(spark, base_dir)[0]
+    users = model.userFactors.select(F.lit("user").alias("side"), "id", "features")
+    movies = model.itemFactors.select(F.lit("movie").alias("side"), "id", "features")
+    return users.unionByName(movies).withColumnRenamed("features", "factors")
+
+
 def als_rmse_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     model, train, test, test_pred = als_run(spark, base_dir)
     train_pred = recommend.predict(model, train)

@@ -67,3 +67,11 @@ def test_als_predictions_are_factor_products(spark, sf_dir):
 def test_line_counts_match_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert_same_rows(rt.rating_line_counts_job(spark, base), duckdb_rows(base, rt.RATING_LINE_COUNTS_SQL))
+
+
+def test_als_factors_reproduce_predictions(spark, odd_dir):
+    factors = {(r.side, r.id): r.factors for r in rt.als_factors(spark, odd_dir).collect()}
+    assert all(len(v) == 10 for v in factors.values())
+    for r in rt.als_recommender(spark, odd_dir).limit(100).collect():
+        dot = sum(a * b for a, b in zip(factors[("user", r.user_id)], factors[("movie", r.movie_id)]))
+        assert math.isclose(r.prediction, dot, rel_tol=1e-4, abs_tol=1e-4)
