@@ -91,14 +91,31 @@ def _keep_best(keys: list[str], scores: np.ndarray, limit: int) -> list[int]:
     return order[:cut]
 
 
-def _block_matrix(frame: pd.DataFrame, vocab: pd.Index) -> tuple[list[str], np.ndarray]:
+# Width of the term slices multiplied at a time; bounds a task's matrices to
+# block size x slice width doubles whatever the vocabulary size.
+TERM_SLICE = 4096
+
+
+def _triples(frame: pd.DataFrame, vocab: pd.Index):
+    """Documents of a block as (row, term position, weight) arrays over ``vocab``."""
     keys = frame["doc"].tolist()
-    m = np.zeros((len(keys), len(vocab)), dtype=np.float64)
-    for r, (terms, weights) in enumerate(zip(frame["terms"], frame["weights"])):
-        pos = vocab.get_indexer(terms)
-        ok = pos >= 0
-        m[r, pos[ok]] = np.asarray(weights, dtype=np.float64)[ok]
-    return keys, m
+    lengths = np.fromiter((len(t) for t in frame["terms"]), dtype=np.int64, count=len(keys))
+    if lengths.sum() == 0:
+        empty = np.zeros(0, dtype=np.int64)
+        return keys, empty, empty, np.zeros(0)
+    terms = np.concatenate([np.asarray(t, dtype=object) for t in frame["terms"]])
+    weights = np.concatenate([np.asarray(w, dtype=np.float64) for w in frame["weights"]])
+    rows = np.repeat(np.arange(len(keys)), lengths)
+    pos = vocab.get_indexer(terms)
+    ok = pos >= 0
+    return keys, rows[ok], pos[ok], weights[ok]
+
+
+def _slice_matrix(n_rows: int, rows, pos, weights, start: int, width: int) -> np.ndarray:
+    m = np.zeros((n_rows, width), dtype=np.float64)
+    sel = (pos >= start) & (pos < start + width)
+    m[rows[sel], pos[sel] - start] = weights[sel]
+    return m
 
 
 def _block_top(limit: int):
@@ -113,9 +130,13 @@ def _block_top(limit: int):
         shared = q_terms.intersection(d_terms)
         if len(shared) == 0:
             return empty
-        q_keys, qm = _block_matrix(q, shared)
-        d_keys, dm = _block_matrix(d, shared)
-        s = qm @ dm.T
+        q_keys, qr, qp, qw = _triples(q, shared)
+        d_keys, dr, dp, dw = _triples(d, shared)
+        s = np.zeros((len(q_keys), len(d_keys)), dtype=np.float64)
+        for start in range(0, len(shared), TERM_SLICE):
+            width = min(TERM_SLICE, len(shared) - start)
+            s += (_slice_matrix(len(q_keys), qr, qp, qw, start, width)
+                  @ _slice_matrix(len(d_keys), dr, dp, dw, start, width).T)
         d_arr = np.asarray(d_keys, dtype=object)
         q_arr = np.asarray(q_keys, dtype=object)
         s[q_arr[:, None] == d_arr[None, :]] = 0.0

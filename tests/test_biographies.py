@@ -120,3 +120,18 @@ def test_cluster_centres_are_member_means(spark, odd_dir):
         for term, value in list(centres[c].items())[:50]:
             mean = sum(w[u].get(term, 0.0) for u in uris) / len(uris)
             assert math.isclose(value, mean, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_top_k_with_narrow_term_slices(spark, odd_dir, brute, monkeypatch):
+    from tessera.models import similarity
+
+    monkeypatch.setattr(similarity, "TERM_SLICE", 7)
+    got = {r.uri: (r.neighbour_uri, r.score)
+           for r in bio.top_k_neighbours(bio._docs(spark, odd_dir), k=1, block_size=50).collect()}
+    for q, row in brute.items():
+        if not row:
+            assert q not in got
+            continue
+        keys = list(row)
+        best = keys[tie_order(keys, np.array([row[k] for k in keys]))[0]]
+        assert got[q][0] == best and math.isclose(got[q][1], row[best], rel_tol=1e-9)
