@@ -354,6 +354,7 @@ def tuned_classifier(spark: SparkSession, reviews: DataFrame, reg_params=(0.1, 0
              .persist(StorageLevel.MEMORY_AND_DISK))
     new = features.transform(reviews.where(F.col("rating").isNull()))
     cv = clf.cross_validate(rated, clf.short_logistic(), list(reg_params), "_fold", folds)
+    rated.unpersist()
     best = list(reg_params)[max(range(len(reg_params)), key=lambda i: (cv.avgMetrics[i], -i))]
     metrics = spark.createDataFrame([(float(p), float(m)) for p, m in zip(reg_params, cv.avgMetrics)],
                                     "reg_param double, mean_auc double")
@@ -396,12 +397,14 @@ def term_weights(spark: SparkSession, vocab: DataFrame, weights: list[float]) ->
 
 
 def handwritten_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    vocab, _, res = handwritten_fit(spark, base_dir)
+    vocab, feats, res = handwritten_fit(spark, base_dir)
+    feats.unpersist()
     return term_weights(spark, vocab, res.weights)
 
 
 def logistic_log_likelihood_trace(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, res = handwritten_fit(spark, base_dir)
+    _, feats, res = handwritten_fit(spark, base_dir)
+    feats.unpersist()
     return spark.createDataFrame(res.trace, "iteration int, log_likelihood double, score_sum double")
 
 
@@ -433,6 +436,7 @@ def review_logistic_gradient(spark: SparkSession, base_dir: str) -> DataFrame:
     n_terms = len(vocabulary_terms(vocab))
     feats = handwritten_features(_reviews(spark, base_dir), vocab)
     p = hlr.gradient_pass(feats, [0.0] * (n_terms + 1))
+    feats.unpersist()
     grads = spark.createDataFrame([(i, float(g)) for i, g in enumerate(p.gradient)],
                                   "position int, derivative double")
     out = grads.join(vocab, "position", "left").select(
