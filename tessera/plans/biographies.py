@@ -68,6 +68,23 @@ WHERE m.best > 0 AND s.score >= m.best - abs(m.best) * 1e-9
 GROUP BY s.uri
 """
 
+# Five best other documents per document, ranks 1..5; scores within a relative 1e-9
+# of the previous one share its tie group, and a tie group is ordered by uri.
+BIO_TOP_K_NEIGHBOURS_SQL = f"""
+WITH p AS (SELECT uri, term, weight FROM ({BIO_TF_IDF_SQL}) w WHERE weight > 0),
+s AS (
+  SELECT a.uri, b.uri AS other, sum(a.weight * b.weight) AS score
+  FROM p a JOIN p b ON a.term = b.term AND a.uri <> b.uri GROUP BY 1, 2
+),
+g AS (
+  SELECT *, CASE WHEN lag(score) OVER w - score > abs(lag(score) OVER w) * 1e-9 THEN 1 ELSE 0 END AS gap
+  FROM s WHERE score > 0 WINDOW w AS (PARTITION BY uri ORDER BY score DESC, other)
+),
+t AS (SELECT *, sum(gap) OVER (PARTITION BY uri ORDER BY score DESC, other) AS grp FROM g),
+r AS (SELECT *, row_number() OVER (PARTITION BY uri ORDER BY grp, other) AS rk FROM t)
+SELECT uri, CAST(rk AS INTEGER) AS rank, other AS neighbour_uri, score FROM r WHERE rk <= 5
+"""
+
 
 def distinct_documents(bios: DataFrame) -> DataFrame:
     return bios.dropDuplicates(["uri"])

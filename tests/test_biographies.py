@@ -14,6 +14,8 @@ CASES = [
     (bio.bio_tf_idf, bio.BIO_TF_IDF_SQL),
     (bio.bio_tfidf_lookup, bio.BIO_TFIDF_LOOKUP_SQL),
     (bio.bio_pair_similarity, bio.BIO_PAIR_SIMILARITY_SQL),
+    (bio.bio_nearest_neighbour, bio.BIO_NEAREST_NEIGHBOUR_SQL),
+    (bio.bio_top_k_neighbours, bio.BIO_TOP_K_NEIGHBOURS_SQL),
 ]
 
 
