@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import DEFAULT_BUCKETS, hashed_bucket
-from tessera.functions.text import (FIXED_VOCABULARY, SENTIMENT_KEYWORDS, keyword_filter,
+from tessera.functions.text import (ENGLISH_STOP_WORDS, FIXED_VOCABULARY, SENTIMENT_KEYWORDS, keyword_filter,
                                     split_whitespace, strip_punctuation, tokenize)
 from tessera.models import classification as clf
 from tessera.models import logistic as hlr
@@ -34,6 +34,15 @@ _VOCAB_SQL = r"""(
   WHERE t <> ''
 )"""
 
+_STOP_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+_RAW_SQL = r"list_filter(coalesce(regexp_split_to_array(review, '\s+'), []), lambda x: x <> '')"
+
+# Whitespace tokens as written, and the same without English stop words (any case).
+REVIEW_STOP_WORDS_REMOVED_SQL = f"""
+SELECT review_id, raw, list_filter(raw, lambda x: lower(x) NOT IN ({_STOP_SQL})) AS filtered
+FROM (SELECT review_id, {_RAW_SQL} AS raw FROM {_REVIEWS} r) t
+"""
+
 # Tokens of each review.
 REVIEW_TOKENS_SQL = f"""
 SELECT review_id, {_TOKENS_SQL} AS tokens, CAST(len({_TOKENS_SQL}) AS INTEGER) AS n_tokens
@@ -186,7 +195,8 @@ def review_keyword_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_stop_words_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw whitespace tokens and the same tokens without English stop words (any case)."""
     raw = _reviews(spark, base_dir).select("review_id", split_whitespace("review").alias("raw"))
-    remover = StopWordsRemover(inputCol="raw", outputCol="filtered", caseSensitive=False)
+    remover = StopWordsRemover(inputCol="raw", outputCol="filtered", stopWords=ENGLISH_STOP_WORDS,
+                               caseSensitive=False)
     return remover.transform(raw).select("review_id", "raw", "filtered")
 
 

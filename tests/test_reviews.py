@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, duckdb_rows
 
 CASES = [
     (rv.review_tokens, rv.REVIEW_TOKENS_SQL),
+    (rv.review_stop_words_removed, rv.REVIEW_STOP_WORDS_REMOVED_SQL),
     (rv.review_punctuation_stripped, rv.REVIEW_PUNCTUATION_STRIPPED_SQL),
     (rv.review_rating_binarized, rv.REVIEW_RATING_BINARIZED_SQL),
     (rv.review_rating_labels, rv.REVIEW_RATING_LABELS_SQL),
@@ -52,7 +53,10 @@ def test_keyword_filter_is_exact(spark):
 def test_stop_words_against_list(spark, odd_dir):
     from pyspark.ml.feature import StopWordsRemover
 
-    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    from tessera.functions.text import ENGLISH_STOP_WORDS
+
+    assert ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
+    stop = set(ENGLISH_STOP_WORDS)
     for r in rv.review_stop_words_removed(spark, odd_dir).collect():
         assert r.filtered == [t for t in r.raw if t.lower() not in stop]
 
