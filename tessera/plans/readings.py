@@ -31,6 +31,12 @@ SELECT topic_partition, topic_offset, CASE WHEN v THEN f[1] END AS location,
 FROM {_PARSED} p
 """
 
+# Invalid messages with their raw payload (receipt time as UTC wall time).
+READINGS_REJECTED_MESSAGES_SQL = f"""
+SELECT topic_partition, topic_offset, received_at AT TIME ZONE 'UTC' AS received_at, payload
+FROM {_PARSED} p WHERE NOT v
+"""
+
 # Sums per five-second batch and location.
 READINGS_BATCH_SUMS_SQL = f"""
 SELECT make_timestamp(CAST(epoch_us(received_at) - (epoch_us(received_at) % 5000000) AS BIGINT))

@@ -13,6 +13,7 @@ CASES = [
     (pr.readings_batch_sums, pr.READINGS_BATCH_SUMS_SQL),
     (pr.current_usage, pr.READINGS_STREAM_UPSERT_SQL),
     (pr.usage_snapshot, pr.USAGE_SNAPSHOT_SQL),
+    (pr.rejected_messages, pr.READINGS_REJECTED_MESSAGES_SQL),
 ]
 
 
