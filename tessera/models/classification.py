@@ -20,6 +20,7 @@ from tessera.functions.hashing import DEFAULT_BUCKETS
 
 
 def null_text_to_empty(text_col: str, out_col: str = "_text") -> SQLTransformer:
+    """A stage that copies the text column with null replaced by ''."""
     return SQLTransformer(statement=f"SELECT *, coalesce(`{text_col}`, '') AS `{out_col}` FROM __THIS__")
 
 
@@ -81,6 +82,7 @@ def hashed_term_features(text_col: str, buckets: int = DEFAULT_BUCKETS) -> Pipel
 
 
 def short_logistic(max_iter: int = 10, label: str = "label") -> LogisticRegression:
+    """Logistic regression with a small iteration cap, for tuning."""
     return LogisticRegression(featuresCol="_features", labelCol=label, maxIter=max_iter)
 
 

@@ -55,6 +55,7 @@ def log_likelihood_term(y: Column, s: Column) -> Column:
 
 
 def probability(s: Column) -> Column:
+    """p = 1 / (1 + e^-s)."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-s))
 
 

@@ -54,6 +54,7 @@ def simple_fit(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def line_prediction(intercept: Column, slope: Column, x: Column) -> Column:
+    """a + b·x."""
     return intercept + slope * x
 
 
@@ -72,6 +73,7 @@ def least_squares(df: DataFrame, features: list[str], label: str) -> LinearRegre
 
 def least_squares_predict(model: LinearRegressionModel, df: DataFrame, features: list[str],
                           output: str = "prediction") -> DataFrame:
+    """Predictions of a least-squares model for rows with the given features."""
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(df)
     model = model.copy({model.predictionCol: output})
     return model.setFeaturesCol("_features").transform(assembled).drop("_features")

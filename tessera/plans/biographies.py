@@ -87,6 +87,7 @@ SELECT uri, CAST(rk AS INTEGER) AS rank, other AS neighbour_uri, score FROM r WH
 
 
 def distinct_documents(bios: DataFrame) -> DataFrame:
+    """One row per uri (rows sharing a uri are copies)."""
     return bios.dropDuplicates(["uri"])
 
 
@@ -95,10 +96,12 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weights_of(docs: DataFrame) -> DataFrame:
+    """Long-form TF-IDF weights of one-row-per-document biographies."""
     return sim.tf_idf(docs, "uri", "text")
 
 
 def bio_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(uri, term, tf, df, weight) for every term of every biography."""
     return weights_of(_docs(spark, base_dir))
 
 
@@ -110,6 +113,7 @@ def tfidf_lookup(docs: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def bio_tfidf_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TF-IDF weights of the people named as request sources."""
     return tfidf_lookup(_docs(spark, base_dir), read_table(spark, base_dir, "similarity_requests"))
 
 
@@ -128,25 +132,30 @@ def pair_similarity(docs: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def bio_pair_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw TF-IDF dot product of each requested pair of people."""
     return pair_similarity(_docs(spark, base_dir), read_table(spark, base_dir, "similarity_requests"))
 
 
 def top_k_neighbours(docs: DataFrame, k: int = 5, offset: int = 0, block_size: int = 1024) -> DataFrame:
+    """Exact ``k`` best other documents per document by dot product, after ``offset``."""
     w = weights_of(docs)
     out = sim.exact_top_k(w, "uri", k=k, offset=offset, block_size=block_size)
     return out.select("uri", "rank", F.col("neighbour").alias("neighbour_uri"), "score")
 
 
 def bio_top_k_neighbours(spark: SparkSession, base_dir: str, k: int = 5, offset: int = 0) -> DataFrame:
+    """The five best other biographies per biography, best first."""
     return top_k_neighbours(_docs(spark, base_dir), k, offset)
 
 
 def bio_nearest_neighbour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best other biography per biography (exact)."""
     return top_k_neighbours(_docs(spark, base_dir), k=1).select("uri", "neighbour_uri", "score")
 
 
 def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, per_term: int = 8,
                                  rescored: int = 3) -> DataFrame:
+    """A near-best other biography per biography, with its exact score."""
     w = weights_of(_docs(spark, base_dir))
     return sim.approx_nearest(w, "uri", per_term, rescored).select(
         "uri", F.col("neighbour").alias("neighbour_uri"), "score")
@@ -169,6 +178,7 @@ def fit_clusters(docs: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20,
 
 
 def bio_clusters(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
+    """Each biography with its k-means cluster, listed by cluster."""
     return fit_clusters(_docs(spark, base_dir), k, seed)[1].orderBy("cluster", "uri")
 
 
@@ -182,6 +192,7 @@ def cluster_centres(spark: SparkSession, model) -> DataFrame:
 
 
 def bio_cluster_centres(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
+    """The k-means centres as (cluster, term, weight) rows."""
     model, _ = fit_clusters(_docs(spark, base_dir), k, seed)
     return cluster_centres(spark, model)
 
@@ -204,6 +215,7 @@ def cluster_topics(docs: DataFrame, assigned: DataFrame, top: int = 10) -> DataF
 
 
 def bio_cluster_topics(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
+    """Cluster sizes and the ten heaviest terms of each cluster."""
     docs = _docs(spark, base_dir)
     _, assigned = fit_clusters(docs, k, seed)
     return cluster_topics(docs, assigned)

@@ -215,6 +215,7 @@ def validation_counts(sales: DataFrame) -> DataFrame:
 
 
 def house_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows read, distinct, kept and rejected by the sale validation."""
     return validation_counts(_sales(spark, base_dir))
 
 
@@ -223,6 +224,7 @@ def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def house_sales_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid sales (exact repeats once) with the seven numeric columns as doubles."""
     return validate_sales(_sales(spark, base_dir)).rows
 
 
@@ -238,6 +240,7 @@ def derived_features(valid: DataFrame) -> DataFrame:
 
 
 def house_derived_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four derived features of each valid sale."""
     return derived_features(house_sales_validation(spark, base_dir))
 
 
@@ -253,6 +256,7 @@ def feature_means(derived: DataFrame) -> DataFrame:
 
 
 def house_feature_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Means of the derived features per data set."""
     return feature_means(house_derived_features(spark, base_dir))
 
 
@@ -273,6 +277,7 @@ def as_ml_vectors(labelled: DataFrame) -> DataFrame:
 
 def house_labelled_vectors(spark: SparkSession, base_dir: str,
                            features: list[str] | None = None) -> DataFrame:
+    """Price label and feature array for sales whose price and features parse."""
     return labelled_vectors(_sales(spark, base_dir), features)
 
 
@@ -295,6 +300,7 @@ def simple_regression(spark: SparkSession, sales: DataFrame, view: str | None =
 
 
 def simple_house_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed-form price-on-area fit over all valid sales."""
     return simple_regression(spark, _sales(spark, base_dir))
 
 
@@ -314,6 +320,7 @@ def line_predictions(sales: DataFrame) -> DataFrame:
 
 
 def house_line_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid sale with the fitted line's price and implied area."""
     return line_predictions(_sales(spark, base_dir))
 
 
@@ -330,6 +337,7 @@ def fit_house_models(sales: DataFrame) -> dict:
 
 
 def coefficients(spark: SparkSession, models: dict) -> DataFrame:
+    """Intercept and coefficients of fitted models as (model, term, coefficient) rows."""
     rows = []
     for name, (model, feats) in models.items():
         rows.append((name, "intercept", float(model.intercept)))
@@ -338,6 +346,7 @@ def coefficients(spark: SparkSession, models: dict) -> DataFrame:
 
 
 def multiple_house_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients of the one- and two-feature least-squares models."""
     return coefficients(spark, fit_house_models(_sales(spark, base_dir)))
 
 
@@ -356,6 +365,7 @@ def model_predictions(sales: DataFrame, models: dict) -> DataFrame:
 
 
 def multiple_house_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-sale predictions of both least-squares models."""
     sales = _sales(spark, base_dir)
     return model_predictions(sales, fit_house_models(sales))
 
@@ -378,6 +388,7 @@ def weighted_scoring(sales: DataFrame, features: list[str] | None = None,
 
 def house_weighted_scoring(spark: SparkSession, base_dir: str, features: list[str] | None = None,
                            weights: list[float] | None = None) -> DataFrame:
+    """Training sales scored with given weights, with their errors."""
     return weighted_scoring(_sales(spark, base_dir), features, weights)
 
 
@@ -403,6 +414,7 @@ def rss_derivative(sales: DataFrame, features: list[str] | None = None,
 
 def house_rss_derivative(spark: SparkSession, base_dir: str, features: list[str] | None = None,
                          weights: list[float] | None = None) -> DataFrame:
+    """RSS derivative per design column for given weights."""
     return rss_derivative(_sales(spark, base_dir), features, weights)
 
 
@@ -420,4 +432,5 @@ def gradient_descent_multi(spark: SparkSession, sales: DataFrame,
 
 
 def house_gradient_descent_multi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-batch descent of price on (1, living area) until the gradient is small."""
     return gradient_descent_multi(spark, _sales(spark, base_dir))

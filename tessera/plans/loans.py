@@ -65,6 +65,7 @@ def signed_label(flag: str = "bad_loans"):
 
 
 def loan_signed_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each loan's bad-loan flag and signed safety label."""
     loans = distinct_loans(read_table(spark, base_dir, "loan_applications"))
     return loans.select("id", "bad_loans", signed_label().alias("safe_loans"))
 
@@ -96,6 +97,7 @@ def feature_table(loans: DataFrame) -> DataFrame:
 
 
 def loan_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loan modelling table (row number, fresh id, features, signed label)."""
     return feature_table(read_table(spark, base_dir, "loan_applications"))
 
 

@@ -55,6 +55,7 @@ def cost_gradient(points: DataFrame, theta0: float = 0.0, theta1: float = 0.0) -
 
 def profit_cost_gradient(spark: SparkSession, base_dir: str, theta0: float = 0.0,
                          theta1: float = 0.0) -> DataFrame:
+    """Cost and gradient sums over the profit points for given weights."""
     return cost_gradient(_points(spark, base_dir), theta0, theta1)
 
 
@@ -67,4 +68,5 @@ def gradient_descent(spark: SparkSession, points: DataFrame, alpha: float = 0.01
 
 
 def profit_gradient_descent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The logged steps of 1,500 gradient-descent updates from zero."""
     return gradient_descent(spark, _points(spark, base_dir))

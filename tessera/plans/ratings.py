@@ -76,6 +76,7 @@ FROM p JOIN m USING (movie_id)
 
 
 def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ratings, one per distinct valid rating line."""
     return parse_rating_lines(read_table(spark, base_dir, "rating_lines")).rows
 
 
@@ -85,10 +86,12 @@ def rating_line_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One rating per (user, movie): the latest, ties to the higher rating."""
     return latest_rating_per_pair(ratings(spark, base_dir)).select("user_id", "movie_id", "rating")
 
 
 def rating_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ratings parsed from the rating lines."""
     return ratings(spark, base_dir)
 
 
@@ -104,10 +107,12 @@ def value_distribution(p: DataFrame) -> DataFrame:
 
 
 def rating_value_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs per rating value and their share."""
     return value_distribution(pairs(spark, base_dir))
 
 
 def rating_good_labels(spark: SparkSession, base_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Each pair's rating with a 0/1 flag above ``threshold``."""
     return pairs(spark, base_dir).withColumn(
         "good", F.when(F.col("rating") > threshold, 1.0).otherwise(0.0))
 
@@ -130,10 +135,12 @@ def item_mean_rmse(p: DataFrame) -> DataFrame:
 
 
 def rating_item_mean_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMSE of the movie-mean baseline over all pairs."""
     return item_mean_rmse(pairs(spark, base_dir))
 
 
 def als_split(p: DataFrame, test_fraction: float = 0.2, seed: int = 1):
+    """Training and test pairs, about 80/20 by a hash of (user, movie)."""
     side = split_side(["user_id", "movie_id"], test_fraction, seed)
     return p.where(side == "train"), p.where(side == "test")
 
@@ -147,6 +154,7 @@ def als_run(spark: SparkSession, base_dir: str):
 
 
 def als_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ALS predictions for test pairs whose user and movie were seen in training."""
     return als_run(spark, base_dir)[3].select("user_id", "movie_id", "rating", "prediction")
 
 
@@ -159,6 +167,7 @@ def als_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def als_rmse_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, scored, dropped and RMSE of the ALS model on each split."""
     model, train, test, test_pred = als_run(spark, base_dir)
     train_pred = recommend.predict(model, train)
     return recommend.split_report("train", train, train_pred).unionByName(

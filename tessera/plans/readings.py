@@ -70,6 +70,7 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings_parse_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message split into typed fields with a validity flag."""
     parsed = rd.parse_readings(_messages(spark, base_dir))
     return parsed.select("topic_partition", "topic_offset", "location", "reading_index", "value", "valid")
 
@@ -81,6 +82,7 @@ def rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings_batch_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid readings summed per five-second batch and location."""
     return rd.batch_sums(_messages(spark, base_dir))
 
 
@@ -110,6 +112,7 @@ def current_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def usage_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage of every table location plus an unknown one (null)."""
     table = current_usage(spark, base_dir)
     extra = spark.createDataFrame([(UNKNOWN_LOCATION,)], "location string")
     wanted = table.select("location").unionByName(extra).distinct()
@@ -117,4 +120,5 @@ def usage_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each received payload under a fresh random UUID key."""
     return rd.publish(_messages(spark, base_dir))

@@ -166,15 +166,18 @@ def labelled_non_neutral(reviews: DataFrame, neutral: int | None = 3) -> DataFra
 # --- simple row jobs ----------------------------------------------------------------
 
 def review_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowercased whitespace tokens of each review and their number."""
     toks = tokenize("review")
     return _reviews(spark, base_dir).select("review_id", toks.alias("tokens"), F.size(toks).alias("n_tokens"))
 
 
 def review_punctuation_stripped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review without characters other than ASCII letters, digits and whitespace."""
     return _reviews(spark, base_dir).select("review_id", strip_punctuation("review").alias("clean"))
 
 
 def review_rating_binarized(spark: SparkSession, base_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Each rated review's rating as double with a 0/1 flag above ``threshold``."""
     r = F.col("rating").cast("double")
     return (_reviews(spark, base_dir).where(F.col("rating").isNotNull())
             .select("review_id", r.alias("rating"),
@@ -182,12 +185,14 @@ def review_rating_binarized(spark: SparkSession, base_dir: str, threshold: float
 
 
 def review_rating_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rated review with its 0/1 label and signed sentiment."""
     return (_reviews(spark, base_dir).where(F.col("rating").isNotNull())
             .select("review_id", "rating", rating_label().alias("label"),
                     signed_sentiment().alias("sentiment")))
 
 
 def review_keyword_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review reduced to its sentiment keywords (reviews without any dropped)."""
     out = _reviews(spark, base_dir).select("review_id", keyword_filter("review").alias("cleansed"))
     return out.where(F.col("cleansed") != "")
 
@@ -217,11 +222,13 @@ def review_sentiment_by_product(spark: SparkSession, base_dir: str) -> DataFrame
 
 def review_train_test_split(spark: SparkSession, base_dir: str, seed: int = 1,
                             test_fraction: float = 0.2) -> DataFrame:
+    """Each review's side of a repeatable 80/20 split."""
     return _reviews(spark, base_dir).select(
         "review_id", split_side(["review_id"], test_fraction, seed).alias("side"))
 
 
 def vocabulary_terms_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered word list with 1-based positions."""
     return _vocabulary(spark, base_dir)
 
 
@@ -244,6 +251,7 @@ def keyword_counts(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def review_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per review, the count of each vocabulary term it contains."""
     return keyword_counts(_reviews(spark, base_dir), _vocabulary(spark, base_dir)) \
         .select("review_id", "position", "term", "count")
 
@@ -263,6 +271,7 @@ def learned_vocabulary(reviews: DataFrame, max_terms: int = DEFAULT_BUCKETS) ->
 
 
 def review_learned_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token with corpus and document frequency, ranked."""
     return learned_vocabulary(_reviews(spark, base_dir))
 
 
@@ -278,6 +287,7 @@ def hashed_term_counts(reviews: DataFrame, buckets: int = DEFAULT_BUCKETS) -> Da
 
 
 def review_hashed_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per review, token counts in 2^18 hashed buckets."""
     return hashed_term_counts(_reviews(spark, base_dir))
 
 
@@ -302,6 +312,7 @@ def keyword_sentiment(reviews: DataFrame, seed: int = 1, test_fraction: float =
 
 
 def keyword_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the eleven-keyword classifier."""
     return keyword_sentiment(_reviews(spark, base_dir))[1]
 
 
@@ -334,6 +345,7 @@ def compare_vocabularies(spark: SparkSession, reviews: DataFrame, seed: int = 1,
 
 
 def vocabulary_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of the learned and the fixed vocabulary models."""
     return compare_vocabularies(spark, _reviews(spark, base_dir))
 
 
@@ -347,6 +359,7 @@ def text_classifier(reviews: DataFrame):
 
 
 def review_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrated reviews scored by the fitted tokenizer-counts-logistic chain."""
     return text_classifier(_reviews(spark, base_dir))[1]
 
 
@@ -379,6 +392,7 @@ def review_tuning_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrated reviews scored by the tuned hashed-term classifier."""
     return tuned_classifier(spark, _reviews(spark, base_dir))[2]
 
 
@@ -401,18 +415,21 @@ def handwritten_fit(spark: SparkSession, base_dir: str, step: float = 1e-7, iter
 
 
 def term_weights(spark: SparkSession, vocab: DataFrame, weights: list[float]) -> DataFrame:
+    """Vocabulary terms with their fitted weights (intercept excluded)."""
     w = spark.createDataFrame([(i, float(v)) for i, v in enumerate(weights) if i > 0],
                               "position int, weight double")
     return vocab.join(w, "position").select("term", "position", "weight")
 
 
 def handwritten_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vocabulary term's weight after ten gradient-ascent steps."""
     vocab, feats, res = handwritten_fit(spark, base_dir)
     feats.unpersist()
     return term_weights(spark, vocab, res.weights)
 
 
 def logistic_log_likelihood_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-likelihood and score sum before each of the ten steps."""
     _, feats, res = handwritten_fit(spark, base_dir)
     feats.unpersist()
     return spark.createDataFrame(res.trace, "iteration int, log_likelihood double, score_sum double")
@@ -426,6 +443,7 @@ def _final_scores(feats: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def handwritten_logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score, probability and error of each review under the fitted weights."""
     _, feats, res = handwritten_fit(spark, base_dir)
     return _final_scores(feats, res.weights)
 
