@@ -89,10 +89,10 @@ def template_purity(pages: DataFrame) -> DataFrame:
         F.count("good").alias("labelled"), F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0)).alias("good"))
     branches = cut_lineage(branches)
     merged = merge_branches(branches)
-    overall = branches.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("labelled")), F.lit(1.0)).alias("prior"))
+    prior = branches.agg(F.try_divide(F.sum("good"), F.sum("labelled"))).first()[0]
+    smoothed = (F.col("g") + PRIOR_LABELS * (1.0 if prior is None else prior)) / (F.col("n") + PRIOR_LABELS)
     nodes = (merged.groupBy("host", "merged").agg(F.sum("labelled").alias("n"), F.sum("good").alias("g"))
-             .crossJoin(F.broadcast(overall))  # one row
-             .withColumn("purity", (F.col("g") + PRIOR_LABELS * F.col("prior")) / (F.col("n") + PRIOR_LABELS)))
+             .withColumn("purity", smoothed))
     return merged.join(nodes.select("host", "merged", "purity"), ["host", "merged"]).select("host", "template", "merged", "purity")
 
 
