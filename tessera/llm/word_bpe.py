@@ -50,10 +50,10 @@ class MergeTable:
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each non-empty word."""
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in one array, and where each (non-empty) word's ids end."""
         if not words:
-            return []
+            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         flat = np.frombuffer(b"".join(words), dtype=np.uint8)
         lengths = np.array([len(w) for w in words])
         ids = self.inner[flat]
@@ -82,7 +82,7 @@ class MergeTable:
             ids, word = ids[active], word[active]
         ids, word = np.concatenate(done_ids), np.concatenate(done_words)
         ids = ids[np.argsort(word, kind="stable")]
-        return np.split(ids, np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
+        return ids, np.cumsum(np.bincount(word, minlength=len(words)))
 
 
 class WordEncoder:
@@ -90,7 +90,9 @@ class WordEncoder:
 
     def __init__(self, table: MergeTable):
         self.table = table
+        # Ids as bytes and tokens each followed by a space, by chunk and by word.
         self.cache: dict[str, tuple[bytes, str]] = {}
+        self.words: dict[bytes, tuple[bytes, str]] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, table.special)) + ")")
 
     def learn(self, chunks: set[str]) -> None:
@@ -102,18 +104,22 @@ class WordEncoder:
             text = unicodedata.normalize("NFC", chunk)
             text = text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
             parts.append([w.encode() for w in self.table.split.findall(text)])
-        words = list({w for p in parts for w in p})
-        tokens = self.table.tokens
-        known = {}
-        for w, ids in zip(words, self.table.encode_words(words)):
-            known[w] = (ids.astype("<u4").tobytes(), " ".join([tokens[i] for i in ids.tolist()]))
+        known = self.words
+        words = list({w for p in parts for w in p} - known.keys())
+        ids, ends = self.table.encode_words(words)
+        packed, tokens, start = ids.astype("<u4").tobytes(), [self.table.tokens[i] for i in ids.tolist()], 0
+        for w, end in zip(words, ends.tolist()):
+            known[w] = packed[4 * start:4 * end], " ".join(tokens[start:end]) + " "
+            start = end
         for chunk, p in zip(order, parts):
-            self.cache[chunk] = (b"".join([known[w][0] for w in p]), " ".join([known[w][1] for w in p]))
+            self.cache[chunk] = (known[p[0]] if len(p) == 1 else
+                                 (b"".join([known[w][0] for w in p]), "".join([known[w][1] for w in p])))
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         """Ids (little-endian unsigned 32-bit) and decoded text of each text."""
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
+            self.words.clear()
         split = []
         for text in texts:
             pieces = self.special.split(text or "") if "<|" in (text or "") else [text or ""]
@@ -124,10 +130,10 @@ class WordEncoder:
             found = []
             for p in pieces:
                 if isinstance(p, str):
-                    found.append((np.array([self.table.special[p]], dtype="<u4").tobytes(), p))
+                    found.append((np.array([self.table.special[p]], dtype="<u4").tobytes(), p + " "))
                 else:
-                    found += [self.cache[c] for c in p]
-            out.append((b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])))
+                    found += map(self.cache.__getitem__, p)
+            out.append((b"".join([f[0] for f in found]), "".join([f[1] for f in found])[:-1]))
         return out
 
 
