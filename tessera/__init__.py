@@ -3,7 +3,7 @@
 The package is organised by role:
 
 * ``sources``   - readers and writers for delimited text, rating lines, word lists.
-* ``functions`` - column expressions (numeric parsing, text cleaning, hashing).
+* ``functions`` - column expressions (numeric parsing, text cleaning).
 * ``operators`` - relational building blocks (numbering, splits, ranking metrics).
 * ``models``    - regression, logistic, similarity, clustering and recommendation.
 * ``streaming`` - the meter-reading stream and its keyed usage table.

@@ -146,7 +146,9 @@ def als_job(spark: SparkSession, args) -> dict:
     _write(test_pred.select("user_id", "movie_id", "rating", "prediction"), f"{args.output}/test_predictions")
     report = recommend.split_report("train", train, recommend.predict(model, train)).unionByName(
         recommend.split_report("test", test, test_pred))
-    return {"splits": _rows(report)}
+    summary = {"splits": _rows(report)}
+    pairs.unpersist()
+    return summary
 
 
 # --- reviews --------------------------------------------------------------------------
@@ -266,8 +268,7 @@ def readings_stream_job(spark: SparkSession, args) -> dict:
     once = not args.continuous
     sink = (rd.KeyedStoreUpsert.cassandra(args.keyspace, args.store_table)
             if args.keyspace and args.store_table else None)
-    upsert = rd.start_upsert(stream, table, f"{args.output}/_checkpoint_upsert", args.watermark, once,
-                             sink=sink)
+    upsert = rd.start_upsert(stream, table, f"{args.output}/_checkpoint_upsert", once, sink=sink)
     bad = rd.start_quarantine(stream, quarantine, f"{args.output}/_checkpoint_quarantine", once)
     upsert.awaitTermination()
     bad.awaitTermination()
@@ -321,7 +322,6 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--marital", default="single")
     p.add_argument("--without-education", action="store_true")
     p.add_argument("--k", type=int, default=3)
-    p.add_argument("--watermark", default="60 seconds")
     p.add_argument("--max-files", type=int)
     p.add_argument("--continuous", action="store_true")
     p.add_argument("--kafka-servers")

@@ -1,8 +1,9 @@
-"""Strict numeric parsing of text columns.
+r"""Strict numeric parsing of text columns.
 
 Spark's own casts accept more than plain decimal text (for example ``'1e5'``
 with spaces, ``'Infinity'`` or ``'NaN'``), so validity is decided by a pattern
-first and only matching text is cast. Everything stays a JVM expression.
+first and only matching text is cast. Patterns end in ``\z``, as ``$`` also
+matches before a final line break. Everything stays a JVM expression.
 """
 
 from __future__ import annotations
@@ -11,27 +12,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = rf"^{DECIMAL}\z"
 # Optional minus sign and digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-# Digits only, no sign.
-UNSIGNED_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_decimal_text(c: str | Column, trim: bool = True) -> Column:
-    """True when the (trimmed) text is a plain decimal number; null input gives false."""
-    v = F.trim(_col(c)) if trim else _col(c)
-    return F.coalesce(v.rlike(DECIMAL_PATTERN), F.lit(False))
-
-
 def decimal_or_null(c: str | Column, trim: bool = True) -> Column:
-    """The text as a double when it is plain decimal text, else null."""
+    """The text as a double when it is plain decimal text of a finite number, else null."""
     v = F.trim(_col(c)) if trim else _col(c)
-    return F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
+    number = v.try_cast("double")
+    return F.when(v.rlike(DECIMAL_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def integer_or_null(c: str | Column, pattern: str = INTEGER_PATTERN,
@@ -39,9 +34,3 @@ def integer_or_null(c: str | Column, pattern: str = INTEGER_PATTERN,
     """The text as an integer of ``dtype`` when it matches ``pattern`` and fits, else null."""
     v = _col(c)
     return F.when(v.rlike(pattern), v.try_cast(dtype))
-
-
-def finite_double_or_null(c: str | Column) -> Column:
-    """Trimmed decimal text as a finite double, else null."""
-    d = decimal_or_null(c)
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)

@@ -16,7 +16,7 @@ from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import DEFAULT_BUCKETS
+DEFAULT_BUCKETS = 1 << 18  # of hashed terms, and the largest learned vocabulary
 
 
 def null_text_to_empty(text_col: str, out_col: str = "_text") -> SQLTransformer:
@@ -96,7 +96,7 @@ def cross_validate(train: DataFrame, lr: LogisticRegression,
     only the estimator is refitted per fold.
     """
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_params).build()
-    evaluator = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC", numBins=0)  # exact
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol=fold_col, parallelism=2)
     return cv.fit(train)

@@ -22,11 +22,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokenize
+from tessera.session import cut_lineage
 
 TIE_TOLERANCE = 1e-9
 
@@ -182,8 +182,7 @@ def exact_top_k(weights: DataFrame, key: str, k: int = 5, offset: int = 0,
     product, after skipping the ``offset`` best: (key, rank, neighbour, score)."""
     positive = weights.where(F.col("weight") > 0)
     entries = positive.groupBy(key).agg(F.collect_list(F.struct("term", "weight")).alias("_e"))
-    vectors = (entries.select(key, F.col("_e.term").alias("terms"), F.col("_e.weight").alias("weights"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    vectors = cut_lineage(entries.select(key, F.col("_e.term").alias("terms"), F.col("_e.weight").alias("weights")))
     n = vectors.count() if n_docs is None else n_docs
     blocks = max(1, math.ceil(n / block_size))
     tagged = vectors.select(F.col(key).alias("doc"), "terms", "weights",
@@ -214,8 +213,7 @@ def approx_nearest(weights: DataFrame, key: str, per_term: int = 8, rescored: in
     forward, and the best ``rescored`` of them get an exact score.
     """
     # Three branches read the weights; compute them once.
-    positive = (weights.where(F.col("weight") > 0).select(key, "term", "weight")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    positive = cut_lineage(weights.where(F.col("weight") > 0).select(key, "term", "weight"))
     heavy_rank = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col(key).asc())
     heavy = (positive.withColumn("_r", F.row_number().over(heavy_rank))
              .where(F.col("_r") <= per_term)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import DECIMAL_PATTERN, decimal_or_null
+from tessera.functions.numeric import DECIMAL, decimal_or_null
 from tessera.models import regression as reg
 from tessera.sources.delimited import Parsed
 from tessera.sources.tables import read_table
@@ -23,7 +23,7 @@ CAST_VIEW = "house_sales_cast"
 M1_FEATURES = ["sqft_living"]
 M2_FEATURES = ["sqft_living", "sqft_living15"]
 
-_DEC = DECIMAL_PATTERN.strip("^$")
+_DEC = DECIMAL
 
 
 def _parses_sql(c: str) -> str:

@@ -6,12 +6,12 @@ ties going to the higher rating.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.models import recommend
 from tessera.operators.splits import split_side
+from tessera.session import cut_lineage
 from tessera.sources.ratings import latest_rating_per_pair, parse_rating_lines, rating_line_counts
 from tessera.sources.tables import read_table
 
@@ -148,7 +148,7 @@ def als_split(p: DataFrame, test_fraction: float = 0.2, seed: int = 1):
 def als_run(spark: SparkSession, base_dir: str):
     """Fit ALS on the training pairs; returns (model, train, test, test predictions)."""
     # ALS and the split reports make several passes; parse the lines once.
-    train, test = als_split(pairs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK))
+    train, test = als_split(cut_lineage(pairs(spark, base_dir)))
     model = recommend.fit_als(train)
     return model, train, test, recommend.predict(model, test)
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import DECIMAL_PATTERN
+from tessera.functions.numeric import DECIMAL
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import readings as rd
 
 UNKNOWN_LOCATION = "Atlantis Quay"
 
-_DEC = DECIMAL_PATTERN.strip("^$")
+_DEC = DECIMAL
 _PARSED = rf"""(
   SELECT *, coalesce(len(f) >= 3 AND f[1] <> '' AND val IS NOT NULL, false) AS v
   FROM (
@@ -86,15 +86,14 @@ def readings_batch_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     return rd.batch_sums(_messages(spark, base_dir))
 
 
-def run_usage_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                     watermark: str = "60 seconds") -> str:
+def run_usage_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> str:
     """Stream the message table into a fresh keyed usage table; returns the table path."""
     root = work_dir or scratch_path(spark, "usage-stream")
     table = f"{root}/table"
     rd.initialise_table(read_table(spark, base_dir, "power_usage"), table)
     folder = table_path(base_dir, "reading_messages").rsplit("/", 1)[0]
     stream = rd.message_stream(spark, folder, file_glob="reading_messages.parquet")
-    upsert = rd.start_upsert(stream, table, f"{root}/checkpoint-upsert", watermark)
+    upsert = rd.start_upsert(stream, table, f"{root}/checkpoint-upsert")
     quarantine = rd.start_quarantine(stream, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
     upsert.awaitTermination()
     quarantine.awaitTermination()

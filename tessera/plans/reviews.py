@@ -1,21 +1,20 @@
 """Product reviews: labels, text features, vocabularies and sentiment classifiers.
 
 Rows sharing a ``review_id`` are exact copies, so every job first keeps one
-row per id. Text work stays in Spark SQL expressions; only the hashed bucket
-uses a vectorised pandas function, because no built-in computes MLlib's hash.
+row per id. All text work stays in Spark SQL expressions and MLlib stages.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import DEFAULT_BUCKETS, hashed_bucket
 from tessera.functions.text import (ENGLISH_STOP_WORDS, FIXED_VOCABULARY, SENTIMENT_KEYWORDS, keyword_filter,
                                     split_whitespace, strip_punctuation, tokenize)
 from tessera.models import classification as clf
+from tessera.models.classification import DEFAULT_BUCKETS
 from tessera.models import logistic as hlr
 from tessera.operators.metrics import classification_error, exact_roc_auc
 from tessera.operators.numbering import consecutive_row_numbers
@@ -276,14 +275,12 @@ def review_learned_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(reviews: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Token counts per review in hashed buckets (MLlib ``HashingTF`` buckets).
-
-    Tokens are counted per (review, token) first, so the hash runs once per
-    distinct token of a review rather than once per occurrence.
-    """
-    per_token = _token_rows(reviews).groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("c"))
-    with_bucket = per_token.withColumn("bucket", hashed_bucket("term", buckets))
-    return with_bucket.groupBy("review_id", "bucket").agg(F.sum("c").cast("bigint").alias("count"))
+    """Token counts per review in MLlib's hashed term buckets."""
+    tokens = reviews.select("review_id", F.coalesce(tokenize("review"), F.array().cast("array<string>")).alias("tokens"))
+    hashed = HashingTF(inputCol="tokens", outputCol="vector", numFeatures=buckets).transform(tokens)
+    sparse = hashed.select("review_id", F.unwrap_udt("vector").alias("v"))
+    return (sparse.select("review_id", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
+            .select("review_id", F.col("e.indices").alias("bucket"), F.col("e.values").cast("bigint").alias("count")))
 
 
 def review_hashed_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,6 +442,7 @@ def _final_scores(feats: DataFrame, weights: list[float]) -> DataFrame:
 def handwritten_logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score, probability and error of each review under the fitted weights."""
     _, feats, res = handwritten_fit(spark, base_dir)
+    feats.unpersist()  # a later read of the same plan would find the cached rows, not new files
     return _final_scores(feats, res.weights)
 
 
@@ -455,6 +453,7 @@ def handwritten_logistic_evaluation(spark: SparkSession, base_dir: str) -> DataF
         "prediction", F.when(F.col("score") > 0, 1).otherwise(0))
     auc = exact_roc_auc(scores, "score", F.col("y") == 1).first()["auc"]
     err = classification_error(scores, "y", "prediction")
+    feats.unpersist()
     return err.withColumn("auc", F.lit(auc).cast("double"))
 
 

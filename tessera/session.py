@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -9,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tessera", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with adaptive execution on and the web UI off.
 
-    On a cluster pass ``master=None`` and let spark-submit decide; the shuffle
-    partition count is then only the starting point that AQE coalesces.
+    On a cluster leave ``master`` and ``shuffle_partitions`` out, so that the
+    values given to spark-submit hold: adaptive execution merges shuffle
+    partitions but does not add any.
     """
     builder = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,6 +29,8 @@ def build_session(app_name: str = "tessera", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -46,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="tessera-ckpt-")

@@ -4,17 +4,18 @@ A payload is ``location,index,value``. Batches are ``received_at`` floored to
 five-second intervals of epoch time, so the result does not depend on how
 the stream happens to be cut into micro-batches:
 
-* the streaming job keeps a windowed sum per (batch, location) in Spark's
-  state store and emits, in update mode, every window that changed;
-* each emitted window replaces the stored row of its location unless the
-  table already holds a later batch for it, so a window refined by late
-  messages, or a micro-batch replayed after a restart, writes the same
-  values again.
+* each micro-batch is summed per location and batch, then merged with the
+  stored row of its location: a newer batch replaces it, the same batch adds
+  to it, an older one changes nothing. Only a location's last batch matters,
+  so messages may come any time late and no stream state is kept;
+* a micro-batch is always merged with the table as it was before that
+  micro-batch, so one replayed after a restart gives the same rows again.
 
 The keyed table is stored as one Parquet version per micro-batch under the
 table folder; a version is visible once its ``_SUCCESS`` marker exists. Each
 write attempt goes to a new folder, so nothing is overwritten, and a batch
-never writes where it reads.
+never writes where it reads. A running stream removes the versions it wrote
+itself, but for the last two.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.numeric import decimal_or_null, finite_double_or_null, integer_or_null
+from tessera.functions.numeric import decimal_or_null, integer_or_null
 
 BATCH_SECONDS = 5
 MESSAGE_SCHEMA = T.StructType([
@@ -49,11 +50,11 @@ def parse_payload(payload: str | Column = "payload") -> dict[str, Column]:
     """Columns location, reading_index, value and valid for a payload column."""
     p = F.col(payload) if isinstance(payload, str) else payload
     f = F.split(p, ",", -1)
-    value = finite_double_or_null(F.get(f, 2))
+    value = decimal_or_null(F.get(f, 2))
     valid = F.coalesce((F.size(f) >= 3) & (F.get(f, 0) != "") & value.isNotNull(), F.lit(False))
     return {
         "location": F.when(valid, F.get(f, 0)),
-        "reading_index": integer_or_null(F.trim(F.get(f, 1)), r"^[+-]?[0-9]+$", "int"),
+        "reading_index": integer_or_null(F.trim(F.get(f, 1)), r"^[+-]?[0-9]+\z", "int"),
         "value": F.when(valid, value),
         "valid": valid,
     }
@@ -87,22 +88,26 @@ def stored_usage(stored: DataFrame) -> DataFrame:
                          F.lit(None).cast("timestamp").alias("last_batch"))
 
 
+def last_batches(sums: DataFrame) -> DataFrame:
+    """Per location its latest batch and that batch's sum."""
+    return (sums.groupBy("location").agg(F.max(F.struct("batch_start", "usage")).alias("_l"))
+            .select("location", F.col("_l.usage").alias("_u"), F.col("_l.batch_start").alias("_b")))
+
+
+def merged_row(usage: Column, last_batch: Column) -> list[Column]:
+    """Usage and batch after new messages (``_u, _b``) meet a stored row."""
+    newer = F.col("_b").isNotNull() & (last_batch.isNull() | (F.col("_b") > last_batch))
+    return [F.when(newer, F.col("_u")).when(F.col("_b") == last_batch, usage + F.col("_u")).otherwise(usage).alias("usage"),
+            F.when(newer, F.col("_b")).otherwise(last_batch).alias("last_batch")]
+
+
 def apply_batches(table: DataFrame, sums: DataFrame) -> DataFrame:
-    """Upsert (batch_start, location, usage) rows: per location the latest batch wins.
+    """Merge sums of new messages (batch_start, location, usage) into the keyed table.
 
-    Locations without a newer batch keep their row. Works for one
-    micro-batch or for the whole history at once.
+    Works for one micro-batch or for the whole history at once.
     """
-    latest = (sums.groupBy("location")
-              .agg(F.max(F.struct("batch_start", "usage")).alias("_l"))
-              .select("location", F.col("_l.usage").alias("_u"), F.col("_l.batch_start").alias("_b")))
-    joined = table.join(latest, "location", "full_outer")
-    newer = F.col("_b").isNotNull() & (F.col("last_batch").isNull() | (F.col("_b") >= F.col("last_batch")))
-    return joined.select(
-        "location",
-        F.when(newer, F.col("_u")).otherwise(F.col("usage")).alias("usage"),
-        F.when(newer, F.col("_b")).otherwise(F.col("last_batch")).alias("last_batch"),
-    )
+    joined = table.join(last_batches(sums), "location", "full_outer")
+    return joined.select("location", *merged_row(F.col("usage"), F.col("last_batch")))
 
 
 def final_usage(messages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -166,36 +171,38 @@ def initialise_table(stored: DataFrame, table_path: str) -> None:
 
 
 class VersionedUpsert:
-    """``foreachBatch`` writer: merge a micro-batch of window sums into a new table version.
+    """``foreachBatch`` writer: merge a micro-batch of messages into a new table version.
 
-    A replayed batch id finds its version already committed and writes
-    nothing, so a restart neither skips nor double-applies a batch.
+    A replayed batch id starts from the version before it, like its first
+    attempt; whichever attempt was committed first is the one that is read.
     """
 
     def __init__(self, table_path: str):
         self.table_path = table_path
+        self.written: list[str] = []
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in committed_versions(spark, self.table_path):
-            # Already written before a restart: still consume the batch so the
-            # stateful aggregation upstream can commit, but write nothing.
-            batch.write.format("noop").mode("overwrite").save()
-            return
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
         current = read_keyed_table(spark, self.table_path, before=batch_id)
-        merged = apply_batches(current, batch.select("batch_start", "location", "usage"))
-        merged.write.mode("error").parquet(_new_version_path(self.table_path, batch_id))
+        path = _new_version_path(self.table_path, batch_id)
+        apply_batches(current, batch_sums(messages)).write.mode("error").parquet(path)
+        self.written.append(path)
+        while len(self.written) > 2:
+            fs, old = _hadoop_path(spark, self.written.pop(0))
+            fs.delete(old, True)
+
+
+STORE_SCHEMA = TABLE_SCHEMA + ", batch_id bigint, usage_before double, last_batch_before timestamp"
 
 
 class KeyedStoreUpsert:
     """``foreachBatch`` writer for a keyed store where writing a row replaces the row
     with the same key (a wide-column store keyed by location, for example).
 
-    Per location only the newest window of the micro-batch is kept, and only
-    if the store does not already hold a later batch for that location, so a
-    late or replayed window never overwrites newer usage. ``read_current``
-    returns the store as (location, usage, last_batch); ``write_rows``
-    writes such rows.
+    Rows carry the micro-batch that wrote them and the values from before it,
+    so a replayed micro-batch starts from the same values and writes the same
+    rows. ``read_current`` returns the store and ``write_rows`` writes to it,
+    both with the columns of ``STORE_SCHEMA``.
     """
 
     def __init__(self, read_current: Callable[[SparkSession], DataFrame],
@@ -203,17 +210,15 @@ class KeyedStoreUpsert:
         self.read_current = read_current
         self.write_rows = write_rows
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = (batch.groupBy("location")
-                  .agg(F.max(F.struct("batch_start", "usage")).alias("_l"))
-                  .select("location", F.col("_l.usage").alias("usage"),
-                          F.col("_l.batch_start").alias("last_batch")))
-        stored = self.read_current(spark).select("location", F.col("last_batch").alias("_stored"))
-        newer = (latest.join(stored, "location", "left")
-                 .where(F.col("_stored").isNull() | (F.col("last_batch") >= F.col("_stored")))
-                 .select("location", "usage", "last_batch"))
-        self.write_rows(newer)
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        replayed = F.col("batch_id") == batch_id
+        stored = self.read_current(messages.sparkSession).select(
+            "location", F.when(replayed, F.col("usage_before")).otherwise(F.col("usage")).alias("usage_before"),
+            F.when(replayed, F.col("last_batch_before")).otherwise(F.col("last_batch")).alias("last_batch_before"))
+        joined = last_batches(batch_sums(messages)).join(stored, "location", "left")
+        self.write_rows(joined.select(
+            "location", *merged_row(F.col("usage_before"), F.col("last_batch_before")),
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "usage_before", "last_batch_before"))
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str) -> KeyedStoreUpsert:
@@ -272,28 +277,15 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
                       F.col("offset").alias("topic_offset"))
 
 
-def windowed_sums(stream: DataFrame, watermark: str = "60 seconds",
-                  seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Per (five-second window, location): count and sum of valid readings, kept in state."""
-    valid = parse_readings(stream).where("valid")
-    grouped = (valid.withWatermark("received_at", watermark)
-               .groupBy(F.window("received_at", f"{seconds} seconds").alias("w"), "location")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("readings"), F.sum("value").alias("usage")))
-    return grouped.select(F.col("w.start").alias("batch_start"), "location", "readings", "usage")
-
-
-def start_upsert(stream: DataFrame, table_path: str | None, checkpoint: str, watermark: str = "60 seconds",
-                 available_now: bool = True, interval: str = "5 seconds",
-                 sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+def start_upsert(stream: DataFrame, table_path: str | None, checkpoint: str, available_now: bool = True,
+                 interval: str = "5 seconds", sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the usage upsert; ``available_now`` processes what exists and stops.
 
-    ``sink`` receives each micro-batch of (batch_start, location, readings,
-    usage) window rows; by default they go to the versioned table at
-    ``table_path``.
+    ``sink`` receives each micro-batch of messages; by default their sums go
+    to the versioned table at ``table_path``.
     """
-    writer_fn = sink or VersionedUpsert(table_path)
-    writer = (windowed_sums(stream, watermark).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(writer_fn))
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(sink or VersionedUpsert(table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

@@ -75,3 +75,20 @@ def test_als_factors_reproduce_predictions(spark, odd_dir):
     for r in rt.als_recommender(spark, odd_dir).limit(100).collect():
         dot = sum(a * b for a, b in zip(factors[("user", r.user_id)], factors[("movie", r.movie_id)]))
         assert math.isclose(r.prediction, dot, rel_tol=1e-4, abs_tol=1e-4)
+
+
+def test_new_files_are_seen_by_the_next_query(spark, tmp_path):
+    # Made-up ratings: every user rates every movie of its half.
+    folder = tmp_path / "rating_lines.parquet"
+
+    def add(first):
+        lines = [(f"{u}::{m}::{1 + (u + m) % 5}::978300760",) for u in range(first, first + 12) for m in range(1, 9)]
+        spark.createDataFrame(lines, "line string").write.mode("append").parquet(str(folder))
+
+    def rows():
+        return rt.rating_good_labels(spark, str(tmp_path)).count()
+
+    add(1)
+    assert rt.als_factors(spark, str(tmp_path)).count() == 20 and rows() == 96
+    add(20)
+    assert rows() == 192

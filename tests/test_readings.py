@@ -68,7 +68,7 @@ def test_publish_keys(spark, odd_dir):
 
 
 def test_window_split_across_micro_batches(spark, tmp_path):
-    """A window whose messages arrive in three micro-batches (the last one late) is summed whole."""
+    """Messages minutes out of order over several micro-batches, the last one delivered twice."""
     from datetime import datetime, timedelta
 
     t0 = datetime(2026, 3, 1, 0, 0, 0)
@@ -80,7 +80,8 @@ def test_window_split_across_micro_batches(spark, tmp_path):
     files = [
         [msg(0, "A,1,10", 0.5), msg(1, "B,1,7", 1.0), msg(2, "A,2,5", 2.0)],
         [msg(3, "A,3,1", 4.0), msg(4, "B,2,3", 6.0), msg(5, "bad", 6.5)],
-        [msg(6, "A,4,100", 3.0), msg(7, "C,1,2", 12.0)],
+        [msg(6, "A,4,100", 3.0), msg(7, "B,3,1", 900.0)],
+        [msg(8, "C,1,2", 12.0), msg(9, "B,4,50", 6.0), msg(10, "A,5,1", 1.0)],
     ]
     stored = spark.createDataFrame([("A", "9"), ("Z", "n/a")], "location string, usage string")
     table = str(tmp_path / "table")
@@ -92,11 +93,16 @@ def test_window_split_across_micro_batches(spark, tmp_path):
         spark.createDataFrame(rows, rd.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(staged))
         q = rd.start_upsert(rd.message_stream(spark, str(staged)), table, str(tmp_path / "ckpt"))
         q.awaitTermination()
+    # As after a crash between writing the table and committing the batch.
+    for name in ("3", ".3.crc"):
+        (tmp_path / "ckpt" / "commits" / name).unlink()
+    rd.start_upsert(rd.message_stream(spark, str(staged)), table, str(tmp_path / "ckpt")).awaitTermination()
     got = {r.location: (r.usage, r.last_batch) for r in rd.read_keyed_table(spark, table).collect()}
     want = {r.location: (r.usage, r.last_batch) for r in rd.final_usage(all_msgs, stored).collect()}
     assert got == want
-    assert got["A"] == (116.0, t0)
-    assert got["B"] == (3.0, t0 + timedelta(seconds=5))
+    assert got["A"] == (117.0, t0)
+    assert got["B"] == (1.0, t0 + timedelta(seconds=900))
+    assert got["C"] == (2.0, t0 + timedelta(seconds=10))
     assert got["Z"] == (None, None)
 
 
@@ -123,22 +129,20 @@ def test_keyed_store_writer_keeps_newest_batch(spark, sf_dir, tmp_path):
     store = {}
 
     def read_current(session):
-        rows = [(k, u, b) for k, (u, b) in store.items()]
-        return session.createDataFrame(rows, rd.TABLE_SCHEMA)
+        return session.createDataFrame(list(store.values()), rd.STORE_SCHEMA)
 
     def write_rows(df):
-        for r in df.collect():
-            store[r.location] = (r.usage, r.last_batch)
+        store.update({r.location: tuple(r) for r in df.collect()})
 
     for r in rd.stored_usage(spark.read.parquet(f"{sf_dir}/power_usage.parquet")).collect():
-        store[r.location] = (r.usage, r.last_batch)
-    stream = rd.message_stream(spark, sf_dir, file_glob="reading_messages.parquet")
+        store[r.location] = (*r, None, None, None)
+    messages = spark.read.parquet(f"{sf_dir}/reading_messages.parquet")
     sink = rd.KeyedStoreUpsert(read_current, write_rows)
-    rd.start_upsert(stream, None, str(tmp_path / "ckpt"), sink=sink).awaitTermination()
-    from tessera.plans.readings import current_usage
-
-    want = {r.location: (r.usage, r.last_batch) for r in current_usage(spark, sf_dir).collect()}
+    # Three deliveries that cut through batches and times; the second comes twice.
+    for batch_id, part in [(0, 0), (1, 1), (1, 1), (2, 2)]:
+        sink(messages.where(f"pmod(hash(msg_key, topic_offset), 3) = {part}"), batch_id)
+    want = {r.location: (r.usage, r.last_batch) for r in pr.current_usage(spark, sf_dir).collect()}
     assert store.keys() == want.keys()
     for k, (u, b) in want.items():
-        assert store[k][1] == b
-        assert (u is None and store[k][0] is None) or abs(store[k][0] - u) < 1e-9
+        assert store[k][2] == b
+        assert (u is None and store[k][1] is None) or abs(store[k][1] - u) < 1e-9

@@ -61,29 +61,12 @@ def test_stop_words_against_list(spark, odd_dir):
         assert r.filtered == [t for t in r.raw if t.lower() not in stop]
 
 
-def test_hashed_buckets_match_hashing_tf(spark, odd_dir):
-    from pyspark.ml.feature import HashingTF
-
-    from tessera.functions.hashing import DEFAULT_BUCKETS
-    from tessera.functions.text import tokenize
-
-    mine = {(r.review_id, r.bucket): r["count"] for r in rv.review_hashed_term_counts(spark, odd_dir).collect()}
-    toks = rv._reviews(spark, odd_dir).select("review_id", tokenize("review").alias("t"))
-    tf = HashingTF(inputCol="t", outputCol="v", numFeatures=DEFAULT_BUCKETS).transform(toks)
-    theirs = {}
-    for r in tf.select("review_id", "v").collect():
-        for i, c in zip(r.v.indices, r.v.values):
-            theirs[(r.review_id, int(i))] = int(c)
-    assert mine == theirs
-
-
-def test_murmur3_known_values():
-    from tessera.functions.hashing import murmur3_32
-
-    # Published MurmurHash3_x86_32 values (seed 0) for short inputs.
-    assert int(murmur3_32([""], seed=0)[0]) == 0
-    assert int(murmur3_32(["hello"], seed=0)[0]) == 613153351
-    assert int(murmur3_32(["a", "ab", "abc", "abcd", "abcde"], seed=0)[3]) == 1139631978
+def test_hashed_term_counts(spark):
+    rows = [(1, "hello Hello  x", "n", 5), (2, None, "n", 1), (3, "", "n", 1)]
+    got = rv.hashed_term_counts(spark.createDataFrame(rows, "review_id bigint, review string, name string, rating int"))
+    # Buckets are MurmurHash3 (seed 42) of the token modulo 2^18.
+    assert [(r["review_id"], r["count"]) for r in got.orderBy("count").collect()] == [(1, 1), (1, 2)]
+    assert got.columns == ["review_id", "bucket", "count"] and dict(got.dtypes)["bucket"] == "int"
 
 
 def test_split_is_repeatable_and_balanced(spark, sf_dir):
