@@ -32,7 +32,7 @@ from tessera.llm.rows import map_rows
 # The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-PIECES_PER_PACKER = 1 << 17
+PIECES_PER_PACKER = 1 << 15
 CACHED_WORDS = 400_000
 
 
