@@ -197,7 +197,8 @@ def validate_sales(sales: DataFrame, required: list[str] = NUMERIC_COLUMNS,
     ok = F.lit(True)
     for c in required:
         ok = ok & F.col(f"_{c}").isNotNull()
-    rows = typed.where(ok).select(*KEY_COLUMNS, *[F.col(f"_{c}").alias(c) for c in keep])
+    keys = [F.col(c).try_cast("bigint").alias(c) if c == "id" else F.col(c) for c in KEY_COLUMNS]  # text in CSV files
+    rows = typed.where(ok).select(*keys, *[F.col(f"_{c}").alias(c) for c in keep])
     rejects = typed.where(~ok).select(*sales.columns)
     return Parsed(rows, rejects)
 

@@ -114,6 +114,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 # Stands for "no value" when reading quoted CSV, so that an empty unquoted field
 # reads as null while an empty quoted field reads as ''.
 _NULL_MARK = "\u0000"
+MALFORMED = "_malformed"
 
 
 def read_csv_quoted(spark: SparkSession, path: str,
@@ -121,7 +122,9 @@ def read_csv_quoted(spark: SparkSession, path: str,
     """Quoted CSV with a header where a doubled quote is a literal quote.
 
     Fields may span lines. Every column is read as text; an empty unquoted
-    field is null and an empty quoted field is the empty string.
+    field is null and an empty quoted field is the empty string. With given
+    ``columns``, a row that has more or fewer fields keeps its raw text in a
+    further column, ``MALFORMED``.
     """
     reader = (spark.read
               .option("header", "true")
@@ -133,7 +136,9 @@ def read_csv_quoted(spark: SparkSession, path: str,
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
     if columns:
-        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+        # Rows can only be found malformed while all their fields are read.
+        reader = (reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*columns, MALFORMED]]))
+                  .option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", "false"))
     return reader.csv(path)
 
 
@@ -143,18 +148,21 @@ REVIEW_COLUMNS = ["review_id", "name", "review", "rating"]
 def parse_review_csv(raw: DataFrame) -> Parsed:
     """Type review rows read as text: ``review_id`` bigint, ``rating`` int.
 
-    A row whose rating (or id) is present but not an integer is rejected and
-    kept with its raw text.
+    A row with too many or too few fields, or whose rating (or id) is present
+    but not an integer, is rejected and kept with its raw text.
     """
     rid = integer_or_null(F.col("review_id"), INTEGER_PATTERN, "bigint")
     rating = integer_or_null(F.col("rating"), INTEGER_PATTERN, "int")
+    if MALFORMED not in raw.columns:
+        raw = raw.withColumn(MALFORMED, F.lit(None).cast("string"))
     typed = raw.select(
         "*",
         rid.alias("_rid"),
         rating.alias("_rating"),
     )
-    ok = F.col("_rid").isNotNull() & (F.col("rating").isNull() | F.col("_rating").isNotNull())
+    ok = (F.col(MALFORMED).isNull() & F.col("_rid").isNotNull()
+          & (F.col("rating").isNull() | F.col("_rating").isNotNull()))
     rows = typed.where(ok).select(
         F.col("_rid").alias("review_id"), "name", "review", F.col("_rating").alias("rating"))
-    rejects = typed.where(~ok).select(*REVIEW_COLUMNS)
+    rejects = typed.where(~ok).select(*REVIEW_COLUMNS, MALFORMED)
     return Parsed(rows, rejects)
