@@ -66,6 +66,20 @@ def loan_features_job(spark: SparkSession, args) -> dict:
     return {"loans": spark.read.parquet(f"{args.output}/loan_features").count()}
 
 
+def loan_risk_job(spark: SparkSession, args) -> dict:
+    """Loan CSV files -> decision tree (saved), every loan scored, error rate per data set."""
+    from tessera.operators.metrics import classification_error
+    from tessera.plans import loans
+    from tessera.sources.delimited import read_csv_inferred
+
+    tree, scored = loans.risk_tree(read_csv_inferred(spark, args.input))
+    tree.write().save(f"{args.output}/risk_tree")
+    _write(scored, f"{args.output}/scored_loans")
+    written = spark.read.parquet(f"{args.output}/scored_loans")
+    return {side: _rows(classification_error(written.where(F.col("data_set") == side), "safe_loans", "prediction"))[0]
+            for side in ("train", "test")}
+
+
 def house_validate_job(spark: SparkSession, args) -> dict:
     """Sale CSV files (header, all text) -> valid sales, rejects with raw text, counts."""
     from tessera.plans import houses
@@ -151,16 +165,29 @@ def als_job(spark: SparkSession, args) -> dict:
     return summary
 
 
+def recommendations_job(spark: SparkSession, args) -> dict:
+    """Rating lines -> ALS on all pairs (saved with its factors); the best unrated movies of every user."""
+    from tessera.models import recommend
+    from tessera.session import cut_lineage
+    from tessera.sources.ratings import latest_rating_per_pair, parse_rating_lines
+    from tessera.sources.tables import read_text_lines
+
+    rows = parse_rating_lines(read_text_lines(spark, args.input)).rows
+    pairs = cut_lineage(latest_rating_per_pair(rows).select("user_id", "movie_id", "rating"))
+    model = recommend.fit_als(pairs)
+    model.write().save(f"{args.output}/als_model")
+    _write(recommend.recommend_unrated(model, pairs), f"{args.output}/recommendations")
+    return {"recommendations": spark.read.parquet(f"{args.output}/recommendations").count()}
+
+
 # --- reviews --------------------------------------------------------------------------
 
 def _reviews(spark: SparkSession, path: str, infer: bool) -> DataFrame:
     from tessera.plans.reviews import distinct_reviews
-    from tessera.sources.delimited import REVIEW_COLUMNS, parse_review_csv, read_csv_quoted
+    from tessera.sources.delimited import REVIEW_COLUMNS, parse_review_csv, read_csv_inferred, read_csv_quoted
 
     if infer:
-        raw = (spark.read.option("header", "true").option("inferSchema", "true")
-               .option("escape", '"').option("multiLine", "true").csv(path))
-        return distinct_reviews(raw)
+        return distinct_reviews(read_csv_inferred(spark, path))
     return distinct_reviews(parse_review_csv(read_csv_quoted(spark, path, REVIEW_COLUMNS)).rows)
 
 
@@ -208,6 +235,14 @@ def text_classifier_job(spark: SparkSession, args) -> dict:
     return {"scored": spark.read.parquet(f"{args.output}/predictions").count()}
 
 
+def review_scores_job(spark: SparkSession, args) -> dict:
+    """Review CSV (``--input``) scored by the chain that text-classifier saved (``--input2``), without fitting."""
+    from tessera.plans import reviews
+
+    _write(reviews.saved_chain_scores(args.input2, _reviews(spark, args.input, infer=False)), f"{args.output}/scores")
+    return {"scored": spark.read.parquet(f"{args.output}/scores").count()}
+
+
 def cross_validation_job(spark: SparkSession, args) -> dict:
     """Review CSV -> tuned hashed-term model; mean AUC per setting and predictions."""
     from tessera.plans import reviews
@@ -223,8 +258,9 @@ def cross_validation_job(spark: SparkSession, args) -> dict:
 def _biographies(spark: SparkSession, path: str) -> DataFrame:
     """Biography CSV whose header names the columns _c0, _c1, _c2."""
     from tessera.plans.biographies import distinct_documents
+    from tessera.sources.delimited import read_csv_strings
 
-    raw = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+    raw = read_csv_strings(spark, path)
     return distinct_documents(raw.select(F.col("_c0").alias("uri"), F.col("_c1").alias("name"),
                                          F.col("_c2").alias("text")))
 
@@ -293,16 +329,19 @@ JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], dict]] = {
     "bank-ingest": bank_ingest_job,
     "bank-export": bank_export_job,
     "loan-features": loan_features_job,
+    "loan-risk-tree": loan_risk_job,
     "house-validate": house_validate_job,
     "house-simple-regression": house_simple_job,
     "house-multiple-regression": house_multiple_job,
     "profit-descent": profit_descent_job,
     "ratings-ingest": ratings_ingest_job,
     "als": als_job,
+    "movie-recommendations": recommendations_job,
     "keyword-classifier": keyword_classifier_job,
     "vocabulary-comparison": vocabulary_comparison_job,
     "handwritten-logistic": handwritten_logistic_job,
     "text-classifier": text_classifier_job,
+    "review-scores": review_scores_job,
     "cross-validation": cross_validation_job,
     "bio-tfidf": bio_tfidf_job,
     "bio-clusters": bio_clusters_job,
@@ -315,7 +354,7 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tessera", description=__doc__.splitlines()[0])
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--input", required=True)
-    p.add_argument("--input2", help="second input (word list, stored usage table)")
+    p.add_argument("--input2", help="second input (word list, stored usage table, saved chain)")
     p.add_argument("--output", required=True)
     p.add_argument("--master", help="Spark master; omit under spark-submit")
     p.add_argument("--bound", type=int, default=30)

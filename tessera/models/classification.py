@@ -8,12 +8,13 @@ Probabilities are returned as a plain double column (probability of label 1).
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import (CountVectorizer, CountVectorizerModel, HashingTF, RegexTokenizer, SQLTransformer,
+                                StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1 << 18  # of hashed terms, and the largest learned vocabulary
@@ -72,6 +73,31 @@ def text_chain(text_col: str, keywords: list[str], label: str = "label") -> Pipe
     ])
 
 
+MISSING_NUMBER = -1e9  # below any feature, so a tree can set rows without a value apart
+
+
+def category_tree(train: DataFrame, features: list[str], positive: Column, max_depth: int = 5) -> PipelineModel:
+    """A decision tree whose text features are categories and whose other features are numbers.
+
+    The returned chain scores any rows with these columns: a missing number,
+    a missing category and one that no training row has are values of their own.
+    """
+    texts = [c for c, kind in train.dtypes if c in features and kind == "string"]
+    numbers = [c for c in features if c not in texts]
+    filled = ", ".join(f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), NULL), {MISSING_NUMBER}D) AS `_n_{c}`" for c in numbers)
+    stages = [SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")] if numbers else []
+    bins = 32
+    if texts:
+        index = StringIndexer(inputCols=texts, outputCols=[f"_c_{c}" for c in texts], handleInvalid="keep").fit(train)
+        bins = max(bins, *[len(labels) + 1 for labels in index.labelsArray])
+        stages.append(index)
+    stages.append(VectorAssembler(inputCols=[f"_c_{c}" if c in texts else f"_n_{c}" for c in features],
+                                  outputCol="_features"))
+    stages.append(DecisionTreeClassifier(featuresCol="_features", labelCol="_label", maxDepth=max_depth, maxBins=bins))
+    two_classes = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
+    return Pipeline(stages=stages).fit(train.withColumn("_label", positive.cast("double").alias("_label", metadata=two_classes)))
+
+
 def hashed_term_features(text_col: str, buckets: int = DEFAULT_BUCKETS) -> PipelineModel:
     """Tokenizer and hashed term counts; every stage is a plain transformer, nothing to fit."""
     return PipelineModel(stages=[

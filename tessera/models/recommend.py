@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import rmse
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, cut_lineage
 
 
 def fit_als(train: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating",
@@ -31,6 +31,29 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs).withColumn("prediction", F.col("prediction").cast("float"))
 
 
+def recommend_unrated(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "user_id",
+                      item: str = "movie_id") -> DataFrame:
+    """Every user's ``k`` best items without a rating of theirs: (user, rank, item, prediction).
+
+    Whoever rated n items finds k others among the best k + n. Users are
+    asked for in groups of like n, so the lists grow with the ratings only.
+    """
+    level = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
+    users = cut_lineage(pairs.groupBy(user).agg(level.alias("_level")))
+    best = None
+    for (power,) in users.select("_level").distinct().orderBy("_level").collect():
+        part = model.recommendForUserSubset(users.where(F.col("_level") == power), k + 2 ** power)
+        best = part if best is None else best.unionByName(part)
+    if best is None:
+        return pairs.select(user, F.lit(0).alias("rank"), item, F.lit(0.0).cast("float").alias("prediction")).limit(0)
+    listed = best.select(user, F.explode("recommendations").alias("_r")).select(
+        user, F.col(f"_r.{item}").alias(item), F.col("_r.rating").alias("prediction"))
+    order = Window.partitionBy(user).orderBy(F.col("prediction").desc(), F.col(item))
+    return (listed.join(pairs.select(user, item), [user, item], "left_anti")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(user, "rank", item, "prediction"))
+
+
 def split_report(name: str, pairs: DataFrame, scored: DataFrame, rating: str = "rating") -> DataFrame:
     """One row: split, rows, scored, dropped (unseen user or item) and RMSE over scored rows."""
     rows = pairs.count()

@@ -202,6 +202,26 @@ def exact_top_k(weights: DataFrame, key: str, k: int = 5, offset: int = 0,
     return ranked.select(F.col("doc").alias(key), "rank", F.col("other").alias("neighbour"), "score")
 
 
+# --- neighbours of chosen documents ---------------------------------------------------
+
+def nearest_of(weights: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """The best other document of each ``asked`` one: (key, neighbour, score).
+
+    Only the asked documents' terms are joined, so the work grows with the
+    number of questions. Scores within the tie tolerance of the best tie, and
+    the smallest neighbour wins. Documents without a positive score are left out.
+    """
+    positive = cut_lineage(weights.where(F.col("weight") > 0).select(key, "term", "weight"))
+    questions = positive.join(asked.select(key).distinct(), key, "left_semi").select(
+        F.col(key).alias("_asked"), "term", F.col("weight").alias("_wa"))
+    scores = (positive.join(questions, "term").where(F.col(key) != F.col("_asked"))
+              .groupBy("_asked", key).agg(F.sum(F.col("weight") * F.col("_wa")).alias("score")))
+    best = scores.groupBy("_asked").agg(F.max("score").alias("_best"))
+    tied = scores.join(best, "_asked").where(F.col("score") >= F.col("_best") * (1 - TIE_TOLERANCE))
+    first = tied.groupBy("_asked").agg(F.min(F.struct(key, "score")).alias("_m"))
+    return first.select(F.col("_asked").alias(key), F.col(f"_m.{key}").alias("neighbour"), F.col("_m.score").alias("score"))
+
+
 # --- approximate nearest neighbour ------------------------------------------------------
 
 def approx_nearest(weights: DataFrame, key: str, per_term: int = 8, rescored: int = 3) -> DataFrame:

@@ -86,6 +86,15 @@ SELECT uri, CAST(rk AS INTEGER) AS rank, other AS neighbour_uri, score FROM r WH
 """
 
 
+# The nearest neighbour, with names, of everyone named as a source of a request.
+BIO_NAMED_NEIGHBOURS_SQL = f"""
+WITH b AS (SELECT DISTINCT uri, name FROM {_DOCS} x)
+SELECT a.name AS source_name, n.uri, n.neighbour_uri, o.name AS neighbour_name, n.score
+FROM ({BIO_NEAREST_NEIGHBOUR_SQL}) n JOIN b a ON a.uri = n.uri JOIN b o ON o.uri = n.neighbour_uri
+WHERE a.name IN (SELECT source_name FROM similarity_requests)
+"""
+
+
 def distinct_documents(bios: DataFrame) -> DataFrame:
     """One row per uri (rows sharing a uri are copies)."""
     return bios.dropDuplicates(["uri"])
@@ -153,6 +162,22 @@ def bio_nearest_neighbour(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_k_neighbours(_docs(spark, base_dir), k=1).select("uri", "neighbour_uri", "score")
 
 
+def named_neighbours(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """Who is most like each person in ``names`` (column ``name``, matched exactly), among all documents."""
+    people = docs.select("uri", "name")
+    asked = people.join(names.select("name"), "name", "left_semi")
+    near = sim.nearest_of(weights_of(docs), asked, "uri").withColumnRenamed("neighbour", "neighbour_uri")
+    others = people.select(F.col("uri").alias("neighbour_uri"), F.col("name").alias("neighbour_name"))
+    return (near.join(asked, "uri").join(others, "neighbour_uri")
+            .select(F.col("name").alias("source_name"), "uri", "neighbour_uri", "neighbour_name", "score"))
+
+
+def bio_named_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most similar other person of everyone named as a source of a similarity request."""
+    requests = read_table(spark, base_dir, "similarity_requests")
+    return named_neighbours(_docs(spark, base_dir), requests.select(F.col("source_name").alias("name")))
+
+
 def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, per_term: int = 8,
                                  rescored: int = 3) -> DataFrame:
     """A near-best other biography per biography, with its exact score."""
@@ -182,19 +207,21 @@ def bio_clusters(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1)
     return fit_clusters(_docs(spark, base_dir), k, seed)[1].orderBy("cluster", "uri")
 
 
-def cluster_centres(spark: SparkSession, model) -> DataFrame:
-    """The fitted centres in long form: (cluster, term, weight) for non-zero coordinates."""
-    vocab = model.stages[0].vocabulary
-    rows = []
-    for c, centre in enumerate(model.stages[-1].clusterCenters()):
-        rows.extend((c, vocab[i], float(v)) for i, v in enumerate(centre) if v != 0.0)
-    return spark.createDataFrame(rows, "cluster int, term string, weight double")
+def cluster_centres(docs: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each cluster's centre in long form: (cluster, term, weight), the mean weight over its documents.
+
+    Terms whose mean is zero are left out.
+    """
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    w = weights_of(docs).where(F.col("weight") != 0).select("uri", "term", "weight")
+    sums = w.join(assigned.select("uri", "cluster"), "uri").groupBy("cluster", "term").agg(F.sum("weight").alias("_sum"))
+    return sums.join(sizes, "cluster").select("cluster", "term", (F.col("_sum") / F.col("size")).alias("weight"))
 
 
 def bio_cluster_centres(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
     """The k-means centres as (cluster, term, weight) rows."""
-    model, _ = fit_clusters(_docs(spark, base_dir), k, seed)
-    return cluster_centres(spark, model)
+    docs = _docs(spark, base_dir)
+    return cluster_centres(docs, fit_clusters(docs, k, seed)[1])
 
 
 def cluster_topics(docs: DataFrame, assigned: DataFrame, top: int = 10) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.models.classification import category_tree, with_probability
 from tessera.operators.metrics import exact_roc_auc
 from tessera.operators.numbering import consecutive_row_numbers, unique_ids
+from tessera.operators.splits import split_side
 from tessera.sources.tables import read_table
 
 # The twelve risk features of the modelling table, in output order.
@@ -105,3 +107,22 @@ def loan_interest_rate_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well ``int_rate`` ranks bad loans above good ones (exact ROC area)."""
     loans = distinct_loans(read_table(spark, base_dir, "loan_applications")).select("int_rate", "bad_loans")
     return exact_roc_auc(loans, "int_rate", F.col("bad_loans") == 1)
+
+
+def score_loans(tree, loans: DataFrame) -> DataFrame:
+    """Loans with the probability of being safe and a prediction of +1 or -1 by a fitted tree."""
+    scored = with_probability(tree.transform(loans))
+    return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(-1))
+
+
+def risk_tree(loans: DataFrame, seed: int = 1, test_fraction: float = 0.2):
+    """Fit a decision tree on the training loans; returns (tree, all loans scored)."""
+    base = distinct_loans(loans).select("id", split_side(["id"], test_fraction, seed).alias("data_set"),
+                                        signed_label().alias("safe_loans"), *RISK_FEATURES)
+    tree = category_tree(base.where(F.col("data_set") == "train"), RISK_FEATURES, F.col("safe_loans") == 1)
+    return tree, score_loans(tree, base).select("id", "data_set", "safe_loans", "probability", "prediction")
+
+
+def loan_risk_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every loan scored by a decision tree on the twelve risk features."""
+    return risk_tree(read_table(spark, base_dir, "loan_applications"))[1]

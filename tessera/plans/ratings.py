@@ -172,3 +172,9 @@ def als_rmse_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     train_pred = recommend.predict(model, train)
     return recommend.split_report("train", train, train_pred).unionByName(
         recommend.split_report("test", test, test_pred))
+
+
+def movie_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ten unrated movies each user is predicted to rate highest, by a model of all ratings."""
+    rated = cut_lineage(pairs(spark, base_dir))
+    return recommend.recommend_unrated(recommend.fit_als(rated), rated, k)

@@ -57,6 +57,13 @@ SELECT coalesce(l.location, p.location) AS location,
 FROM l FULL OUTER JOIN p ON l.location = p.location
 """
 
+# Each location's largest batch sum, and the earliest batch that reaches it.
+READINGS_PEAK_USAGE_SQL = f"""
+WITH s AS ({READINGS_BATCH_SUMS_SQL}), m AS (SELECT location, max(usage) AS peak_usage FROM s GROUP BY location)
+SELECT location, peak_usage, min(batch_start) AS peak_batch
+FROM s JOIN m USING (location) WHERE usage >= peak_usage - abs(peak_usage) * 1e-9 GROUP BY 1, 2
+"""
+
 # Usage of every table location plus one unknown location.
 USAGE_SNAPSHOT_SQL = f"""
 WITH t AS ({READINGS_STREAM_UPSERT_SQL}),
@@ -86,13 +93,25 @@ def readings_batch_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     return rd.batch_sums(_messages(spark, base_dir))
 
 
+def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = table_path(base_dir, "reading_messages").rsplit("/", 1)[0]
+    return rd.message_stream(spark, folder, file_glob="reading_messages.parquet")
+
+
+def readings_peak_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's highest five-second usage, kept by a stream over every received message."""
+    root = scratch_path(spark, "peak-usage")
+    sink = rd.PeakUpsert(f"{root}/sums", f"{root}/peaks")
+    rd.start_upsert(_message_stream(spark, base_dir), None, f"{root}/checkpoint", sink=sink).awaitTermination()
+    return rd.read_keyed_table(spark, f"{root}/peaks", schema=rd.PEAK_SCHEMA)
+
+
 def run_usage_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> str:
     """Stream the message table into a fresh keyed usage table; returns the table path."""
     root = work_dir or scratch_path(spark, "usage-stream")
     table = f"{root}/table"
     rd.initialise_table(read_table(spark, base_dir, "power_usage"), table)
-    folder = table_path(base_dir, "reading_messages").rsplit("/", 1)[0]
-    stream = rd.message_stream(spark, folder, file_glob="reading_messages.parquet")
+    stream = _message_stream(spark, base_dir)
     upsert = rd.start_upsert(stream, table, f"{root}/checkpoint-upsert")
     quarantine = rd.start_quarantine(stream, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
     upsert.awaitTermination()

@@ -1,12 +1,13 @@
 """Product reviews: labels, text features, vocabularies and sentiment classifiers.
 
-Rows sharing a ``review_id`` are exact copies, so every job first keeps one
-row per id. All text work stays in Spark SQL expressions and MLlib stages.
+Rows sharing a ``review_id`` are exact copies, so every job keeps one row
+per id: after filtering and projecting where that leaves less to shuffle. All text work stays in Spark SQL expressions and MLlib stages.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tessera.models import logistic as hlr
 from tessera.operators.metrics import classification_error, exact_roc_auc
 from tessera.operators.numbering import consecutive_row_numbers
 from tessera.operators.splits import fold_of, split_side
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 from tessera.sources.vocabulary import vocabulary_from_lines, vocabulary_terms
 
@@ -140,6 +142,11 @@ def _reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_reviews(read_table(spark, base_dir, "product_reviews"))
 
 
+def _review_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The review table as stored, for jobs that filter and project before they drop copies."""
+    return read_table(spark, base_dir, "product_reviews")
+
+
 def _vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return vocabulary_from_lines(read_table(spark, base_dir, "vocabulary_lines"))
 
@@ -178,22 +185,20 @@ def review_punctuation_stripped(spark: SparkSession, base_dir: str) -> DataFrame
 def review_rating_binarized(spark: SparkSession, base_dir: str, threshold: float = 2.0) -> DataFrame:
     """Each rated review's rating as double with a 0/1 flag above ``threshold``."""
     r = F.col("rating").cast("double")
-    return (_reviews(spark, base_dir).where(F.col("rating").isNotNull())
-            .select("review_id", r.alias("rating"),
-                    F.when(r > threshold, 1.0).otherwise(0.0).alias("flag")))
+    rated = distinct_reviews(_review_rows(spark, base_dir).where(F.col("rating").isNotNull()))
+    return rated.select("review_id", r.alias("rating"), F.when(r > threshold, 1.0).otherwise(0.0).alias("flag"))
 
 
 def review_rating_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each rated review with its 0/1 label and signed sentiment."""
-    return (_reviews(spark, base_dir).where(F.col("rating").isNotNull())
-            .select("review_id", "rating", rating_label().alias("label"),
-                    signed_sentiment().alias("sentiment")))
+    rated = distinct_reviews(_review_rows(spark, base_dir).where(F.col("rating").isNotNull()))
+    return rated.select("review_id", "rating", rating_label().alias("label"), signed_sentiment().alias("sentiment"))
 
 
 def review_keyword_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each review reduced to its sentiment keywords (reviews without any dropped)."""
-    out = _reviews(spark, base_dir).select("review_id", keyword_filter("review").alias("cleansed"))
-    return out.where(F.col("cleansed") != "")
+    out = _review_rows(spark, base_dir).select("review_id", keyword_filter("review").alias("cleansed"))
+    return distinct_reviews(out.where(F.col("cleansed") != ""))
 
 
 def review_stop_words_removed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,7 +215,7 @@ def review_sentiment_by_product(spark: SparkSession, base_dir: str) -> DataFrame
     A plain hash aggregate: map-side partial aggregation means the hot
     product contributes one partial row per task, not all its reviews.
     """
-    rated = _reviews(spark, base_dir).where(F.col("rating").isNotNull())
+    rated = distinct_reviews(_review_rows(spark, base_dir).where(F.col("rating").isNotNull()))
     return rated.groupBy("name").agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
         F.count_if(F.col("rating") >= 4).cast("bigint").alias("positive"),
@@ -233,7 +238,7 @@ def vocabulary_terms_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews per label as the keyword classifier sees them."""
-    rows = keyword_rows(_reviews(spark, base_dir))
+    rows = distinct_reviews(keyword_rows(_review_rows(spark, base_dir)).select("review_id", "label"))
     return rows.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
 
 
@@ -299,7 +304,8 @@ def keyword_rows(reviews: DataFrame) -> DataFrame:
 
 def keyword_sentiment(reviews: DataFrame, seed: int = 1, test_fraction: float = 0.2):
     """Train on the training side of a hash split; return (model, test predictions)."""
-    rows = keyword_rows(reviews).withColumn("_kw", F.split("cleansed", " "))
+    kept = distinct_reviews(keyword_rows(reviews).select("review_id", "name", "cleansed", "label"))
+    rows = kept.withColumn("_kw", F.split("cleansed", " "))
     side = split_side(["review_id"], test_fraction, seed)
     train = rows.where(side == "train")
     test = rows.where(side == "test")
@@ -310,12 +316,12 @@ def keyword_sentiment(reviews: DataFrame, seed: int = 1, test_fraction: float =
 
 def keyword_sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of the eleven-keyword classifier."""
-    return keyword_sentiment(_reviews(spark, base_dir))[1]
+    return keyword_sentiment(_review_rows(spark, base_dir))[1]
 
 
 def keyword_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyword classifier's fitted weights: one row per keyword plus the intercept."""
-    model, _ = keyword_sentiment(_reviews(spark, base_dir))
+    model, _ = keyword_sentiment(_review_rows(spark, base_dir))
     lr = model.stages[-1]
     rows = [("intercept", 0, float(lr.intercept))]
     rows += [(k, i + 1, float(c)) for i, (k, c) in enumerate(zip(SENTIMENT_KEYWORDS, lr.coefficients.toArray()))]
@@ -360,6 +366,20 @@ def review_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_classifier(_reviews(spark, base_dir))[1]
 
 
+def saved_chain_scores(chain_path: str, reviews: DataFrame) -> DataFrame:
+    """Every review scored by a chain that an earlier run saved; nothing is fitted and ratings play no part."""
+    chain = PipelineModel.load(chain_path)
+    scored = clf.with_probability(chain.transform(distinct_reviews(reviews.select("review_id", "review"))))
+    return scored.select("review_id", "probability", "prediction")
+
+
+def review_saved_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit and save the text chain, then score all reviews with the saved copy."""
+    path = scratch_path(spark, "text-chain")
+    text_classifier(_reviews(spark, base_dir))[0].write().save(path)
+    return saved_chain_scores(path, _review_rows(spark, base_dir))
+
+
 def tuned_classifier(spark: SparkSession, reviews: DataFrame, reg_params=(0.1, 0.01), folds: int = 3,
                      seed: int = 1):
     """Three-fold tuned hashed-term logistic regression; returns (cv model, metrics, predictions).

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,22 +101,35 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
             .csv(path))
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header line; every column stays a string."""
-    return spark.read.option("header", "true").csv(path)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header line and inferred column types."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
-
-
 # Stands for "no value" when reading quoted CSV, so that an empty unquoted field
 # reads as null while an empty quoted field reads as ''.
 _NULL_MARK = "\u0000"
 MALFORMED = "_malformed"
 
 
+def _quoted_csv(spark: SparkSession) -> DataFrameReader:
+    """Reader of CSV with a header, values as they are; quoted fields may span lines and double their quotes."""
+    return (spark.read
+            .option("header", "true")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", "true")
+            .option("nullValue", _NULL_MARK)
+            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false"))
+
+
+def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header line; every column stays the text that stands in the file."""
+    return _quoted_csv(spark).csv(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header line; column types are found from all values."""
+    return _quoted_csv(spark).option("inferSchema", "true").csv(path)
+
+
 def read_csv_quoted(spark: SparkSession, path: str,
                     columns: list[str] | None = None) -> DataFrame:
     """Quoted CSV with a header where a doubled quote is a literal quote.
@@ -126,15 +139,7 @@ def read_csv_quoted(spark: SparkSession, path: str,
     ``columns``, a row that has more or fewer fields keeps its raw text in a
     further column, ``MALFORMED``.
     """
-    reader = (spark.read
-              .option("header", "true")
-              .option("quote", '"')
-              .option("escape", '"')
-              .option("multiLine", "true")
-              .option("nullValue", _NULL_MARK)
-              .option("emptyValue", "")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+    reader = _quoted_csv(spark)
     if columns:
         # Rows can only be found malformed while all their fields are read.
         reader = (reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*columns, MALFORMED]]))

@@ -120,6 +120,19 @@ def usage_snapshot(table: DataFrame, locations: DataFrame) -> DataFrame:
     return locations.select("location").join(table.select("location", "usage"), "location", "left")
 
 
+def peak_usage(sums: DataFrame) -> DataFrame:
+    """(location, peak_usage, peak_batch): each location's largest batch sum and when it was.
+
+    ``sums`` may hold several partial sums of a batch. Of sums within a
+    relative 1e-9 of the largest, the earliest batch is named.
+    """
+    whole = sums.groupBy("location", "batch_start").agg(F.sum("usage").alias("usage"))
+    best = whole.groupBy("location").agg(F.max("usage").alias("peak_usage"))
+    near = F.col("usage") >= F.col("peak_usage") - F.abs("peak_usage") * 1e-9
+    return (whole.join(best, "location").where(near)
+            .groupBy("location", "peak_usage").agg(F.min("batch_start").alias("peak_batch")))
+
+
 # --- versioned keyed table ------------------------------------------------------------
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -154,12 +167,13 @@ def _new_version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/v={version}.{uuid.uuid4().hex}"
 
 
-def read_keyed_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
+def read_keyed_table(spark: SparkSession, table_path: str, before: int | None = None,
+                     schema: str = TABLE_SCHEMA) -> DataFrame:
     """The latest committed version (optionally the latest older than ``before``)."""
     committed = _committed(spark, table_path)
     versions = sorted(v for v in committed if before is None or v < before)
     if not versions:
-        return spark.createDataFrame([], TABLE_SCHEMA)
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(committed[versions[-1]])
 
 
@@ -170,6 +184,13 @@ def initialise_table(stored: DataFrame, table_path: str) -> None:
     stored_usage(stored).write.mode("error").parquet(_new_version_path(table_path, -1))
 
 
+def _drop_older(spark: SparkSession, written: list[str]) -> None:
+    """Remove the versions a running stream wrote itself, but for the last two."""
+    while len(written) > 2:
+        fs, old = _hadoop_path(spark, written.pop(0))
+        fs.delete(old, True)
+
+
 class VersionedUpsert:
     """``foreachBatch`` writer: merge a micro-batch of messages into a new table version.
 
@@ -187,11 +208,34 @@ class VersionedUpsert:
         path = _new_version_path(self.table_path, batch_id)
         apply_batches(current, batch_sums(messages)).write.mode("error").parquet(path)
         self.written.append(path)
-        while len(self.written) > 2:
-            fs, old = _hadoop_path(spark, self.written.pop(0))
-            fs.delete(old, True)
+        _drop_older(spark, self.written)
+
+
+class PeakUpsert:
+    """``foreachBatch`` writer: keep each location's highest batch sum in a keyed table.
+
+    A late message may raise or lower any earlier batch, so the sums of every
+    micro-batch are kept, a row per location and batch, and the peaks are taken
+    from them anew. A replayed micro-batch counts once: of several attempts
+    only one is read.
+    """
+
+    def __init__(self, sums_path: str, table_path: str):
+        self.sums_path = sums_path
+        self.table_path = table_path
+        self.written: list[str] = []
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
+        batch_sums(messages).write.mode("error").parquet(_new_version_path(self.sums_path, batch_id))
+        kept = [path for version, path in _committed(spark, self.sums_path).items() if version <= batch_id]
+        path = _new_version_path(self.table_path, batch_id)
+        peak_usage(spark.read.parquet(*kept)).write.mode("error").parquet(path)
+        self.written.append(path)
+        _drop_older(spark, self.written)
 
 
+PEAK_SCHEMA = "location string, peak_usage double, peak_batch timestamp"
 STORE_SCHEMA = TABLE_SCHEMA + ", batch_id bigint, usage_before double, last_batch_before timestamp"
 
 

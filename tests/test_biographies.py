@@ -16,6 +16,7 @@ CASES = [
     (bio.bio_pair_similarity, bio.BIO_PAIR_SIMILARITY_SQL),
     (bio.bio_nearest_neighbour, bio.BIO_NEAREST_NEIGHBOUR_SQL),
     (bio.bio_top_k_neighbours, bio.BIO_TOP_K_NEIGHBOURS_SQL),
+    (bio.bio_named_neighbours, bio.BIO_NAMED_NEIGHBOURS_SQL),
 ]
 
 
@@ -110,8 +111,12 @@ def test_cluster_centres_are_member_means(spark, odd_dir):
     docs = bio._docs(spark, odd_dir)
     model, assigned = bio.fit_clusters(docs)
     centres = defaultdict(dict)
-    for r in bio.cluster_centres(spark, model).collect():
+    for r in bio.cluster_centres(docs, assigned).collect():
         centres[r.cluster][r.term] = r.weight
+    vocabulary = model.stages[0].vocabulary
+    for c, fitted in enumerate(model.stages[-1].clusterCenters()):
+        for i in np.nonzero(fitted)[0][:50]:
+            assert math.isclose(centres[c][vocabulary[i]], fitted[i], rel_tol=1e-6, abs_tol=1e-9)
     members = defaultdict(list)
     for r in assigned.collect():
         members[r.cluster].append(r.uri)

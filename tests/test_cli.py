@@ -51,6 +51,78 @@ def test_house_validate_job(spark, odd_dir, raw, tmp_path):
     assert out["kept"] + out["rejected"] == out["distinct_rows"] <= out["read"]
 
 
+@pytest.fixture(scope="module")
+def reviews_csv(spark, odd_dir, tmp_path_factory):
+    path = tmp_path_factory.mktemp("reviews") / "csv"
+    read_table(spark, odd_dir, "product_reviews").coalesce(1).write.option("header", True) \
+        .option("escape", '"').csv(str(path))
+    return str(path)
+
+
+def test_bank_export_job(spark, odd_dir, raw, tmp_path):
+    out = cli.main(["bank-export", "--input", str(raw / "bank"), "--output", str(tmp_path)])
+    assert out["written"] == bank.bank_ingest(spark, odd_dir).count()
+
+
+def test_house_regression_jobs(spark, odd_dir, raw, tmp_path):
+    one = cli.main(["house-simple-regression", "--input", str(raw / "house_sales"), "--output", str(tmp_path / "s")])
+    want = houses.simple_house_regression(spark, odd_dir).first().asDict()
+    assert one.keys() == want.keys()
+    assert all(math.isclose(one[k], want[k], rel_tol=1e-9) for k in want)
+    cli.main(["house-multiple-regression", "--input", str(raw / "house_sales"), "--output", str(tmp_path / "m")])
+    got = spark.read.parquet(str(tmp_path / "m" / "test_predictions"))
+    assert got.count() == houses.multiple_house_predictions(spark, odd_dir).count()
+
+
+def test_review_classifier_jobs(spark, odd_dir, reviews_csv, tmp_path):
+    out = cli.main(["keyword-classifier", "--input", reviews_csv, "--output", str(tmp_path / "k")])
+    assert out["test_rows"] == reviews.keyword_sentiment_classifier(spark, odd_dir).count() > 0
+    out = cli.main(["vocabulary-comparison", "--input", reviews_csv, "--output", str(tmp_path / "v")])
+    assert {m["model"] for m in out["models"]} == {"learned", "fixed"}
+    out = cli.main(["cross-validation", "--input", reviews_csv, "--output", str(tmp_path / "c")])
+    assert all(0.5 < m["mean_auc"] <= 1 for m in out["mean_auc"])
+
+
+def test_saved_chain_scores_a_later_batch(spark, odd_dir, reviews_csv, tmp_path):
+    cli.main(["text-classifier", "--input", reviews_csv, "--output", str(tmp_path / "fit")])
+    out = cli.main(["review-scores", "--input", reviews_csv, "--input2", str(tmp_path / "fit" / "text_chain"),
+                    "--output", str(tmp_path / "later")])
+    scores = {r.review_id: r.probability for r in spark.read.parquet(str(tmp_path / "later" / "scores")).collect()}
+    assert out["scored"] == len(scores) == reviews._reviews(spark, odd_dir).count()
+    first = spark.read.parquet(str(tmp_path / "fit" / "predictions")).collect()
+    assert first and all(math.isclose(scores[r.review_id], r.probability, rel_tol=1e-12) for r in first)
+
+
+def test_bio_clusters_job(spark, odd_dir, raw, tmp_path):
+    out = cli.main(["bio-clusters", "--input", str(raw / "bios"), "--output", str(tmp_path)])
+    assert sum(s["count"] for s in out["sizes"]) == biographies._docs(spark, odd_dir).count()
+
+
+def test_loan_risk_tree_job(spark, raw, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from tessera.plans import loans
+
+    out = cli.main(["loan-risk-tree", "--input", str(raw / "loan_applications"), "--output", str(tmp_path)])
+    assert out["train"]["error_rate"] < 0.5 and out["test"]["total"] > 0
+    tree = PipelineModel.load(str(tmp_path / "risk_tree"))
+    unseen = spark.createDataFrame([(None,) * 12], ", ".join(
+        f"{c} {'string' if c in ('grade', 'sub_grade', 'home_ownership', 'purpose', 'term') else 'double'}"
+        for c in loans.RISK_FEATURES))
+    assert 0 <= loans.score_loans(tree, unseen).first()["probability"] <= 1
+
+
+def test_recommendations_job(spark, raw, tmp_path):
+    out = cli.main(["movie-recommendations", "--input", str(raw / "ratings"), "--output", str(tmp_path)])
+    assert out["recommendations"] > 0
+
+
+def test_readings_publish_job(spark, odd_dir, tmp_path):
+    cli.main(["readings-publish", "--input", f"{odd_dir}/reading_messages.parquet", "--output", str(tmp_path)])
+    got = spark.read.parquet(str(tmp_path / "published"))
+    assert got.select("key").distinct().count() == read_table(spark, odd_dir, "reading_messages").count()
+
+
 def test_profit_and_loan_jobs(spark, raw, tmp_path):
     last = cli.main(["profit-descent", "--input", str(raw / "profit_points"), "--output", str(tmp_path / "p")])
     assert last["step"] == 1500 and math.isfinite(last["theta1"])

@@ -102,3 +102,18 @@ def test_design_rows_and_vectors(spark, odd_dir):
     assert rows[0].d == [1.0, 2.0, 3.0] and rows[0].p == 14.0 and rows[1].p is None
     vec = houses.as_ml_vectors(houses.house_labelled_vectors(spark, odd_dir)).first()
     assert len(vec.features) == 2
+
+
+def test_risk_tree_probabilities_are_training_shares(spark, odd_dir):
+    from collections import defaultdict
+
+    from tessera.plans import loans
+
+    groups = defaultdict(list)
+    rows = loans.loan_risk_tree(spark, odd_dir).collect()
+    for r in rows:
+        assert r.prediction == (1 if r.probability > 0.5 else -1)
+        if r.data_set == "train":
+            groups[r.probability].append(r.safe_loans == 1)
+    assert len(rows) == len({r.id for r in rows}) and len(groups) > 1
+    assert all(abs(sum(g) / len(g) - p) < 1e-12 for p, g in groups.items())

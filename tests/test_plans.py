@@ -40,3 +40,11 @@ def test_histogram_reads_one_column_and_binds_parameter(spark, sf_dir):
     plan = _plan(bank.bank_age_histogram(spark, sf_dir, bound=41))
     assert "ReadSchema: struct<line:string>" in plan
     assert "41" in plan
+
+
+def test_reviews_are_filtered_and_projected_before_copies_are_dropped(spark, sf_dir):
+    labels = _plan(reviews.review_rating_labels(spark, sf_dir))
+    assert "PushedFilters: [IsNotNull(rating)]" in labels
+    counts = _plan(reviews.review_class_distribution(spark, sf_dir), mode="simple")
+    shuffled = counts[:counts.rindex("Exchange")]
+    assert "review#" not in shuffled and "name#" not in shuffled

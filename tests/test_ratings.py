@@ -92,3 +92,28 @@ def test_new_files_are_seen_by_the_next_query(spark, tmp_path):
     assert rt.als_factors(spark, str(tmp_path)).count() == 20 and rows() == 96
     add(20)
     assert rows() == 192
+
+
+def test_recommendations_are_the_best_unrated(spark):
+    import numpy as np
+
+    from tessera.models import recommend
+
+    # Made-up ratings: user 1 rated all movies but two, user 9 rated every movie.
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(1, 9) for m in range(30) if (m * 7 + u) % (u + 1) == 0 or u == 1 and m > 1]
+    rows += [(9, m, 3.0) for m in range(30)]
+    rated = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
+    model = recommend.fit_als(rated)
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    movies = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    got = {}
+    for r in recommend.recommend_unrated(model, rated, k=4).collect():
+        got.setdefault(r.user_id, {})[r["rank"]] = (r.movie_id, r.prediction)
+    seen = {(u, m) for u, m, _ in rows}
+    for u, factors in users.items():
+        open_ = sorted((float(factors @ f) for m, f in movies.items() if (u, m) not in seen), reverse=True)[:4]
+        mine = got.get(u, {})
+        assert sorted(mine) == list(range(1, len(open_) + 1))
+        assert all((u, m) not in seen for m, _ in mine.values())
+        assert np.allclose([mine[i + 1][1] for i in range(len(open_))], open_, atol=1e-4)
+    assert 9 not in got

@@ -146,3 +146,28 @@ def test_keyed_store_writer_keeps_newest_batch(spark, sf_dir, tmp_path):
     for k, (u, b) in want.items():
         assert store[k][2] == b
         assert (u is None and store[k][1] is None) or abs(store[k][1] - u) < 1e-9
+
+
+def test_peaks_follow_late_and_replayed_messages(spark, tmp_path):
+    from datetime import datetime
+
+    def at(second):
+        return datetime(2026, 3, 1, 0, 0, second)
+
+    def deliver(batch_id, *messages):  # made-up payloads
+        rows = spark.createDataFrame([(p, at(s)) for p, s in messages], "payload string, received_at timestamp")
+        sink(rows, batch_id)
+        table = rd.read_keyed_table(spark, str(tmp_path / "peaks"), schema=rd.PEAK_SCHEMA)
+        return {r.location: (r.peak_usage, r.peak_batch) for r in table.collect()}
+
+    sink = rd.PeakUpsert(str(tmp_path / "sums"), str(tmp_path / "peaks"))
+    assert deliver(0, ("A,1,5", 1), ("A,2,9", 6), ("B,1,-3", 1), ("B,2,x", 6)) == {"A": (9.0, at(5)), "B": (-3.0, at(0))}
+    late = [("A,3,-7", 7), ("B,3,4", 20)]
+    want = {"A": (5.0, at(0)), "B": (4.0, at(20))}
+    assert deliver(1, *late) == want
+    assert deliver(1, *late) == want
+    assert deliver(2, ("A,4,0", 31)) == want
+
+
+def test_peak_stream_matches_sql(spark, odd_dir):
+    assert_same_rows(pr.readings_peak_usage(spark, odd_dir), duckdb_rows(odd_dir, pr.READINGS_PEAK_USAGE_SQL), rel=1e-9)
