@@ -3,25 +3,15 @@
 Weights are a table (doc, term, tf, df, weight). Pair scores join two
 documents' weights on term, so only shared terms are touched.
 
-Exact nearest neighbours of every document are an all-pairs problem. They
-are computed block by block: documents are hashed into blocks of bounded
-size, each (query block, candidate block) pair is one co-grouped task that
-multiplies the two blocks' weight matrices over their shared terms with
-numpy, and only each query's best candidates leave the task. A hot term
-therefore never gathers its whole posting list in one place, and no task
-holds more than two blocks.
-
-The approximate search avoids the quadratic work: for each term only the
-documents weighting it most are candidates, candidates are ranked by the
-partial score over those terms, and the few best get an exact score.
+The nearest neighbours of every document are searched without comparing all
+pairs. A few likely neighbours, scored exactly, give each document a bound that
+others have to beat. Terms that could not lift a score over it, even together,
+are left out of the search, which spares the common words. What is found gets
+an exact score.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +19,7 @@ from tessera.functions.text import tokenize
 from tessera.session import cut_lineage
 
 TIE_TOLERANCE = 1e-9
+BOUND_SLACK = 1e-6  # keeps ties and rounding on the safe side of the bound
 
 
 def tf_idf(docs: DataFrame, key: str, text: str, n_docs: int | None = None) -> DataFrame:
@@ -46,160 +37,24 @@ def tf_idf(docs: DataFrame, key: str, text: str, n_docs: int | None = None) -> D
     return tf.join(df, "term").select(key, "term", "tf", "df", (F.col("tf") * idf).alias("weight"))
 
 
-def pair_scores(pairs: DataFrame, weights: DataFrame, left: str, right: str, key: str,
-                out: str = "similarity") -> DataFrame:
-    """Σ over shared terms of w_left · w_right for each row of ``pairs`` (0.0 when none).
+def shared_scores(pairs: DataFrame, weights: DataFrame, left: str, right: str, key: str,
+                  out: str = "similarity") -> DataFrame:
+    """Σ over shared terms of w_left · w_right for each of the distinct ``pairs`` that share any.
 
-    ``weights`` is (key, term, weight). Every pair row is kept.
+    ``weights`` is (key, term, weight).
     """
     lw = weights.select(F.col(key).alias(left), "term", F.col("weight").alias("_wl"))
     rw = weights.select(F.col(key).alias(right), "term", F.col("weight").alias("_wr"))
-    distinct_pairs = pairs.select(left, right).distinct()
-    scored = (distinct_pairs.join(lw, left).join(rw, [right, "term"])
-              .groupBy(left, right).agg(F.sum(F.col("_wl") * F.col("_wr")).alias(out)))
-    return (pairs.join(scored, [left, right], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(0.0))))
+    return (pairs.join(lw, left).join(rw, [right, "term"])
+            .groupBy(left, right).agg(F.sum(F.col("_wl") * F.col("_wr")).alias(out)))
 
 
-# --- exact top-k by blocks ------------------------------------------------------------
-
-def tie_order(keys: list[str], scores: np.ndarray, tolerance: float = TIE_TOLERANCE) -> list[int]:
-    """Indices in rank order: score descending, where scores within ``tolerance``
-    (relative) of a group's best tie and go to the smaller key."""
-    idx = sorted(range(len(keys)), key=lambda i: (-scores[i], keys[i]))
-    out: list[int] = []
-    i = 0
-    while i < len(idx):
-        top = scores[idx[i]]
-        j = i
-        while j < len(idx) and scores[idx[j]] >= top - abs(top) * tolerance:
-            j += 1
-        out.extend(sorted(idx[i:j], key=lambda t: keys[t]))
-        i = j
-    return out
-
-
-def _keep_best(keys: list[str], scores: np.ndarray, limit: int) -> list[int]:
-    """Rank order truncated at ``limit``, keeping anything tied with the last kept."""
-    order = tie_order(keys, scores)
-    if len(order) <= limit:
-        return order
-    last = scores[order[limit - 1]]
-    cut = limit
-    while cut < len(order) and scores[order[cut]] >= last - abs(last) * TIE_TOLERANCE:
-        cut += 1
-    return order[:cut]
-
-
-# Width of the term slices multiplied at a time; bounds a task's matrices to
-# block size x slice width doubles whatever the vocabulary size.
-TERM_SLICE = 4096
-
-
-def _triples(frame: pd.DataFrame, vocab: pd.Index):
-    """Documents of a block as (row, term position, weight) arrays over ``vocab``."""
-    keys = frame["doc"].tolist()
-    lengths = np.fromiter((len(t) for t in frame["terms"]), dtype=np.int64, count=len(keys))
-    if lengths.sum() == 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return keys, empty, empty, np.zeros(0)
-    terms = np.concatenate([np.asarray(t, dtype=object) for t in frame["terms"]])
-    weights = np.concatenate([np.asarray(w, dtype=np.float64) for w in frame["weights"]])
-    rows = np.repeat(np.arange(len(keys)), lengths)
-    pos = vocab.get_indexer(terms)
-    ok = pos >= 0
-    return keys, rows[ok], pos[ok], weights[ok]
-
-
-def _slice_matrix(n_rows: int, rows, pos, weights, start: int, width: int) -> np.ndarray:
-    m = np.zeros((n_rows, width), dtype=np.float64)
-    sel = (pos >= start) & (pos < start + width)
-    m[rows[sel], pos[sel] - start] = weights[sel]
-    return m
-
-
-def _block_top(limit: int):
-    def run(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        q = q.rename(columns={"q_doc": "doc", "q_terms": "terms", "q_weights": "weights"})
-        d = d.rename(columns={"d_doc": "doc", "d_terms": "terms", "d_weights": "weights"})
-        empty = pd.DataFrame({"doc": [], "other": [], "score": []})
-        if q.empty or d.empty:
-            return empty
-        q_terms = pd.Index(np.unique(np.concatenate([np.asarray(t, dtype=object) for t in q["terms"]])))
-        d_terms = pd.Index(np.unique(np.concatenate([np.asarray(t, dtype=object) for t in d["terms"]])))
-        shared = q_terms.intersection(d_terms)
-        if len(shared) == 0:
-            return empty
-        q_keys, qr, qp, qw = _triples(q, shared)
-        d_keys, dr, dp, dw = _triples(d, shared)
-        s = np.zeros((len(q_keys), len(d_keys)), dtype=np.float64)
-        for start in range(0, len(shared), TERM_SLICE):
-            width = min(TERM_SLICE, len(shared) - start)
-            s += (_slice_matrix(len(q_keys), qr, qp, qw, start, width)
-                  @ _slice_matrix(len(d_keys), dr, dp, dw, start, width).T)
-        d_arr = np.asarray(d_keys, dtype=object)
-        q_arr = np.asarray(q_keys, dtype=object)
-        s[q_arr[:, None] == d_arr[None, :]] = 0.0
-        rows = []
-        for i, qk in enumerate(q_keys):
-            sc = s[i]
-            cand = np.nonzero(sc > 0)[0]
-            if len(cand) == 0:
-                continue
-            if len(cand) > limit:
-                # The limit-th best score, then everything within the tie tolerance of it.
-                kth = -np.partition(-sc[cand], limit - 1)[limit - 1]
-                cand = cand[sc[cand] >= kth - abs(kth) * TIE_TOLERANCE]
-            keys = [d_keys[c] for c in cand]
-            vals = sc[cand]
-            for j in _keep_best(keys, vals, limit):
-                rows.append((qk, keys[j], float(vals[j])))
-        return pd.DataFrame(rows, columns=["doc", "other", "score"]) if rows else empty
-    return run
-
-
-def _final_ranks(k: int, offset: int):
-    """Per document, rank the candidates gathered from all blocks (one batch at a time)."""
-    def run(batches):
-        for b in batches:
-            out_doc, out_rank, out_other, out_score = [], [], [], []
-            for doc, others, scores in zip(b["doc"], b["others"], b["scores"]):
-                keys = list(others)
-                vals = np.asarray(scores, dtype=np.float64)
-                for i, j in enumerate(tie_order(keys, vals)[offset: offset + k]):
-                    out_doc.append(doc)
-                    out_rank.append(offset + 1 + i)
-                    out_other.append(keys[j])
-                    out_score.append(float(vals[j]))
-            yield pd.DataFrame({"doc": out_doc, "rank": pd.Series(out_rank, dtype="int32"),
-                                "other": out_other, "score": pd.Series(out_score, dtype="float64")})
-    return run
-
-
-def exact_top_k(weights: DataFrame, key: str, k: int = 5, offset: int = 0,
-                block_size: int = 1024, n_docs: int | None = None) -> DataFrame:
-    """For every document, the ``k`` other documents with the largest positive dot
-    product, after skipping the ``offset`` best: (key, rank, neighbour, score)."""
-    positive = weights.where(F.col("weight") > 0)
-    entries = positive.groupBy(key).agg(F.collect_list(F.struct("term", "weight")).alias("_e"))
-    vectors = cut_lineage(entries.select(key, F.col("_e.term").alias("terms"), F.col("_e.weight").alias("weights")))
-    n = vectors.count() if n_docs is None else n_docs
-    blocks = max(1, math.ceil(n / block_size))
-    tagged = vectors.select(F.col(key).alias("doc"), "terms", "weights",
-                            F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int").alias("blk"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    q_side = tagged.select(F.col("blk").alias("qb"), every.alias("db"), F.col("doc").alias("q_doc"),
-                           F.col("terms").alias("q_terms"), F.col("weights").alias("q_weights"))
-    d_side = tagged.select(every.alias("qb"), F.col("blk").alias("db"), F.col("doc").alias("d_doc"),
-                           F.col("terms").alias("d_terms"), F.col("weights").alias("d_weights"))
-    limit = offset + k
-    cand = (q_side.groupBy("qb", "db")
-            .cogroup(d_side.groupBy("qb", "db"))
-            .applyInPandas(_block_top(limit), "doc string, other string, score double"))
-    gathered = cand.groupBy("doc").agg(F.collect_list(F.struct("other", "score")).alias("_c")).select(
-        "doc", F.col("_c.other").alias("others"), F.col("_c.score").alias("scores"))
-    ranked = gathered.mapInPandas(_final_ranks(k, offset), "doc string, rank int, other string, score double")
-    return ranked.select(F.col("doc").alias(key), "rank", F.col("other").alias("neighbour"), "score")
+def pair_scores(pairs: DataFrame, weights: DataFrame, left: str, right: str, key: str,
+                out: str = "similarity") -> DataFrame:
+    """``pairs`` with the score of each row, 0.0 where the two share no term."""
+    scored = shared_scores(pairs.select(left, right).distinct(), weights, left, right, key, out)
+    return (pairs.join(scored, [left, right], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.lit(0.0))))
 
 
 # --- neighbours of chosen documents ---------------------------------------------------
@@ -222,30 +77,70 @@ def nearest_of(weights: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     return first.select(F.col("_asked").alias(key), F.col(f"_m.{key}").alias("neighbour"), F.col("_m.score").alias("score"))
 
 
-# --- approximate nearest neighbour ------------------------------------------------------
+# --- neighbours of every document -----------------------------------------------------
 
-def approx_nearest(weights: DataFrame, key: str, per_term: int = 8, rescored: int = 3) -> DataFrame:
-    """A near-best neighbour per document: (key, neighbour, exact score).
+def _likely_pairs(weights: DataFrame, limits: DataFrame, key: str, wanted: int) -> DataFrame:
+    """Exactly scored first guesses, (key, neighbour, score): a few more than ``wanted`` per document.
 
-    For each term only its ``per_term`` heaviest documents are candidates
-    (a per-term top-k that Spark computes partially before the shuffle).
-    Candidates are ranked by the partial score over the terms that put them
-    forward, and the best ``rescored`` of them get an exact score.
+    They come from the heaviest documents of the terms that could add most to
+    a document's score. They only set the bound for the search.
     """
-    # Three branches read the weights; compute them once.
-    positive = cut_lineage(weights.where(F.col("weight") > 0).select(key, "term", "weight"))
-    heavy_rank = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col(key).asc())
-    heavy = (positive.withColumn("_r", F.row_number().over(heavy_rank))
-             .where(F.col("_r") <= per_term)
-             .select("term", F.col(key).alias("_cand"), F.col("weight").alias("_wc")))
-    partial = (positive.join(heavy, "term")
-               .where(F.col(key) != F.col("_cand"))
-               .groupBy(key, "_cand").agg(F.sum(F.col("weight") * F.col("_wc")).alias("_partial")))
-    top_rank = Window.partitionBy(key).orderBy(F.col("_partial").desc(), F.col("_cand").asc())
-    shortlist = (partial.withColumn("_r", F.row_number().over(top_rank))
-                 .where(F.col("_r") <= rescored).select(key, F.col("_cand").alias("neighbour")))
-    exact = pair_scores(shortlist, positive, key, "neighbour", key, "score")
-    best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("neighbour").asc())
-    return (exact.where(F.col("score") > 0)
-            .withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-            .select(key, "neighbour", "score"))
+    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col(key))
+    heavy = (weights.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= 2 * wanted + 6)
+             .select("term", F.col(key).alias("neighbour"), F.col("weight").alias("_wn")))
+    by_gain = Window.partitionBy(key).orderBy(F.col("_gain").desc(), "term")
+    top = limits.groupBy("term").agg(F.max("_most").alias("_most"))
+    leading = (weights.join(top, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
+               .withColumn("_r", F.row_number().over(by_gain)).where(F.col("_r") <= 8).select(key, "term", "weight"))
+    by_part = Window.partitionBy(key).orderBy(F.col("_part").desc(), "neighbour")
+    pairs = (leading.join(heavy, "term").where(F.col(key) != F.col("neighbour"))
+             .groupBy(key, "neighbour").agg(F.sum(F.col("weight") * F.col("_wn")).alias("_part"))
+             .withColumn("_r", F.row_number().over(by_part)).where(F.col("_r") <= wanted + 3).select(key, "neighbour"))
+    return shared_scores(pairs, weights, key, "neighbour", key, "score")
+
+
+def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, share: float = 1.0) -> DataFrame:
+    """For every document, the ``k`` other documents with the largest positive dot
+    product, after skipping the ``offset`` best: (key, rank, neighbour, score).
+
+    With ``share`` below 1 the search stops earlier: every score is exact and
+    the one at each rank is at least ``share`` of the largest possible there.
+    """
+    wanted = offset + k
+    # Documents of like length share a band, so that a few long ones do not loosen the limits of all.
+    square = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key))
+    banded = cut_lineage(weights.where(F.col("weight") > 0)
+                         .select(key, "term", "weight", F.floor(F.log2(square) / 2).alias("band")))
+    positive = banded.select(key, "term", "weight")
+    limits = cut_lineage(banded.groupBy("term", "band").agg(F.max("weight").alias("_most")))
+
+    guesses = cut_lineage(_likely_pairs(positive, limits, key, wanted))
+    by_score = Window.partitionBy(key).orderBy(F.col("score").desc())
+    bound = (guesses.withColumn("_r", F.row_number().over(by_score)).where(F.col("_r") == wanted)
+             .select(key, (F.col("score") * (1 - BOUND_SLACK) / share).alias("_bound")))
+
+    # Per band, a document's terms from the least they can add: those that stay below the bound
+    # together cannot make a neighbour, so only the others look for candidates.
+    rising = Window.partitionBy(key, "band").orderBy("_gain", "term").rowsBetween(Window.unboundedPreceding, 0)
+    needed = (positive.join(limits, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
+              .withColumn("_sum", F.sum("_gain").over(rising)).join(bound, key, "left")
+              .withColumn("_bound", F.coalesce("_bound", F.lit(0.0))).where(F.col("_sum") >= F.col("_bound"))
+              .select(key, "band", "term", F.col("weight").alias("_w"), (F.col("_sum") - F.col("_gain")).alias("_rest"), "_bound"))
+    others = banded.select("band", "term", F.col(key).alias("neighbour"), "weight")
+    found = (needed.join(others, ["term", "band"]).where(F.col(key) != F.col("neighbour"))
+             .groupBy(key, "neighbour")
+             .agg((F.sum(F.col("_w") * F.col("weight")) + F.min("_rest")).alias("_most"), F.first("_bound").alias("_bound"))
+             .where(F.col("_most") >= F.col("_bound")).select(key, "neighbour"))
+    pairs = found.union(guesses.select(key, "neighbour")).distinct()
+    return _ranked(shared_scores(pairs, positive, key, "neighbour", key, "score"), key, k, offset)
+
+
+def _ranked(scores: DataFrame, key: str, k: int, offset: int) -> DataFrame:
+    """Ranks ``offset + 1`` to ``offset + k`` by score; nearly equal scores tie and go by neighbour."""
+    falling = Window.partitionBy(key).orderBy(F.col("score").desc(), "neighbour")
+    before = F.lag("score").over(falling)
+    return (scores.where(F.col("score") > 0)
+            .withColumn("_step", F.coalesce((F.col("score") < before * (1 - TIE_TOLERANCE)).cast("int"), F.lit(0)))
+            .withColumn("_group", F.sum("_step").over(falling))
+            .withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy("_group", "neighbour")))
+            .where(F.col("rank").between(offset + 1, offset + k)).select(key, "rank", "neighbour", "score"))

@@ -145,10 +145,12 @@ def bio_pair_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_similarity(_docs(spark, base_dir), read_table(spark, base_dir, "similarity_requests"))
 
 
-def top_k_neighbours(docs: DataFrame, k: int = 5, offset: int = 0, block_size: int = 1024) -> DataFrame:
-    """Exact ``k`` best other documents per document by dot product, after ``offset``."""
-    w = weights_of(docs)
-    out = sim.exact_top_k(w, "uri", k=k, offset=offset, block_size=block_size)
+def top_k_neighbours(docs: DataFrame, k: int = 5, offset: int = 0, share: float = 1.0) -> DataFrame:
+    """The ``k`` best other documents per document by dot product, after ``offset``.
+
+    Scores may fall to ``share`` of the best ones for a shorter search.
+    """
+    out = sim.top_neighbours(weights_of(docs), "uri", k, offset, share)
     return out.select("uri", "rank", F.col("neighbour").alias("neighbour_uri"), "score")
 
 
@@ -178,12 +180,9 @@ def bio_named_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     return named_neighbours(_docs(spark, base_dir), requests.select(F.col("source_name").alias("name")))
 
 
-def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, per_term: int = 8,
-                                 rescored: int = 3) -> DataFrame:
-    """A near-best other biography per biography, with its exact score."""
-    w = weights_of(_docs(spark, base_dir))
-    return sim.approx_nearest(w, "uri", per_term, rescored).select(
-        "uri", F.col("neighbour").alias("neighbour_uri"), "score")
+def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, share: float = 0.9) -> DataFrame:
+    """Another biography per biography whose exact score is at least ``share`` of the best one."""
+    return top_k_neighbours(_docs(spark, base_dir), k=1, share=share).select("uri", "neighbour_uri", "score")
 
 
 def fit_clusters(docs: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20, tol: float = 1e-4):

@@ -6,7 +6,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tessera.models.similarity import tie_order
 from tessera.plans import biographies as bio
 from tests.conftest import assert_same_rows, duckdb_rows
 
@@ -27,6 +26,16 @@ def test_matches_sql(spark, request, folder, job, sql):
     assert_same_rows(job(spark, base), duckdb_rows(base, sql), rel=1e-9)
 
 
+def _rank_order(row):
+    """Neighbours by falling score; scores within a relative 1e-9 of a group's best go by uri."""
+    rest, out = sorted(row, key=lambda d: (-row[d], d)), []
+    while rest:
+        tied = [d for d in rest if row[d] >= row[rest[0]] * (1 - 1e-9)]
+        out += sorted(tied)
+        rest = rest[len(tied):]
+    return out
+
+
 def _brute_scores(spark, base):
     w = defaultdict(dict)
     for r in bio.bio_tf_idf(spark, base).collect():
@@ -53,12 +62,10 @@ def brute(spark, odd_dir):
 
 def test_top_k_matches_brute_force(spark, odd_dir, brute):
     got = defaultdict(list)
-    for r in bio.top_k_neighbours(bio._docs(spark, odd_dir), k=5, offset=1, block_size=40).collect():
+    for r in bio.top_k_neighbours(bio._docs(spark, odd_dir), k=5, offset=1).collect():
         got[r.uri].append((r.rank, r.neighbour_uri, r.score))
     for q, row in brute.items():
-        keys = list(row)
-        order = tie_order(keys, np.array([row[k] for k in keys]))
-        want = [(i + 2, keys[j], row[keys[j]]) for i, j in enumerate(order[1:6])]
+        want = [(i + 2, d, row[d]) for i, d in enumerate(_rank_order(row)[1:6])]
         have = sorted(got.get(q, []))
         assert [(a, b) for a, b, _ in have] == [(a, b) for a, b, _ in want], q
         assert all(math.isclose(x[2], y[2], rel_tol=1e-9) for x, y in zip(have, want))
@@ -70,15 +77,31 @@ def test_nearest_neighbour_never_self(spark, odd_dir, brute):
     assert len(rows) == sum(1 for v in brute.values() if v)
 
 
-def test_approx_is_near_best(spark, odd_dir, brute):
-    rows = bio.bio_nearest_neighbour_approx(spark, odd_dir).collect()
-    assert all(r.uri != r.neighbour_uri and r.score > 0 for r in rows)
-    good = sum(1 for r in rows if r.score >= 0.9 * max(brute[r.uri].values()))
-    have = {r.uri for r in rows}
+@pytest.mark.parametrize("share", [0.9, 0.5])
+def test_approx_is_near_best(spark, odd_dir, brute, share):
+    rows = bio.bio_nearest_neighbour_approx(spark, odd_dir, share).collect()
+    assert {r.uri for r in rows} == {q for q, row in brute.items() if row} and len(rows) == len({r.uri for r in rows})
     for r in rows:
-        assert math.isclose(r.score, brute[r.uri][r.neighbour_uri], rel_tol=1e-9)
-    assert good >= 0.9 * sum(1 for v in brute.values() if v)
-    assert len(have) >= 0.9 * sum(1 for v in brute.values() if v)
+        assert r.uri != r.neighbour_uri and math.isclose(r.score, brute[r.uri][r.neighbour_uri], rel_tol=1e-9)
+        assert r.score >= share * max(brute[r.uri].values()) * (1 - 1e-9)
+
+
+def test_neighbours_of_long_short_and_equal_documents(spark):
+    # Made-up texts: copies that tie, one very long text, one without shared words, an empty and a null one.
+    texts = {"a": "red fox", "b": "red fox", "c": "red fox", "d": "blue fox", "e": "alone", "f": "", "g": None,
+             "h": "red blue green " * 400, "i": "green tea", "j": "green tea leaf"}
+    docs = spark.createDataFrame(list(texts.items()), "uri string, text string")
+    n = len(texts)
+    counts = {d: {w: (t or "").split().count(w) for w in set((t or "").split())} for d, t in texts.items()}
+    idf = {w: math.log((n + 1) / (sum(w in c for c in counts.values()) + 1)) for c in counts.values() for w in c}
+    for k, offset in ((1, 0), (3, 0), (2, 2), (20, 0)):
+        got = {(r.uri, r.rank): r.neighbour_uri for r in bio.top_k_neighbours(docs, k, offset).collect()}
+        want = {}
+        for q in texts:
+            row = {d: sum(c * counts[d].get(w, 0) * idf[w] ** 2 for w, c in counts[q].items()) for d in texts if d != q}
+            order = _rank_order({d: s for d, s in row.items() if s > 0})
+            want |= {(q, i + 1): d for i, d in enumerate(order) if offset <= i < offset + k}
+        assert got == want
 
 
 def test_clusters_assign_nearest_centre(spark, sf_dir):
@@ -127,18 +150,3 @@ def test_cluster_centres_are_member_means(spark, odd_dir):
         for term, value in list(centres[c].items())[:50]:
             mean = sum(w[u].get(term, 0.0) for u in uris) / len(uris)
             assert math.isclose(value, mean, rel_tol=1e-6, abs_tol=1e-9)
-
-
-def test_top_k_with_narrow_term_slices(spark, odd_dir, brute, monkeypatch):
-    from tessera.models import similarity
-
-    monkeypatch.setattr(similarity, "TERM_SLICE", 7)
-    got = {r.uri: (r.neighbour_uri, r.score)
-           for r in bio.top_k_neighbours(bio._docs(spark, odd_dir), k=1, block_size=50).collect()}
-    for q, row in brute.items():
-        if not row:
-            assert q not in got
-            continue
-        keys = list(row)
-        best = keys[tie_order(keys, np.array([row[k] for k in keys]))[0]]
-        assert got[q][0] == best and math.isclose(got[q][1], row[best], rel_tol=1e-9)
