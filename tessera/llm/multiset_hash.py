@@ -73,9 +73,12 @@ def as_text(fingerprint_: Column) -> Column:
 def _products(a: Column, b: Column) -> Column:
     """Sum of products of the centred components of two fingerprints."""
     n, m = F.element_at(a, 1), F.element_at(b, 1)
+    modulus = 1 << MODULUS_BITS
 
     def centred(x, k, count):
-        return (2 * F.shiftrightunsigned(x, LANE * k).bitwiseAND(F.lit((1 << MODULUS_BITS) - 1)) - count).cast("double")
+        # A sum that passed the modulus is taken as the value nearest to half the count.
+        twice = 2 * F.shiftrightunsigned(x, LANE * k).bitwiseAND(F.lit(modulus - 1)) - count
+        return ((twice + modulus).bitwiseAND(F.lit(2 * modulus - 1)) - modulus).cast("double")
 
     by_word = F.zip_with(F.slice(a, F.lit(2), F.size(a) - 1), F.slice(b, F.lit(2), F.size(b) - 1),
                          lambda x, y: reduce(add, [centred(x, k, n) * centred(y, k, m) for k in range(4)]))

@@ -32,3 +32,11 @@ def test_likeness_follows_shared_paragraphs(spark):
     same, near, far, none, both = row.select(*[likeness(F.col(x), F.col(y)) for x, y in ("aa", "ab", "ac", "ad", "dd")]).first()
     assert same == both == 1.0 and 0.45 < near < 0.9 and far < 0.35 and none == 0.0
     assert len(row.select(as_text(F.col("a"))).first()[0]) == 16 * len(f[0])
+
+
+def test_likeness_of_texts_with_more_members_than_the_modulus(spark):
+    lines = [f"This is sentence number {i}." for i in range(60000)]
+    near, far = "\n".join(lines[:20000] + lines[30000:40000]), "\n".join(lines[30000:])
+    a, b, c = _prints(spark, ["\n".join(lines[:30000]), near, far])
+    row = spark.range(1).select(likeness(F.lit(a), F.lit(b)), likeness(F.lit(a), F.lit(c))).first()
+    assert 0.45 < row[0] < 0.9 and row[1] < 0.35
