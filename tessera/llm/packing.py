@@ -34,6 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END_OF_TEXT = "<|endoftext|>"
 PIECES_PER_PACKER = 1 << 15
 CACHED_WORDS = 400_000
+NO_PLACE = np.iinfo(np.int64).max
 
 
 class SpacedWords(dict):
@@ -112,7 +113,10 @@ def token_pieces(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str =
 
 
 class SumOfSquares:
-    """Places pieces one by one; ``place`` returns (sequence number, offset)."""
+    """Places pieces one by one; ``place`` returns (sequence number, offset).
+
+    A new sequence is opened only for a piece that fits in no open one.
+    """
 
     def __init__(self, length: int):
         self.length = length
@@ -126,9 +130,9 @@ class SumOfSquares:
         change = 2 * (n[:full - size] - n[size:full]) + 2
         if size < full:
             change[0] = 1 - 2 * n[size]
-        change[n[size:full] == 0] = np.iinfo(np.int64).max
+        change[n[size:full] == 0] = NO_PLACE
         best = int(change.argmin()) if len(change) else 0
-        if not len(change) or change[best] > 2 * n[full - size] + 1:
+        if not len(change) or change[best] == NO_PLACE:
             sequence, gap = self.sequences, full
             self.sequences += 1
         else:
