@@ -183,12 +183,11 @@ def recommendations_job(spark: SparkSession, args) -> dict:
 # --- reviews --------------------------------------------------------------------------
 
 def _reviews(spark: SparkSession, path: str, infer: bool) -> DataFrame:
-    from tessera.plans.reviews import distinct_reviews
     from tessera.sources.delimited import REVIEW_COLUMNS, parse_review_csv, read_csv_inferred, read_csv_quoted
 
     if infer:
-        return distinct_reviews(read_csv_inferred(spark, path))
-    return distinct_reviews(parse_review_csv(read_csv_quoted(spark, path, REVIEW_COLUMNS)).rows)
+        return read_csv_inferred(spark, path)
+    return parse_review_csv(read_csv_quoted(spark, path, REVIEW_COLUMNS)).rows
 
 
 def keyword_classifier_job(spark: SparkSession, args) -> dict:

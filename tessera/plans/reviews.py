@@ -20,7 +20,7 @@ from tessera.models import logistic as hlr
 from tessera.operators.metrics import classification_error, exact_roc_auc
 from tessera.operators.numbering import consecutive_row_numbers
 from tessera.operators.splits import fold_of, split_side
-from tessera.session import scratch_path
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.tables import read_table
 from tessera.sources.vocabulary import vocabulary_from_lines, vocabulary_terms
 
@@ -331,8 +331,9 @@ def keyword_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_vocabularies(spark: SparkSession, reviews: DataFrame, seed: int = 1,
                          test_fraction: float = 0.1) -> DataFrame:
     """Held-out error of a learned full vocabulary and of the fixed twenty words."""
-    rows = (labelled_non_neutral(reviews, neutral=None)
-            .withColumn("tokens", tokenize("review")))
+    rated = distinct_reviews(labelled_non_neutral(reviews, neutral=None).select("review_id", "label", "review"))
+    # Both fits and both predictions read the tokens.
+    rows = cut_lineage(rated.select("review_id", "label", tokenize("review").alias("tokens")))
     side = split_side(["review_id"], test_fraction, seed)
     train, test = rows.where(side == "train"), rows.where(side == "test")
     models = {
@@ -349,13 +350,13 @@ def compare_vocabularies(spark: SparkSession, reviews: DataFrame, seed: int = 1,
 
 def vocabulary_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out error of the learned and the fixed vocabulary models."""
-    return compare_vocabularies(spark, _reviews(spark, base_dir))
+    return compare_vocabularies(spark, _review_rows(spark, base_dir))
 
 
 def text_classifier(reviews: DataFrame):
     """Fit tokenizer, keyword counts and logistic regression on rated reviews; score unrated ones."""
-    train = reviews.where(F.col("rating").isNotNull()).withColumn("label", rating_label())
-    new = reviews.where(F.col("rating").isNull())
+    train = distinct_reviews(reviews.where(F.col("rating").isNotNull())).withColumn("label", rating_label())
+    new = distinct_reviews(reviews.where(F.col("rating").isNull()))
     model = clf.text_chain("review", SENTIMENT_KEYWORDS).fit(train)
     scored = clf.with_probability(model.transform(new))
     return model, scored.select("review_id", "probability", "prediction")
@@ -363,7 +364,7 @@ def text_classifier(reviews: DataFrame):
 
 def review_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unrated reviews scored by the fitted tokenizer-counts-logistic chain."""
-    return text_classifier(_reviews(spark, base_dir))[1]
+    return text_classifier(_review_rows(spark, base_dir))[1]
 
 
 def saved_chain_scores(chain_path: str, reviews: DataFrame) -> DataFrame:
@@ -376,7 +377,7 @@ def saved_chain_scores(chain_path: str, reviews: DataFrame) -> DataFrame:
 def review_saved_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit and save the text chain, then score all reviews with the saved copy."""
     path = scratch_path(spark, "text-chain")
-    text_classifier(_reviews(spark, base_dir))[0].write().save(path)
+    text_classifier(_review_rows(spark, base_dir))[0].write().save(path)
     return saved_chain_scores(path, _review_rows(spark, base_dir))
 
 
@@ -388,11 +389,11 @@ def tuned_classifier(spark: SparkSession, reviews: DataFrame, reg_params=(0.1, 0
     logistic regression is refitted for each fold and setting.
     """
     features = clf.hashed_term_features("review")
-    rated = (features.transform(reviews.where(F.col("rating").isNotNull()))
+    rated = (features.transform(distinct_reviews(reviews.where(F.col("rating").isNotNull())))
              .select("review_id", rating_label().cast("double").alias("label"),
                      fold_of(["review_id"], folds, seed).alias("_fold"), "_features")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    new = features.transform(reviews.where(F.col("rating").isNull()))
+    new = features.transform(distinct_reviews(reviews.where(F.col("rating").isNull())))
     cv = clf.cross_validate(rated, clf.short_logistic(), list(reg_params), "_fold", folds)
     rated.unpersist()
     best = list(reg_params)[max(range(len(reg_params)), key=lambda i: (cv.avgMetrics[i], -i))]
@@ -405,20 +406,20 @@ def tuned_classifier(spark: SparkSession, reviews: DataFrame, reg_params=(0.1, 0
 
 def review_tuning_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean three-fold ROC area per penalty setting of the tuned classifier."""
-    return tuned_classifier(spark, _reviews(spark, base_dir))[1]
+    return tuned_classifier(spark, _review_rows(spark, base_dir))[1]
 
 
 def review_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unrated reviews scored by the tuned hashed-term classifier."""
-    return tuned_classifier(spark, _reviews(spark, base_dir))[2]
+    return tuned_classifier(spark, _review_rows(spark, base_dir))[2]
 
 
 # --- hand-written logistic regression ------------------------------------------------
 
 def handwritten_features(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Rows (review_id, y, feats) for 1-2 and 4-5 star reviews, cached for the iterations."""
-    rows = (reviews.where(F.col("rating").isNotNull() & (F.col("rating") != 3))
-            .select("review_id", rating_label().alias("y"), "review"))
+    rows = distinct_reviews(reviews.where(F.col("rating").isNotNull() & (F.col("rating") != 3))
+                            .select("review_id", rating_label().alias("y"), "review"))
     feats = hlr.sparse_term_counts(rows, "review", vocabulary).select("review_id", "y", "feats")
     return hlr.cache_features(feats)
 
@@ -427,7 +428,7 @@ def handwritten_fit(spark: SparkSession, base_dir: str, step: float = 1e-7, iter
     """Fit the hand-written model; returns (vocabulary, features, result)."""
     vocab = _vocabulary(spark, base_dir)
     n_terms = len(vocabulary_terms(vocab))
-    feats = handwritten_features(_reviews(spark, base_dir), vocab)
+    feats = handwritten_features(_review_rows(spark, base_dir), vocab)
     return vocab, feats, hlr.gradient_ascent(feats, n_terms, step, iterations)
 
 
@@ -481,7 +482,7 @@ def review_logistic_gradient(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient for every weight and the log-likelihood at zero weights, one full pass."""
     vocab = _vocabulary(spark, base_dir)
     n_terms = len(vocabulary_terms(vocab))
-    feats = handwritten_features(_reviews(spark, base_dir), vocab)
+    feats = handwritten_features(_review_rows(spark, base_dir), vocab)
     p = hlr.gradient_pass(feats, [0.0] * (n_terms + 1))
     feats.unpersist()
     grads = spark.createDataFrame([(i, float(g)) for i, g in enumerate(p.gradient)],
