@@ -7,8 +7,9 @@ occurs on ``c`` of the host's ``m`` pages has the normalised entropy
 entropy of the texts below it, as if a few more pages had unique texts.
 Varying sequences of child styles add a little. The style itself weighs this:
 elements made for navigation, adverts, notices, forms or comments count for a
-fraction, which settles hosts with too few pages to compare. Branches below
-the threshold are dropped from every page of the host; the other blocks are
+fraction, with all they contain, which settles hosts with too few pages to
+compare. A branch is noise if it and all nodes below it are under the
+threshold. Noise is dropped from every page of the host; the other blocks are
 the page's text.
 
 A null page has an empty text. Repeated pages count as pages of their host.
@@ -19,13 +20,14 @@ from __future__ import annotations
 import re
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.broadcasts import counted_side
 from tessera.llm.html_blocks import text_blocks
 from tessera.llm.rows import map_rows
 from tessera.llm.url_templates import url_host
+from tessera.session import cut_lineage
 
 LEAST_IMPORTANCE = 0.5
 UNIQUE_PAGES = 4.0       # pages with unique texts assumed besides those of the host
@@ -50,8 +52,17 @@ def page_nodes(html: str | None) -> set[tuple[str, str, int]]:
     return found
 
 
+def _with_parents(branch: str) -> Column:
+    """The branch itself and all branches that contain it."""
+    styles = F.split(branch, ">")
+    return F.transform(F.sequence(F.lit(1), F.size(styles)), lambda i: F.array_join(F.slice(styles, F.lit(1), i), ">"))
+
+
 def style_tree(pages: DataFrame, html: str = "html", host: str = "host") -> DataFrame:
-    """``host, branch, importance`` of every node of every host's style tree."""
+    """``host, branch, importance`` of every node of every host's style tree.
+
+    A node is as important as the most important one of itself and those below it.
+    """
 
     def make():
         return lambda hosts, texts: [(h, *n) for h, t in zip(hosts, texts) for n in page_nodes(t)]
@@ -60,22 +71,26 @@ def style_tree(pages: DataFrame, html: str = "html", host: str = "host") -> Data
     sizes = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("m"))
     same = nodes.groupBy("host", "branch", "kind", "digest").agg(F.count("*").alias("c"))
     # Per branch: occurrences and their summed c log c, from which both entropies follow.
-    sums = same.groupBy("host", "branch", "kind").agg(
-        F.sum("c").alias("n"), F.sum(F.col("c") * F.ln("c")).alias("clogc"))
-    styles = F.split("branch", ">")
-    above = (sums.where("kind = 'text'")
-             .withColumn("branch", F.explode(F.transform(F.sequence(F.lit(1), F.size(styles)),
-                                                         lambda i: F.array_join(F.slice(styles, F.lit(1), i), ">"))))
+    sums = cut_lineage(same.groupBy("host", "branch", "kind").agg(
+        F.sum("c").alias("n"), F.sum(F.col("c") * F.ln("c")).alias("clogc")))
+    above = (sums.where("kind = 'text'").withColumn("branch", F.explode(_with_parents("branch")))
              .groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("clogc").alias("clogc")))
     looks = sums.where("kind = 'style'").select("host", "branch", F.col("n").alias("looks"), F.col("clogc").alias("looks_clogc"))
     log_m = F.ln(F.greatest("m", F.lit(2)))  # the only page of a host has entropies of zero anyway
     content = 1 - F.col("clogc") / F.col("n") / log_m
     variety = F.coalesce((F.ln("looks") - F.col("looks_clogc") / F.col("looks")) / log_m, F.lit(0.0))
     measured = F.least(F.lit(1.0), content * (1 + VARIETY_WEIGHT * variety))
-    style = F.when(F.element_at(styles, -1).rlike(SECONDARY.pattern), SECONDARY_WEIGHT).otherwise(1.0)
-    return (above.join(looks, ["host", "branch"], "left").join(sizes, "host")
-            .select("host", "branch",
-                    (style * (F.col("m") * measured + UNIQUE_PAGES) / (F.col("m") + UNIQUE_PAGES)).alias("importance")))
+    secondary = F.element_at(F.split("branch", ">"), -1).rlike(SECONDARY.pattern)
+    tree = cut_lineage(above.join(looks, ["host", "branch"], "left").join(sizes, "host").select(
+        "host", "branch", F.when(secondary, SECONDARY_WEIGHT).otherwise(1.0).alias("weight"),
+        ((F.col("m") * measured + UNIQUE_PAGES) / (F.col("m") + UNIQUE_PAGES)).alias("measured")))
+    # Weights hold for all nodes below theirs, importance for all nodes above.
+    weights = tree.where(F.col("weight") < 1).select("host", F.col("branch").alias("parent"), "weight")
+    weighted = (tree.select("host", "branch", "measured", F.explode(_with_parents("branch")).alias("parent"))
+                .join(weights, ["host", "parent"], "left").groupBy("host", "branch")
+                .agg((F.first("measured") * F.coalesce(F.min("weight"), F.lit(1.0))).alias("importance")))
+    return (weighted.select("host", F.explode(_with_parents("branch")).alias("branch"), "importance")
+            .groupBy("host", "branch").agg(F.max("importance").alias("importance")))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -92,7 +107,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
             kept, verdicts, unimportant = [], {}, set(unimportant or ())
             for path, block in text_blocks(page):
                 if path not in verdicts:
-                    verdicts[path] = not any(">".join(path[:i]) in unimportant for i in range(1, len(path) + 1))
+                    verdicts[path] = ">".join(path) not in unimportant  # a noisy branch above would make this one noise
                 if verdicts[path]:
                     kept.append(block)
             return "\n\n".join(kept)

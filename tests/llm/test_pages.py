@@ -58,6 +58,19 @@ def test_main_text_drops_site_furniture(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def _main_texts(spark, pages):
+    rows = [(i, "http://a.org/x", html) for i, html in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_shared_blocks_do_not_outvote_the_text(spark):
+    menu = "".join(f"<li>Entry {k}</li>" for k in range(30))
+    stories = [[f"Story {i} part {k}" for k in range(10)] for i in range(40)]
+    pages = [f"<html><body><div class=links><ul>{menu}</ul></div><div>{''.join(f'<p>{p}</p>' for p in s)}</div></body></html>" for s in stories]
+    assert _main_texts(spark, pages) == ["\n\n".join(s) for s in stories]
+
+
 @pytest.fixture
 def response():
     body = "<p>Café</p><a href='/next'>on</a>".encode("latin-1")
