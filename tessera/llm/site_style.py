@@ -12,7 +12,7 @@ compare. A branch is noise if it and all nodes below it are under the
 threshold. Noise is dropped from every page of the host; the other blocks are
 the page's text.
 
-A null page has an empty text. Repeated pages count as pages of their host.
+A null page has an empty text. Copies of a page count as one page of their host.
 """
 
 from __future__ import annotations
@@ -65,10 +65,11 @@ def style_tree(pages: DataFrame, html: str = "html", host: str = "host") -> Data
     """
 
     def make():
-        return lambda hosts, texts: [(h, *n) for h, t in zip(hosts, texts) for n in page_nodes(t)]
+        return lambda hosts, copies, texts: [(h, p, *n) for h, p, t in zip(hosts, copies, texts) for n in page_nodes(t)]
 
-    nodes = map_rows(pages.select(host, html), make, "host string, branch string, kind string, digest bigint")
-    sizes = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("m"))
+    keyed = pages.select(F.col(host).alias("host"), F.xxhash64(html).alias("page"), html)
+    nodes = map_rows(keyed, make, "host string, page bigint, branch string, kind string, digest bigint").distinct()
+    sizes = keyed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("m"))
     same = nodes.groupBy("host", "branch", "kind", "digest").agg(F.count("*").alias("c"))
     # Per branch: occurrences and their summed c log c, from which both entropies follow.
     sums = cut_lineage(same.groupBy("host", "branch", "kind").agg(

@@ -71,6 +71,12 @@ def test_shared_blocks_do_not_outvote_the_text(spark):
     assert _main_texts(spark, pages) == ["\n\n".join(s) for s in stories]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    copied, other = ("<html><body><article><p>Told {0} times</p><p>and {0} more</p></article></body></html>".format(n) for n in ("five", "no"))
+    assert _main_texts(spark, [copied] * 5) == ["Told five times\n\nand five more"] * 5
+    assert _main_texts(spark, [copied] * 20 + [other])[-1] == "Told no times\n\nand no more"
+
+
 @pytest.fixture
 def response():
     body = "<p>Café</p><a href='/next'>on</a>".encode("latin-1")
