@@ -40,13 +40,18 @@ RULES = (
                group=2, least=6),
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # Up to the key's own end line whatever stands between; of a key without one, its headers and body.
+    SecretRule("private_key",
+               r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):[A-Za-z0-9 ,-]*+)*+[A-Za-z0-9+/=\s\\]*)"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 
 MOST_ALTERNATIVES = 64
+SPANS = "array<struct<start:int,order:int,stop:int,kind:string>>"
 BREAK = "\0"  # stands for text of unknown content between literal runs
 
 
@@ -111,21 +116,10 @@ def matches(text: Column, rule: SecretRule) -> Column:
                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
 
 
-def redacted(text: Column, rule: SecretRule) -> Column:
-    """The text with the rule's secrets replaced by ``<kind>``."""
-    def piece(gap, m):
-        before = F.substr(m["hit"], F.lit(1), F.length(m["hit"]) - F.length(m["value"]))
-        secret = F.length(m["value"]) >= rule.least
-        # After the last match only text remains.
-        return F.concat(gap, F.coalesce(F.when(secret, F.concat(before, F.lit(f"<{rule.kind}>"))).otherwise(m["hit"]),
-                                        F.lit("")))
-
-    return F.array_join(F.zip_with(F.split(text, rule.pattern, -1), matches(text, rule), piece), "")
-
-
-def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
+def rule_spans(text: Column, rule: SecretRule, order: int, whole: bool = True) -> Column:
     """Array of (start, order, stop, kind) of the rule's matches, in code points, stop exclusive.
 
+    If not ``whole``, a span begins at the secret value, which ends its match.
     The text between matches and the matches themselves alternate, so their
     lengths add up to the positions.
     """
@@ -133,12 +127,12 @@ def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
         F.split(text, rule.pattern, -1), matches(text, rule),
         lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["hit"]).alias("hit"),
                                 F.length(m["value"]).alias("value")))
-    none = F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>")
+    none = F.array().cast(SPANS)
 
     def step(done, s):
         start = done["at"] + s["gap"]
         stop = start + F.coalesce(s["hit"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), stop.alias("stop"),
+        span = F.struct((start if whole else stop - s["value"]).alias("start"), F.lit(order).alias("order"), stop.alias("stop"),
                         F.lit(rule.kind).alias("kind"))
         return F.struct(stop.alias("at"),
                         F.when(s["value"] >= rule.least, F.array_append(done["spans"], span))
@@ -147,6 +141,29 @@ def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
     return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
 
 
+def merged_spans(spans: Column) -> Column:
+    """Sorted spans with overlapping ones as one, of the kind of the longest (of equals, the first)."""
+    def step(done, s):
+        last, length = F.try_element_at(done, F.lit(-1)), s["stop"] - s["start"]
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["longest"], length).alias("longest"),
+                          F.greatest(last["stop"], s["stop"]).alias("stop"),
+                          F.when(length > last["longest"], s["kind"]).otherwise(last["kind"]).alias("kind"))
+        own = F.struct(s["start"].alias("start"), length.alias("longest"), s["stop"].alias("stop"), s["kind"].alias("kind"))
+        return F.when(s["start"] < last["stop"], F.array_append(F.slice(done, F.lit(1), F.size(done) - 1), joined)).otherwise(
+            F.array_append(done, own))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:int,longest:int,stop:int,kind:string>>"), step)
+
+
+def replaced(text: Column, spans: Column) -> Column:
+    """The text with each of the merged spans as ``<kind>``."""
+    def piece(s, end):
+        return F.when(s.isNull(), F.substr(text, end + 1)).otherwise(  # after the last span only text remains
+            F.concat(F.substr(text, end + 1, s["start"] - end), F.lit("<"), s["kind"], F.lit(">")))
+
+    return F.array_join(F.zip_with(spans, F.concat(F.array(F.lit(0)), spans["stop"]), piece), "")
+
+
 def _marked(docs: DataFrame, text: str, rules: tuple[SecretRule, ...]) -> tuple[DataFrame, dict[str, Column]]:
     """The documents with their candidate rules, and each rule's condition to be matched at all."""
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
@@ -164,20 +181,26 @@ def _marked(docs: DataFrame, text: str, rules: tuple[SecretRule, ...]) -> tuple[
     return marked, tests
 
 
+def _all_spans(text: str, rules: tuple[SecretRule, ...], tests: dict[str, Column], whole: bool) -> Column:
+    spans = [F.when(tests[r.kind], rule_spans(F.col(text), r, i, whole)).otherwise(F.array().cast(SPANS))
+             for i, r in enumerate(rules)]
+    return F.array_sort(F.concat(*spans))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[SecretRule, ...] = RULES,
                  name: str = "secrets") -> DataFrame:
     """Add ``name``: the spans of all rules, ordered by start and then by the rules' order."""
     marked, tests = _marked(docs, text, rules)
-    none = F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>")
-    spans = [F.when(tests[r.kind], rule_spans(F.col(text), r, i)).otherwise(none) for i, r in enumerate(rules)]
-    found = F.array_sort(F.concat(*spans))
+    found = _all_spans(text, rules, tests, whole=True)
     return marked.select(*[F.col(f"`{c}`") for c in docs.columns if c != name], found.alias(name))
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Replace each secret by ``<kind>``, keeping a rule's text before its value; other columns stay."""
+    """Replace each secret by ``<kind>``, keeping a rule's text before its value; other columns stay.
+
+    All rules see the original text, so none hides a part of another's match.
+    """
     marked, tests = _marked(docs, text, rules)
-    out = marked
-    for r in rules:
-        out = out.withColumn(text, F.when(tests[r.kind], redacted(F.col(text), r)).otherwise(F.col(text)))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = marked.withColumn("__spans", merged_spans(_all_spans(text, rules, tests, whole=False)))
+    clean = F.when(F.size("__spans") > 0, replaced(F.col(text), F.col("__spans"))).otherwise(F.col(text))
+    return found.withColumn(text, clean).select(*[F.col(f"`{c}`") for c in docs.columns])
