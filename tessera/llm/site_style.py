@@ -8,7 +8,8 @@ entropy of the texts below it, as if a few more pages had unique texts.
 Varying sequences of child styles add a little. The style itself weighs this:
 elements made for navigation, adverts, notices, forms or comments count for a
 fraction, with all they contain, which settles hosts with too few pages to
-compare. A branch is noise if it and all nodes below it are under the
+compare. Names do not count for a branch that holds most of the host's varying
+text, such as a form around the whole page. A branch is noise if it and all nodes below it are under the
 threshold. Noise is dropped from every page of the host; the other blocks are
 the page's text.
 
@@ -33,22 +34,23 @@ LEAST_IMPORTANCE = 0.5
 UNIQUE_PAGES = 4.0       # pages with unique texts assumed besides those of the host
 VARIETY_WEIGHT = 0.1
 SECONDARY_WEIGHT = 0.3
+MOST_TEXT = 2 / 3        # share of the host's varying text that makes a branch important whatever its name
 SECONDARY = re.compile(
     r"^(nav|footer|aside|form|menu|dialog)\b|^(?!h[1-6]|article|main|body|html).*[.](?:[a-z0-9_]+-)*(ads?|advert\w*|banner|breadcrumbs?|"
     r"comments?|cookies?|consent|footer|form|login|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(-[a-z0-9_]+)*([.]|$)|^header\b")
 
 
-def page_nodes(html: str | None) -> set[tuple[str, str, int]]:
-    """Distinct ``(branch, kind, digest)`` of a page: texts of leaf branches and child styles of inner ones."""
+def page_nodes(html: str | None) -> set[tuple[str, str, int, int]]:
+    """Distinct ``(branch, kind, digest, length)`` of a page: texts of leaf branches and child styles of inner ones."""
     found, children = set(), {}
     for path, text in text_blocks(html):
         branch = ">".join(path)
-        found.add((branch, "text", xxhash.xxh64_intdigest(text) - (1 << 63)))
+        found.add((branch, "text", xxhash.xxh64_intdigest(text) - (1 << 63), len(text)))
         for i in range(1, len(path)):
             children.setdefault(">".join(path[:i]), []).append(path[i])
     for branch, styles in children.items():
-        found.add((branch, "style", xxhash.xxh64_intdigest(" ".join(styles)) - (1 << 63)))
+        found.add((branch, "style", xxhash.xxh64_intdigest(" ".join(styles)) - (1 << 63), 0))
     return found
 
 
@@ -68,23 +70,27 @@ def style_tree(pages: DataFrame, html: str = "html", host: str = "host") -> Data
         return lambda hosts, copies, texts: [(h, p, *n) for h, p, t in zip(hosts, copies, texts) for n in page_nodes(t)]
 
     keyed = pages.select(F.col(host).alias("host"), F.xxhash64(html).alias("page"), html)
-    nodes = map_rows(keyed, make, "host string, page bigint, branch string, kind string, digest bigint").distinct()
+    nodes = map_rows(keyed, make, "host string, page bigint, branch string, kind string, digest bigint, length bigint").distinct()
     sizes = keyed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("m"))
-    same = nodes.groupBy("host", "branch", "kind", "digest").agg(F.count("*").alias("c"))
-    # Per branch: occurrences and their summed c log c, from which both entropies follow.
+    same = nodes.groupBy("host", "branch", "kind", "digest", "length").agg(F.count("*").alias("c"))
+    # Per branch: occurrences and their summed c log c, from which both entropies follow; the same by characters.
     sums = cut_lineage(same.groupBy("host", "branch", "kind").agg(
-        F.sum("c").alias("n"), F.sum(F.col("c") * F.ln("c")).alias("clogc")))
+        F.sum("c").alias("n"), F.sum(F.col("c") * F.ln("c")).alias("clogc"),
+        F.sum(F.col("length") * F.col("c")).alias("chars"), F.sum(F.col("length") * F.col("c") * F.ln("c")).alias("chars_clogc")))
+    sizes = sizes.join(sums.groupBy("host").agg(F.sum("chars").alias("all_chars"), F.sum("chars_clogc").alias("all_clogc")), "host")
     above = (sums.where("kind = 'text'").withColumn("branch", F.explode(_with_parents("branch")))
-             .groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("clogc").alias("clogc")))
+             .groupBy("host", "branch").agg(*[F.sum(c).alias(c) for c in ("n", "clogc", "chars", "chars_clogc")]))
     looks = sums.where("kind = 'style'").select("host", "branch", F.col("n").alias("looks"), F.col("clogc").alias("looks_clogc"))
     log_m = F.ln(F.greatest("m", F.lit(2)))  # the only page of a host has entropies of zero anyway
     content = 1 - F.col("clogc") / F.col("n") / log_m
     variety = F.coalesce((F.ln("looks") - F.col("looks_clogc") / F.col("looks")) / log_m, F.lit(0.0))
     measured = F.least(F.lit(1.0), content * (1 + VARIETY_WEIGHT * variety))
+    varying, all_varying = F.col("chars") - F.col("chars_clogc") / log_m, F.col("all_chars") - F.col("all_clogc") / log_m
+    leading = varying > F.greatest(F.lit(1.0), MOST_TEXT * all_varying)
     secondary = F.element_at(F.split("branch", ">"), -1).rlike(SECONDARY.pattern)
     tree = cut_lineage(above.join(looks, ["host", "branch"], "left").join(sizes, "host").select(
-        "host", "branch", F.when(secondary, SECONDARY_WEIGHT).otherwise(1.0).alias("weight"),
-        ((F.col("m") * measured + UNIQUE_PAGES) / (F.col("m") + UNIQUE_PAGES)).alias("measured")))
+        "host", "branch", F.when(secondary & ~leading, SECONDARY_WEIGHT).otherwise(1.0).alias("weight"),
+        F.when(leading, 1.0).otherwise((F.col("m") * measured + UNIQUE_PAGES) / (F.col("m") + UNIQUE_PAGES)).alias("measured")))
     # Weights hold for all nodes below theirs, importance for all nodes above.
     weights = tree.where(F.col("weight") < 1).select("host", F.col("branch").alias("parent"), "weight")
     weighted = (tree.select("host", "branch", "measured", F.explode(_with_parents("branch")).alias("parent"))

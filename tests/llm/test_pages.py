@@ -77,6 +77,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert _main_texts(spark, [copied] * 20 + [other])[-1] == "Told no times\n\nand no more"
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=has-sidebar"])
+def test_a_wrapper_is_not_judged_by_its_name(spark, wrapper):
+    pages = [f"<html><body><{wrapper}><nav><ul><li>Menu {i}</ul></nav><div><h1>Title {i}</h1><p>The long story number {i} goes on.</p></div>"
+             f"</{wrapper.split()[0]}></body></html>" for i in range(8)]
+    assert _main_texts(spark, pages) == [f"Title {i}\n\nThe long story number {i} goes on." for i in range(8)]
+
+
 @pytest.fixture
 def response():
     body = "<p>Café</p><a href='/next'>on</a>".encode("latin-1")
