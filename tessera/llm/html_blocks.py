@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from html import unescape
 
-HIDDEN = "script|style|noscript|template|head|title|textarea|select|svg|iframe|object"
+HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.I | re.S)

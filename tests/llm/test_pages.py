@@ -44,6 +44,10 @@ def test_text_blocks_of_broken_html():
                                  (("div.item-0.x", "p"), "three"), ((), "tail © link")]
 
 
+def test_head_may_lack_its_end_tag():
+    assert text_blocks("<html><head><title>t</title><style>p{}</style><body><p>Shown</p>") == [(("html", "body", "p"), "Shown")]
+
+
 def test_main_text_drops_site_furniture(spark):
     def page(i):
         return (f"<html><body><div class=top>Welcome to the site</div><nav><ul><li>Menu {i}</ul></nav><article><h1>Title {i}</h1>"
