@@ -1,7 +1,8 @@
 """Line-first document cleaning and the word statistics that reject a document outright.
 
 Every line is judged on its own: lines of words with symbol tails
-(punctuation), lines of separator-joined labels (navigation) and licence,
+(punctuation), lines of separator-joined labels (navigation; not rows of a
+table, list items or quotes) and licence,
 rights or cookie notices and lines already seen (boilerplate) are removed. A
 document that loses more than half of its words this way is rejected, and so
 is one that is too short or repeats itself.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +27,7 @@ SYMBOLS = b"#*$%&|<>"
 
 SYMBOL_TAIL = re.compile(rb"[^\s#*$%&|<>!?][.,]?(?:[#*$%&<>]{2,}|!{2,}|\?{2,})(?=\s|$)")
 SEPARATOR = re.compile(rb"(?:^|\s)(?:[|>]|\xc2\xbb|\xe2\x80\xa2|\xc2\xb7)(?=\s|$)")
+ITEM_MARK = re.compile(rb"\s*(?:>|\xe2\x80\xa2|\xc2\xb7)\s")  # of a quoted line or list item
 MARKS = re.compile(rb"[#*$%&<>|]|!!|\?\?|\xc2[\xb7\xbb]|\xe2\x80\xa2")  # without one, neither rule above applies
 NOTICE = re.compile(
     rb"all rights reserved|licensed under|released under the|this (?:site|website) uses cookies"
@@ -70,12 +73,25 @@ def repeated_window_words(words: list[bytes], size: int) -> int:
     return int(covered.sum())
 
 
-def line_fails(line: bytes, n_words: int, rules: LineRules) -> bool:
+def table_rows(lines: list[bytes]) -> set[int]:
+    """Numbers of the lines in tables: runs of lines with equally many pipes that start with one or hold a line of dashes."""
+    found: set[int] = set()
+    at = 0
+    for (pipes, framed), run in groupby(lines, lambda x: (x.count(b"|"), x.lstrip().startswith(b"|"))):
+        run = list(run)
+        if pipes and len(run) > 1 and (framed or any(b"--" in x and not x.strip(b"|:- \t\r") for x in run)):
+            found.update(range(at, at + len(run)))
+        at += len(run)
+    return found
+
+
+def line_fails(line: bytes, n_words: int, rules: LineRules, in_table: bool = False) -> bool:
     """Whether a line with ``n_words`` words breaks the punctuation, navigation or notice rule."""
     if MARKS.search(line):
         if len(SYMBOL_TAIL.findall(line)) > rules.symbol_tails * n_words:
             return True
-        if len(SEPARATOR.findall(line)) > rules.separators * n_words:
+        separators = len(SEPARATOR.findall(line)) - (ITEM_MARK.match(line) is not None)
+        if not in_table and separators > rules.separators * n_words:
             return True
     return n_words <= rules.notice_words and NOTICE.search(line) is not None
 
@@ -88,14 +104,16 @@ def judge_text(text: str | None, rules: LineRules) -> tuple:
     n_repeat = repeated_window_words(words, rules.window)
     seen: set[bytes] = set()
     kept_lines, kept_words, n_dup_lines = [], 0, 0
-    for line in raw.split(b"\n"):
+    lines = raw.split(b"\n")
+    tables = table_rows(lines) if b"|" in raw else ()
+    for i, line in enumerate(lines):
         in_line = len(line.split())
         if in_line:
             if line in seen:
                 n_dup_lines += 1
                 continue
             seen.add(line)
-            if line_fails(line, in_line, rules):
+            if line_fails(line, in_line, rules, i in tables):
                 continue
             kept_words += in_line
         kept_lines.append(line)
