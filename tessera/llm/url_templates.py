@@ -13,7 +13,7 @@ Everything runs as DataFrame expressions. A null URL or one without
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.broadcasts import counted_side
@@ -22,7 +22,7 @@ from tessera.session import cut_lineage
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 VARIABLE = r"^[0-9]+([.][a-z]+)?$|^[0-9a-fA-F-]{8,}$|[0-9]{3,}|^.{25,}$"
-DEPTH = 6       # deeper segments share one last wildcard
+ROUNDS_KEPT = 4  # levels merged between two materialised tables
 SIMILAR_Z = 2.6  # normal deviate up to which a branch counts as like its siblings
 PRIOR_LABELS = 5.0
 LEAST_PURITY = 0.5
@@ -41,7 +41,6 @@ def url_path(url: Column) -> Column:
 def path_template(path: Column) -> Column:
     """The non-empty path segments with variable ones as ``*``."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    segments = F.when(F.size(segments) > DEPTH, F.concat(F.slice(segments, 1, DEPTH - 1), F.array(F.lit("*")))).otherwise(segments)
     return F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), F.lit("*")).otherwise(s))
 
 
@@ -69,17 +68,26 @@ def merge_branches(branches: DataFrame) -> DataFrame:
 
     ``branches`` also has ``labelled`` and ``good`` counts.
     """
-    depth = branches.agg(F.coalesce(F.max(F.size("template")), F.lit(0))).first()[0]
-    merged = branches.withColumn("merged", F.col("template"))
+    size = F.size("template")
+    # Siblings have equally many segments. A branch that is the only one of its length on its host differs from none.
+    depth = (branches.groupBy("host", size.alias("depth")).count().where("count > 1")
+             .agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0])
+    wild = F.transform("template", lambda s: F.lit("*"))
+    merged = branches.withColumn("merged", F.when(size > depth, wild).otherwise(F.col("template")))
     for level in range(depth, 0, -1):
-        merged = merged.withColumn("parent", with_wildcard(F.col("merged"), level))
-        own, siblings = Window.partitionBy("host", "merged"), Window.partitionBy("host", "parent")
-        merged = (merged.withColumns({"n": F.sum("labelled").over(own), "g": F.sum("good").over(own)})
-                  .withColumn("share", F.try_divide(F.sum("good").over(siblings), F.sum("labelled").over(siblings))))
+        nodes = (merged.where((F.col("labelled") > 0) & (size >= level)).groupBy("host", "merged")
+                 .agg(F.sum("labelled").alias("n"), F.sum("good").alias("g"))
+                 .withColumn("parent", with_wildcard(F.col("merged"), level)))
+        shares = nodes.groupBy("host", "parent").agg((F.sum("g") / F.sum("n")).alias("share"))
         deviation = F.abs(F.col("g") - F.col("n") * F.col("share"))
         usual = SIMILAR_Z * F.sqrt(F.col("n") * F.col("share") * (1 - F.col("share"))) + 0.5
-        differs = F.coalesce(deviation > usual, F.lit(False))  # never without labels
-        merged = merged.select(*branches.columns, F.when(differs, F.col("merged")).otherwise(F.col("parent")).alias("merged"))
+        apart = counted_side(nodes.join(shares, ["host", "parent"]).where(deviation > usual)
+                             .select("host", "merged", F.lit(True).alias("apart")))
+        merged = merged.join(apart, ["host", "merged"], "left").select(
+            *branches.columns,
+            F.when(F.col("apart"), F.col("merged")).otherwise(with_wildcard(F.col("merged"), level)).alias("merged"))
+        if level % ROUNDS_KEPT == 0:
+            merged = cut_lineage(merged)
     return merged
 
 

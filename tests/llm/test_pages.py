@@ -36,6 +36,12 @@ def test_templates_with_bad_labels_are_rejected(spark):
     assert all((r["verdict"] == "block") == ("spam" in r["url"]) for r in judged)
 
 
+def test_deep_branches_are_judged_apart(spark):
+    rows = [(f"http://h.org/a/b/c/d/e/{kind}/f/{i}", kind == "news") for kind in ("spam", "news") for i in range(40)]
+    judged = judge_urls(spark.createDataFrame([*rows, ("http://h.org" + "/x" * 300, None)], "url string, good boolean"), {}).collect()
+    assert all((r["verdict"] == "block") == ("spam" in r["url"]) for r in judged)
+
+
 def test_text_blocks_of_broken_html():
     assert text_blocks(None) == [] and text_blocks("") == []
     html = ("<title>t</title><script>var a='<p>no</p>'</script><div class='Item-42 x'>a&amp;b<b>c</b>\n d<p>one<br>two<p>three</div>"
