@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tessera.llm.broadcasts import counted_side
 from tessera.llm.html_blocks import text_blocks
 from tessera.llm.site_style import extract_main_text
 from tessera.llm.url_templates import judge_urls
@@ -112,3 +113,9 @@ def test_derived_records_refer_to_their_source(spark, response):
     rows = spark.createDataFrame([(1, response), (1, response), (2, None), (3, b""), (4, b"WARC/1.1\r\n\r\n"), (None, metadata)],
                                  "page_id bigint, record binary")
     assert [r["warc_type"] for r in derive_warc(rows).collect()] == ["metadata", "conversion"] * 2
+
+
+def test_few_but_long_rows_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, ["a branch"] * 100) for i in range(3)], "host int, dropped array<string>")
+    hinted = ["broadcast" in counted_side(rows, most_bytes=n)._jdf.queryExecution().analyzed().toString() for n in (1000, 10000)]
+    assert hinted == [False, True]
