@@ -21,6 +21,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from tessera.llm.rows import map_rows
 # The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# White space too long for the pattern's lookahead, which keeps a state per character.
+LONG_SPACE = regex.compile(r"\p{White_Space}{2000,}")
 PIECES_PER_PACKER = 1 << 15
 CACHED_WORDS = 400_000
 NO_PLACE = np.iinfo(np.int64).max
@@ -62,13 +65,27 @@ def byte_bpe_encoder(ranks: bytes):
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    coder = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=table,
-                              special_tokens={END_OF_TEXT: len(table)})
+    coder = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    one_word = tiktoken.Encoding("byte_bpe_word", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens={})
+
+    def packed(ids: list[int]) -> bytes:
+        return np.array(ids, dtype="<u4").tobytes()
+
+    end_of_text = packed([len(table)])
+
+    def spaced(text: str) -> bytes:
+        # A white-space run is a word of its own, but for its last character if a word follows.
+        done, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            done += packed(coder.encode_ordinary(text[at:run.start()])), packed(one_word.encode_ordinary(text[run.start():stop]))
+            at = stop
+        return b"".join([*done, packed(coder.encode_ordinary(text[at:]))])
 
     def whole(text: str) -> bytes:
-        return np.array(coder.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        return end_of_text.join(map(spaced, text.split(END_OF_TEXT)))
 
-    words = SpacedWords(lambda word: np.array(coder.encode_ordinary(word), dtype="<u4").tobytes())
+    words = SpacedWords(lambda word: packed(coder.encode_ordinary(word)))
 
     def encode(text: str) -> bytes:
         if END_OF_TEXT in text:
@@ -170,7 +187,9 @@ def pack_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str
     A sequence's tokens are its pieces' ids in order of ``offset``.
     """
     pieces = token_pieces(docs, ranks, key, text, length, end_id, keep_ids)
-    packers = max(1, ceil(docs.count() / PIECES_PER_PACKER))
+    # About four bytes a token: a long document brings many pieces.
+    size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    packers = max(1, ceil((size[0] + size[1] / (4 * length)) / PIECES_PER_PACKER))
     return pack_pieces(pieces if keep_ids else pieces.drop("ids"), packers, length)
 
 
