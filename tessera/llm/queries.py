@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (line_rules, packing, secret_index, simhash, site_style, unigram_counts, url_templates,
-                         word_bpe)
+from tessera.llm import (contour_whitening, line_rules, merkle_manifest, packing, repeated_strings, secret_index, simhash,
+                         site_style, unigram_counts, url_templates, word_bpe)
 from tessera.sources.tables import read_table
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
@@ -82,3 +82,45 @@ def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word statistics and the keep-or-reject verdict of every document."""
     return line_rules.judge_documents(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_string_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    cleaned = repeated_strings.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                          F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Audit every document against the root of the table's Merkle tree.
+
+    To show that changes are found, about a seventh of the documents is
+    audited with a length that is one too high.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle_manifest.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    recorded = leaf(F.col("n_chars"))
+    path, root = merkle_manifest.build_manifest(docs.select(
+        "lang", F.col("doc_id").alias("key"), recorded.alias("hash"),
+        F.when(changed, leaf(F.col("n_chars") + 1)).otherwise(recorded).alias("found")), "lang")
+    siblings = F.transform(F.array_compact("siblings"), lambda s: F.lower(F.hex(s)))
+    folded = F.lower(F.hex("folded"))
+    return merkle_manifest.audit_leaves(spark, path).select(
+        F.col("key").alias("doc_id"), F.lower(F.hex("leaf")).alias("leaf"), F.lower(F.hex("subroot")).alias("subroot"),
+        F.lit(root).cast("string").alias("root"), F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.lit(root)).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector on the 32 strongest components, scaled to unit variance: one row per vector and component."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    fitted = contour_whitening.fit_whitening(vectors, components=32)
+    error = contour_whitening.identity_error(vectors, fitted)
+    rows = contour_whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation",
+                       "whitened", F.get(F.lit(fitted.explained).cast("array<double>"), F.col("at")).alias("explained"),
+                       F.lit(error).alias("identity_error"))
