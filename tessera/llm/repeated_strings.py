@@ -12,9 +12,11 @@ cells of neighbouring suffixes instead of single ones, and only as deep as
   string, so equal strings lie at equal places of their cells.
 * The core is the first bucket. A cell alone in it holds no repeated string.
 * A cell whose whole text occurs elsewhere is repeated throughout.
-* Any other cell is halved. The bucket of a half is the pair of the old
-  bucket and the identifier of the bytes next to it, so refined buckets are
-  used again until a cell is a single string.
+* The other cells of a bucket are compared string by string, in one task if
+  the bucket is small enough. If not, its cells are halved. The bucket of a
+  half is the pair of the old bucket and the identifier of the bytes next to
+  it, so refined buckets are used again, until they are small or a cell is a
+  single string.
 
 Buckets are compared by grouping on their identifiers, as their order does not
 matter here. Repeated strings are judged on the input; overlaps count.
@@ -27,17 +29,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.broadcasts import counted_side
-from tessera.llm.rows import map_rows
-from tessera.session import cut_lineage
+from tessera.llm.rows import map_rows, stored
 
 LENGTH = 400
+LARGEST_BUCKET = 10_000  # cells, of up to 250 bytes each, that one task compares
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 OWNER = ["__key", "__text"]  # hashes of a document's key and text
 
@@ -86,15 +88,15 @@ class CellFinder:
         first = anchor - ((anchor - np.arange(len(anchor))) | (self.width - 1))
         return first[np.flatnonzero(np.diff(first, prepend=first[0] - 1))]
 
-    def cells(self, data: bytes) -> list[tuple[int, bytes, list[int]]]:
-        """``(bucket of the core, identifier of all text, start positions)`` of each distinct cell."""
-        found: dict[tuple[int, bytes], list[int]] = defaultdict(list)
+    def cells(self, data: bytes) -> list[tuple[int, int, int]]:
+        """``(bucket of the core, identifier of all text in the bucket, start position)`` of each cell."""
+        found, digest = [], xxhash.xxh3_64_intdigest
         for first in self.starts(data).tolist():
-            core = xxhash.xxh3_64_intdigest(data[first + self.width - 1:first + self.length]) - (1 << 63)
+            core = digest(data[first + self.width - 1:first + self.length])
             # Of a cell that begins before the text, the part inside must lie at the same place.
-            whole = xxhash.xxh3_128_digest(data[max(first, 0):first + self.length + self.width - 1], seed=max(-first, 0))
-            found[core, whole].append(first)
-        return [(*ids, firsts) for ids, firsts in found.items()]
+            whole = digest(data[max(first, 0):first + self.length + self.width - 1], seed=max(-first, 0))
+            found.append((core - (1 << 63), whole - (1 << 63), first))
+        return found
 
 
 def cell_span(width: int, length: int) -> tuple[Column, Column]:
@@ -102,22 +104,64 @@ def cell_span(width: int, length: int) -> tuple[Column, Column]:
     return F.greatest("first", F.lit(0)).alias("start"), (F.col("first") + (width - 1 + length)).alias("stop")
 
 
+def cells_in(cells: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The cells whose ``on`` columns are in ``keys``, a stored table with their number of cells ``n``.
+
+    Cells with one of the thousand most frequent keys are found by a broadcast
+    and spread over all tasks, so that no key fills a task of its own.
+    """
+    frequent = keys.orderBy(F.desc("n")).limit(1000).select(*on, F.lit(True).alias("frequent"))
+    spread = F.when(F.col("frequent"), F.xxhash64(*OWNER, "first")).otherwise(F.lit(0))
+    known = keys.select(*on, F.lit(0).cast("bigint").alias("spread"), F.lit(True).alias("known"))
+    return (cells.join(F.broadcast(frequent), on, "left").withColumn("spread", spread)
+            .join(known.hint("merge"), [*on, "spread"], "left").where("frequent or known").select(*cells.columns))
+
+
 def settle_cells(cells: DataFrame, width: int, length: int) -> tuple[DataFrame, DataFrame]:
     """Repeated spans of cells that occur more than once, and the cells that have to be divided.
 
-    ``cells`` has the owner's columns, ``first``, ``bucket``, ``whole`` (the
-    identifier of all text) and ``open`` (not yet known to be repeated). One
-    of several equal cells stays as long as an open one shares its bucket.
+    ``cells`` has the owner's columns, ``first``, ``bucket``, ``whole`` (which
+    identifies all text within the bucket) and ``open`` (not yet known to be repeated). One
+    of several equal cells stays as long as an open one shares its bucket;
+    ``members`` is the number of cells that stay in the bucket.
     """
-    cells = cut_lineage(cells)
     rest = [c for c in cells.columns if c not in ("bucket", "whole", "open")]
-    texts = cut_lineage(cells.groupBy("bucket", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.max("open").alias("open"), F.first(F.struct(*rest)).alias("one")))
-    spans = (cells.where("open").join(texts.where("n > 1").select("whole"), "whole", "left_semi")
-             .select(*OWNER, *cell_span(width, length)))
+    texts = stored(cells.groupBy("bucket", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.max("open").alias("open"), F.first(F.struct(*rest)).alias("one")), "cell-texts")
+    spans = cells_in(cells.where("open"), texts.where("n > 1"), ["bucket", "whole"]).select(*OWNER, *cell_span(width, length))
     texts = texts.withColumn("open", F.col("open") & (F.col("n") == 1))
-    mixed = texts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max("open").alias("any")).where("n > 1 and any")
-    return spans, texts.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "open", "one.*")
+    mixed = (texts.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.max("open").alias("any"))
+             .where("members > 1 and any").drop("any"))
+    return spans, texts.join(mixed.hint("merge"), "bucket").select("bucket", "members", "open", "one.*")
+
+
+def compared(cells: DataFrame, width: int, length: int) -> DataFrame:
+    """``owner, start, stop`` of repeated text in the open cells of buckets that are small enough for one task."""
+    member = F.struct("open", *OWNER, "first", "left", "right")
+
+    def spans(members: list[dict]):
+        repeated = [[] for _ in members]
+        for at in range(width):  # the strings that start at this place of their cells
+            before, after = width - 1 - at, at
+            same = defaultdict(list)
+            for i, m in enumerate(members):
+                if len(m["left"]) >= before and len(m["right"]) >= after:
+                    same[m["left"][len(m["left"]) - before:], m["right"][:after]].append(i)
+            for group in same.values():
+                if len(group) > 1:
+                    for i in group:
+                        repeated[i].append(at)
+        for m, places in zip(members, repeated):
+            if m["open"]:
+                for _, run in groupby(enumerate(places), lambda p: p[1] - p[0]):
+                    run = [m["first"] + at for _, at in run]
+                    yield m[OWNER[0]], m[OWNER[1]], run[0], run[-1] + length
+
+    def make():
+        return lambda buckets: [s for members in buckets for s in spans(members)]
+
+    return map_rows(cells.groupBy("bucket").agg(F.collect_list(member).alias("m")).select("m"), make,
+                    "__key bigint, __text bigint, start int, stop int", slice_rows=64)
 
 
 def halved(cells: DataFrame, width: int) -> DataFrame:
@@ -147,54 +191,62 @@ def halved(cells: DataFrame, width: int) -> DataFrame:
     return halves.withColumn("whole", F.unhex(F.md5(F.concat("bucket", place, "left", "right"))))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def with_context(cells: DataFrame, docs: DataFrame, width: int, length: int) -> DataFrame:
+    """Cells with the bytes before and after their core, ``left`` and ``right``, and its identifier as ``bucket``."""
+    parts = cells.groupBy(*OWNER).agg(F.collect_list(F.struct("first", "open", "members")).alias("cells"))
+
+    def make():
+        def context(data, first):
+            at, to = first + width - 1, first + length
+            return xxhash.xxh3_128_digest(data[at:to]), data[max(first, 0):at], data[to:to + width - 1]
+
+        return lambda keys, digests, _, texts, cells: [
+            (k, d, *c.values(), *context(data, c["first"])) for k, d, t, cs in zip(keys, digests, texts, cells)
+            for data in [t.encode()] for c in cs]
+
+    return map_rows(docs.join(parts.hint("merge"), OWNER), make, "__key bigint, __text bigint, first int, open boolean, "
+                    "members bigint, bucket binary, left binary, right binary", slice_rows=64)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, most: int = LARGEST_BUCKET) -> DataFrame:
     """``owner, spans``: byte ranges (start, stop) of repeated text, maybe overlapping, of documents that have any.
 
-    ``docs`` has the owner's columns and ``text``. A stop may lie beyond the text.
+    ``docs`` has the owner's columns, ``key`` and ``text``. A stop may lie beyond the text.
     """
     width = cell_width(length)
 
-    def make_cells():
+    def make():
         find = CellFinder(length).cells
         return lambda keys, digests, texts: [
             (k, d, *cell) for k, d, t in zip(keys, digests, texts) for cell in find((t or "").encode())]
 
-    cells = cut_lineage(map_rows(docs.select(*OWNER, "text"), make_cells,
-                                 "__key bigint, __text bigint, bucket bigint, whole binary, firsts array<int>", slice_rows=64))
-    common = cells.groupBy("bucket").agg(F.sum(F.size("firsts")).alias("n")).where("n > 1").select("bucket")
-    shared = cells.join(counted_side(common), "bucket", "left_semi")
-    spans, mixed = settle_cells(shared.select(*OWNER, "bucket", "whole", F.lit(True).alias("open"), F.explode("firsts").alias("first")),
-                                width, length)
-    found = [spans]
+    cells = map_rows(docs.select(*OWNER, "text"), make, "__key bigint, __text bigint, bucket bigint, whole bigint, first int", slice_rows=64)
+    common = stored(cells.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common-buckets")
+    shared = stored(cells_in(cells, common, ["bucket"]).withColumn("open", F.lit(True)), "shared-cells")
+    spans, mixed = settle_cells(shared, width, length)
 
     # The rest goes on with its text at hand.
-    parts = mixed.groupBy(*OWNER).agg(F.collect_list("first").alias("firsts"), F.collect_list("open").alias("open"))
-
-    def make_contexts():
-        def context(data, first):
-            at, to = first + width - 1, first + length
-            return xxhash.xxh3_128_digest(data[at:to]), data[max(first, 0):at], data[to:to + width - 1], first
-
-        return lambda keys, digests, texts, firsts, opens: [
-            (k, d, o, *context(data, f)) for k, d, t, fs, os in zip(keys, digests, texts, firsts, opens)
-            for data in [t.encode()] for f, o in zip(fs, os)]
-
-    cells = map_rows(docs.join(counted_side(parts), OWNER).select(*OWNER, "text", "firsts", "open"), make_contexts,
-                     "__key bigint, __text bigint, open boolean, bucket binary, left binary, right binary, first int", slice_rows=64)
-    while width > 1:
-        halves, width = halved(cells, width), width // 2
-        spans, cells = settle_cells(halves, width, length)
-        found.append(spans)
+    small, large = F.col("members") <= most, F.col("members") > most
+    found = [spans, compared(with_context(mixed.where(small), docs, width, length), width, length)]
+    if width > 1 and not mixed.where(large).isEmpty():
+        cells = with_context(mixed.where(large), docs, width, length)
+        while width > 1 and not cells.isEmpty():
+            halves, width = stored(halved(cells, width), "halves"), width // 2
+            spans, mixed = settle_cells(halves, width, length)
+            found += [spans, compared(mixed.where(small), width, length)]
+            cells = mixed.where(large)
     return reduce(DataFrame.union, found).groupBy(*OWNER).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                   largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
     """``key, n_bytes, spans, kept``: each text's bytes without those in strings of ``length`` bytes found elsewhere too.
 
     ``spans`` are the removed ranges (start, stop) in order, none touching another.
     """
     owned = docs.select(F.xxhash64(key).alias(OWNER[0]), F.xxhash64(text).alias(OWNER[1]), F.col(key).alias("key"), F.col(text).alias("text"))
-    spans = counted_side(repeated_spans(owned, length))
+    # Equally dealt by owner, the texts are shuffled once for this join and the one that adds context.
+    spans = repeated_spans(owned, length, largest_bucket).hint("merge")
 
     def make():
         def clean(key, text, found):

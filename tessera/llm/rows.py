@@ -1,4 +1,4 @@
-"""Running a Python row function over Arrow batches in bounded slices."""
+"""Running a Python row function over Arrow batches in bounded slices, and storing tables between steps."""
 
 from __future__ import annotations
 
@@ -9,9 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tessera.session import scratch_path
+
 SLICE_ROWS = 512
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a scratch table and read again.
+
+    It takes less space than a checkpoint, and its size is known to later joins.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[..., list]], schema: str,
              slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Apply ``make()`` to each slice of at most ``slice_rows`` rows of ``df``.

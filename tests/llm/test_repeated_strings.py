@@ -41,14 +41,14 @@ def _made_up_texts(seed, count, alphabet="ab é"):
     return texts
 
 
-@pytest.mark.parametrize("length", [3, 20, 33])
-def test_equals_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "largest_bucket"), [(3, 10), (20, 10_000), (20, 2), (33, 0), (33, 5)])
+def test_equals_brute_force(spark, length, largest_bucket):
     texts = [None, "", "x" * (length - 1), "x" * length, "y" * (length + 1), "z" * 500, "日本語" * 40, *_made_up_texts(length, 40)]
     texts += [texts[-1], texts[6][1:]]
     rows = [(i, t, i, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, n_bytes int, spans string").repartition(3)
     own = {r["doc_id"]: (r["n_bytes"], [tuple(s) for s in r["spans"]], bytes(r["kept"]))
-           for r in remove_repeats(docs, length=length).collect()}
+           for r in remove_repeats(docs, length=length, largest_bucket=largest_bucket).collect()}
     assert [own[i] for i in range(len(texts))] == _expected(texts, length)
 
 
