@@ -290,26 +290,39 @@ def readings_stream_job(spark: SparkSession, args) -> dict:
     ``--input`` is the message folder, ``--input2`` the stored usage table.
     With ``--kafka-servers`` and ``--topic`` the messages come from Kafka; with
     ``--keyspace`` and ``--store-table`` the sums go to a Cassandra table
-    instead of the versioned Parquet table (both need their connectors).
+    instead of the keyed Parquet table (both need their connectors). With
+    ``--as-text`` the table keeps usage as text, as such a store does.
     """
     from tessera.streaming import readings as rd
 
     table, quarantine = f"{args.output}/usage", f"{args.output}/quarantine"
-    rd.initialise_table(spark.read.parquet(args.input2), table)
+    initialise = rd.initialise_store if args.as_text else rd.initialise_table
+    initialise(spark.read.parquet(args.input2), table)
     if args.kafka_servers:
         stream = rd.kafka_stream(spark, args.kafka_servers, args.topic)
     else:
         stream = rd.message_stream(spark, args.input, max_files_per_trigger=args.max_files)
     once = not args.continuous
-    sink = (rd.KeyedStoreUpsert.cassandra(args.keyspace, args.store_table)
-            if args.keyspace and args.store_table else None)
+    external = args.keyspace and args.store_table
+    sink = (rd.KeyedStoreUpsert.cassandra(args.keyspace, args.store_table) if external
+            else rd.TextStoreUpsert(table) if args.as_text else None)
     upsert = rd.start_upsert(stream, table, f"{args.output}/_checkpoint_upsert", once, sink=sink)
     bad = rd.start_quarantine(stream, quarantine, f"{args.output}/_checkpoint_quarantine", once)
     upsert.awaitTermination()
     bad.awaitTermination()
-    if sink is not None:
+    if external:
         return {"written_to": f"{args.keyspace}.{args.store_table}"}
-    return {"locations": rd.read_keyed_table(spark, table).count()}
+    return {"locations": rd.read_keyed_table(spark, table, rd.TEXT_SCHEMA if args.as_text else rd.TABLE_SCHEMA).count()}
+
+
+def readings_totals_job(spark: SparkSession, args) -> dict:
+    """Message Parquet folder -> each location's consumption, repeated readings counted once."""
+    from tessera.streaming import readings as rd
+
+    stream = rd.message_stream(spark, args.input, max_files_per_trigger=args.max_files)
+    totals = rd.metered_totals(stream, f"{args.output}/tables", not args.continuous)()
+    _write(totals, f"{args.output}/totals")
+    return {"locations": spark.read.parquet(f"{args.output}/totals").count()}
 
 
 def readings_publish_job(spark: SparkSession, args) -> dict:
@@ -345,6 +358,7 @@ JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], dict]] = {
     "bio-tfidf": bio_tfidf_job,
     "bio-clusters": bio_clusters_job,
     "readings-stream": readings_stream_job,
+    "readings-totals": readings_totals_job,
     "readings-publish": readings_publish_job,
 }
 
@@ -366,6 +380,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic")
     p.add_argument("--keyspace")
     p.add_argument("--store-table")
+    p.add_argument("--as-text", action="store_true", help="keep usage as text in the keyed table")
     return p
 
 

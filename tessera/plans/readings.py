@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import DECIMAL
+from tessera.functions.numeric import DECIMAL, decimal_or_null
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import readings as rd
@@ -64,6 +64,13 @@ SELECT location, peak_usage, min(batch_start) AS peak_batch
 FROM s JOIN m USING (location) WHERE usage >= peak_usage - abs(peak_usage) * 1e-9 GROUP BY 1, 2
 """
 
+# Readings per location, those with the same key and payload counted once.
+READINGS_METERED_TOTALS_SQL = f"""
+SELECT location, CAST(count(*) AS BIGINT) AS readings, CAST(sum(n) - count(*) AS BIGINT) AS repeats, sum(val) AS usage
+FROM (SELECT f[1] AS location, val, count(*) AS n FROM {_PARSED} p WHERE v GROUP BY msg_key, payload, f[1], val) r
+GROUP BY location
+"""
+
 # Usage of every table location plus one unknown location.
 USAGE_SNAPSHOT_SQL = f"""
 WITH t AS ({READINGS_STREAM_UPSERT_SQL}),
@@ -106,6 +113,21 @@ def readings_peak_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return rd.read_keyed_table(spark, f"{root}/peaks", schema=rd.PEAK_SCHEMA)
 
 
+def readings_metered_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's total consumption from the message stream, readings that were sent again counted once."""
+    return rd.metered_totals(_message_stream(spark, base_dir), scratch_path(spark, "metered-totals"))()
+
+
+def readings_keyed_store_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A keyed store of usage texts after streaming every message into it: (location, usage, amount)."""
+    root = scratch_path(spark, "usage-store")
+    rd.initialise_store(read_table(spark, base_dir, "power_usage"), f"{root}/store")
+    rd.start_upsert(_message_stream(spark, base_dir), None, f"{root}/checkpoint",
+                    sink=rd.TextStoreUpsert(f"{root}/store")).awaitTermination()
+    store = rd.read_keyed_table(spark, f"{root}/store", rd.TEXT_SCHEMA)
+    return store.select("location", "usage", decimal_or_null("usage").alias("amount"))
+
+
 def run_usage_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> str:
     """Stream the message table into a fresh keyed usage table; returns the table path."""
     root = work_dir or scratch_path(spark, "usage-stream")

@@ -11,17 +11,12 @@ the stream happens to be cut into micro-batches:
 * a micro-batch is always merged with the table as it was before that
   micro-batch, so one replayed after a restart gives the same rows again.
 
-The keyed table is stored as one Parquet version per micro-batch under the
-table folder; a version is visible once its ``_SUCCESS`` marker exists. Each
-write attempt goes to a new folder, so nothing is overwritten, and a batch
-never writes where it reads. A running stream removes the versions it wrote
-itself, but for the last two.
+Tables are kept in buckets of locations, of which a micro-batch rewrites only
+those that it touches (``keyed_table``).
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.numeric import decimal_or_null, integer_or_null
+from tessera.streaming.keyed_table import KeyedTable, replace_rows
 
 BATCH_SECONDS = 5
 MESSAGE_SCHEMA = T.StructType([
@@ -40,8 +36,11 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 TABLE_SCHEMA = "location string, usage double, last_batch timestamp"
+TEXT_SCHEMA = "location string, usage string, last_batch timestamp"
+SUMS_SCHEMA = "location string, batch_start timestamp, usage double"
+PEAK_SCHEMA = "location string, peak_usage double, peak_batch timestamp"
+TOTALS_SCHEMA = "location string, readings bigint, usage double"
 # A version folder: v=<batch id>.<attempt>; each write attempt gets its own folder.
-_VERSION = re.compile(r"^v=(-?\d+)\.([0-9a-f]+)$")
 
 
 # --- parsing ------------------------------------------------------------------------
@@ -133,109 +132,131 @@ def peak_usage(sums: DataFrame) -> DataFrame:
             .groupBy("location", "peak_usage").agg(F.min("batch_start").alias("peak_batch")))
 
 
-# --- versioned keyed table ------------------------------------------------------------
+# --- keyed tables -----------------------------------------------------------------------
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """Hadoop file system and path objects, so listing works on any cluster store."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def read_keyed_table(spark: SparkSession, table_path: str, schema: str = TABLE_SCHEMA) -> DataFrame:
+    """The current rows of a table that a stream keeps."""
+    return KeyedTable(table_path, schema).read(spark)
 
 
-def _committed(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Batch id -> folder of its committed version (``_SUCCESS`` present)."""
-    fs, root = _hadoop_path(spark, table_path)
-    if not fs.exists(root):
-        return {}
-    jvm = spark.sparkContext._jvm
-    out: dict[int, str] = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.setdefault(int(m.group(1)), f"{table_path.rstrip('/')}/{name}")
-    return out
+def initialise_table(stored: DataFrame, table_path: str) -> None:
+    """Write the stored usage as the version before all batches, unless some version already exists."""
+    _initialise(KeyedTable(table_path, TABLE_SCHEMA), stored_usage(stored))
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids whose version write finished, ascending."""
-    return sorted(_committed(spark, table_path))
+def initialise_store(stored: DataFrame, table_path: str) -> None:
+    """As ``initialise_table``, but usage stays the text it is."""
+    _initialise(KeyedTable(table_path, TEXT_SCHEMA), stored.select("location", "usage", F.lit(None).cast("timestamp").alias("last_batch")))
 
 
-def _new_version_path(table_path: str, version: int) -> str:
-    """A fresh folder for one write attempt, so no attempt replaces another's files."""
-    return f"{table_path.rstrip('/')}/v={version}.{uuid.uuid4().hex}"
+def _initialise(table: KeyedTable, rows: DataFrame) -> None:
+    if not table.versions(rows.sparkSession):
+        table.write(rows, -1, lambda _, new: new)
 
 
-def read_keyed_table(spark: SparkSession, table_path: str, before: int | None = None,
-                     schema: str = TABLE_SCHEMA) -> DataFrame:
-    """The latest committed version (optionally the latest older than ``before``)."""
-    committed = _committed(spark, table_path)
-    versions = sorted(v for v in committed if before is None or v < before)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(committed[versions[-1]])
+class UsageUpsert:
+    """``foreachBatch`` writer: merge a micro-batch of messages into the keyed usage table."""
 
+    def __init__(self, table_path: str):
+        self.table = KeyedTable(table_path, TABLE_SCHEMA)
 
-def initialise_table(stored: DataFrame, table_path: str) -> None:
-    """Write the stored usage as version -1 unless some version already exists."""
-    if committed_versions(stored.sparkSession, table_path):
-        return
-    stored_usage(stored).write.mode("error").parquet(_new_version_path(table_path, -1))
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        self.table.write(batch_sums(messages), batch_id, apply_batches)
 
 
-def _drop_older(spark: SparkSession, written: list[str]) -> None:
-    """Remove the versions a running stream wrote itself, but for the last two."""
-    while len(written) > 2:
-        fs, old = _hadoop_path(spark, written.pop(0))
-        fs.delete(old, True)
+def usage_text(usage: Column) -> Column:
+    """A sum as plain decimal text."""
+    return F.coalesce(usage.try_cast("decimal(38,9)").cast("string"), usage.cast("string"))
 
 
-class VersionedUpsert:
-    """``foreachBatch`` writer: merge a micro-batch of messages into a new table version.
+def apply_batches_to_text(table: DataFrame, sums: DataFrame) -> DataFrame:
+    """As ``apply_batches`` for a store that keeps usage as text; rows without new messages keep theirs."""
+    joined = table.join(last_batches(sums), "location", "full_outer")
+    usage, last_batch = merged_row(decimal_or_null("usage"), F.col("last_batch"))
+    changed = F.col("_b").isNotNull() & (F.col("last_batch").isNull() | (F.col("_b") >= F.col("last_batch")))
+    return joined.select("location", F.when(changed, usage_text(usage)).otherwise(F.col("usage")).alias("usage"), last_batch)
 
-    A replayed batch id starts from the version before it, like its first
-    attempt; whichever attempt was committed first is the one that is read.
-    """
+
+class TextStoreUpsert:
+    """``foreachBatch`` writer: a local table in place of an external store that keeps usage as text."""
 
     def __init__(self, table_path: str):
-        self.table_path = table_path
-        self.written: list[str] = []
+        self.table = KeyedTable(table_path, TEXT_SCHEMA)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
-        current = read_keyed_table(spark, self.table_path, before=batch_id)
-        path = _new_version_path(self.table_path, batch_id)
-        apply_batches(current, batch_sums(messages)).write.mode("error").parquet(path)
-        self.written.append(path)
-        _drop_older(spark, self.written)
+        self.table.write(batch_sums(messages), batch_id, apply_batches_to_text)
+
+
+def add_sums(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sums per location and batch from two tables of them."""
+    return (old.unionByName(new.select(*old.columns)).groupBy("location", "batch_start").agg(F.sum("usage").alias("usage"))
+            .select(*old.columns))
 
 
 class PeakUpsert:
     """``foreachBatch`` writer: keep each location's highest batch sum in a keyed table.
 
     A late message may raise or lower any earlier batch, so the sums of every
-    micro-batch are kept, a row per location and batch, and the peaks are taken
-    from them anew. A replayed micro-batch counts once: of several attempts
-    only one is read.
+    micro-batch are kept, a row per location and batch. Only those of the
+    micro-batch's own locations are read, and only their peaks written.
     """
 
     def __init__(self, sums_path: str, table_path: str):
-        self.sums_path = sums_path
-        self.table_path = table_path
-        self.written: list[str] = []
+        self.sums = KeyedTable(sums_path, SUMS_SCHEMA)
+        self.table = KeyedTable(table_path, PEAK_SCHEMA)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
-        batch_sums(messages).write.mode("error").parquet(_new_version_path(self.sums_path, batch_id))
-        kept = [path for version, path in _committed(spark, self.sums_path).items() if version <= batch_id]
-        path = _new_version_path(self.table_path, batch_id)
-        peak_usage(spark.read.parquet(*kept)).write.mode("error").parquet(path)
-        self.written.append(path)
-        _drop_older(spark, self.written)
+        sums = batch_sums(messages).select("location", "batch_start", "usage").persist()
+        try:
+            self.sums.write(sums, batch_id, add_sums, append=True)
+            kept = self.sums.read(messages.sparkSession, batch_id + 1, self.sums.buckets_of(sums))
+            self.table.write(peak_usage(kept.join(sums.select("location").distinct(), "location", "left_semi")), batch_id,
+                             replace_rows("location"))
+        finally:
+            sums.unpersist()
+
+
+def add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sum all number columns of two tables per location."""
+    numbers = [c for c in old.columns if c != "location"]
+    return old.unionByName(new).groupBy("location").agg(*[F.sum(c).alias(c) for c in numbers])
+
+
+class TotalsUpsert:
+    """``foreachBatch`` writer: add a micro-batch's number of valid messages and their usage to each location's totals."""
+
+    def __init__(self, table_path: str):
+        self.table = KeyedTable(table_path, TOTALS_SCHEMA)
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        valid = parse_readings(messages).where("valid")
+        totals = valid.groupBy("location").agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("usage"))
+        self.table.write(totals, batch_id, add_totals)
+
+
+def metered_totals(stream: DataFrame, root: str, available_now: bool = True) -> Callable[[], DataFrame]:
+    """Keep each location's consumption, where a reading counts once even if its sender repeats it.
+
+    Readings that agree in key and payload are one; the stream remembers all
+    of them, so it does not matter how far apart they arrive. One table counts
+    every valid message and one each reading once. Returns a function that
+    waits for the streams and reads ``location, readings, repeats, usage``.
+    """
+    spark = stream.sparkSession
+    once = stream.dropDuplicates(["msg_key", "payload"])
+    queries = [start_upsert(s, f"{root}/{name}", f"{root}/checkpoint-{name}", available_now, sink=TotalsUpsert(f"{root}/{name}"))
+               for name, s in (("readings", once), ("messages", stream))]
+
+    def totals() -> DataFrame:
+        for q in queries:
+            q.awaitTermination()
+        every = read_keyed_table(spark, f"{root}/messages", TOTALS_SCHEMA).select("location", F.col("readings").alias("_all"))
+        return read_keyed_table(spark, f"{root}/readings", TOTALS_SCHEMA).join(every, "location").select(
+            "location", "readings", (F.col("_all") - F.col("readings")).alias("repeats"), "usage")
+
+    return totals
 
 
-PEAK_SCHEMA = "location string, peak_usage double, peak_batch timestamp"
 STORE_SCHEMA = TABLE_SCHEMA + ", batch_id bigint, usage_before double, last_batch_before timestamp"
 
 
@@ -326,10 +347,10 @@ def start_upsert(stream: DataFrame, table_path: str | None, checkpoint: str, ava
     """Start the usage upsert; ``available_now`` processes what exists and stops.
 
     ``sink`` receives each micro-batch of messages; by default their sums go
-    to the versioned table at ``table_path``.
+    to the keyed table at ``table_path``.
     """
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(sink or VersionedUpsert(table_path)))
+              .foreachBatch(sink or UsageUpsert(table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

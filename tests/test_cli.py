@@ -182,3 +182,9 @@ def test_readings_stream_job(spark, odd_dir, tmp_path):
     table = rd.read_keyed_table(spark, str(tmp_path / "o" / "usage"))
     assert out["locations"] == table.count()
     assert_same_rows(table, [tuple(r) for r in current_usage(spark, odd_dir).collect()], rel=1e-9)
+
+    out = cli.main(["readings-stream", "--input", str(msgs), "--input2", f"{odd_dir}/power_usage.parquet",
+                    "--output", str(tmp_path / "text"), "--as-text"])
+    assert out["locations"] == table.count()
+    out = cli.main(["readings-totals", "--input", str(msgs), "--output", str(tmp_path / "totals")])
+    assert out["locations"] == table.where("last_batch is not null").count()

@@ -157,7 +157,7 @@ def test_peaks_follow_late_and_replayed_messages(spark, tmp_path):
     def deliver(batch_id, *messages):  # made-up payloads
         rows = spark.createDataFrame([(p, at(s)) for p, s in messages], "payload string, received_at timestamp")
         sink(rows, batch_id)
-        table = rd.read_keyed_table(spark, str(tmp_path / "peaks"), schema=rd.PEAK_SCHEMA)
+        table = rd.read_keyed_table(spark, str(tmp_path / "peaks"), rd.PEAK_SCHEMA)
         return {r.location: (r.peak_usage, r.peak_batch) for r in table.collect()}
 
     sink = rd.PeakUpsert(str(tmp_path / "sums"), str(tmp_path / "peaks"))
@@ -171,3 +171,26 @@ def test_peaks_follow_late_and_replayed_messages(spark, tmp_path):
 
 def test_peak_stream_matches_sql(spark, odd_dir):
     assert_same_rows(pr.readings_peak_usage(spark, odd_dir), duckdb_rows(odd_dir, pr.READINGS_PEAK_USAGE_SQL), rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_metered_totals_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(pr.readings_metered_totals(spark, base), duckdb_rows(base, pr.READINGS_METERED_TOTALS_SQL), rel=1e-9)
+
+
+def test_text_store_keeps_untouched_texts(spark, sf_dir):
+    stored = {r.location: r.usage for r in spark.read.parquet(f"{sf_dir}/power_usage.parquet").collect()}
+    want = {r.location: r for r in pr.current_usage(spark, sf_dir).collect()}
+    got = {r.location: r for r in pr.readings_keyed_store_sink(spark, sf_dir).collect()}
+    assert got.keys() == want.keys()
+    for location, row in got.items():
+        if want[location].last_batch is None:
+            assert row.usage == stored[location]
+        assert row.amount == want[location].usage or abs(row.amount - want[location].usage) < 1e-6
+        assert row.amount is None or float(row.usage) == row.amount
+
+
+def test_sums_as_text(spark):
+    rows = spark.createDataFrame([(1.5,), (12345678.25,), (-3.0,), (1e35,)], "usage double")
+    assert [r[0] for r in rows.select(rd.usage_text(rows.usage)).collect()] == ["1.500000000", "12345678.250000000", "-3.000000000", "1.0E35"]
