@@ -12,9 +12,12 @@ import re
 from html import unescape
 
 HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object"
+# Quotes of an attribute count only right after its equals sign: alt=Don't is a value without any.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.I | re.S)
+MOST_STYLES = 60  # elements nested deeper count as content of the one at this depth
 BLOCKS = frozenset(
     "html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption article section main "
     "nav header footer aside form fieldset figure figcaption blockquote pre address details summary dialog menu center".split())
@@ -35,7 +38,8 @@ def element_style(tag: str, attributes: str) -> str:
 def text_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     """``(styles of the enclosing elements, text)`` of each non-empty block, in page order.
 
-    Character references are decoded and white space runs are one space.
+    Character references are decoded and white space runs are one space. At
+    most the outer ``MOST_STYLES`` elements are named.
     """
     out: list[tuple[tuple[str, ...], str]] = []
     path: list[str] = []
@@ -59,14 +63,15 @@ def text_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
             if m[2]:
                 if tag in tags:
                     while tags.pop() != tag:
-                        path.pop()
-                    path.pop()
+                        pass
             else:
                 if tag in CLOSES_ITSELF and tags and (tags[-1] == tag or tags[-1] == "p"):
                     tags.pop()
-                    path.pop()
+                    del path[len(tags):]
                 tags.append(tag)
-                path.append(element_style(tag, m[4]))
+                if len(tags) <= MOST_STYLES:
+                    path.append(element_style(tag, m[4]))
+            del path[len(tags):]
         elif tag in SPACED:
             parts.append(" ")
     parts.append(html[at:])

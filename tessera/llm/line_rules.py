@@ -1,11 +1,11 @@
 """Line-first document cleaning and the word statistics that reject a document outright.
 
 Every line is judged on its own: lines of words with symbol tails
-(punctuation), lines of separator-joined labels (navigation; not rows of a
-table, list items or quotes) and licence,
-rights or cookie notices and lines already seen (boilerplate) are removed. A
-document that loses more than half of its words this way is rejected, and so
-is one that is too short or repeats itself.
+(punctuation; not Markdown or program code), lines of labels with separators
+between them (navigation; not rows of a table, list items or quotes), licence, rights or cookie notices and whole sentences seen many times
+before (boilerplate) are removed. Refrains and repeated lines of code stay,
+but count as lost words. A document that loses more than half of its words
+this way is rejected, and so is one that is too short or repeats itself.
 
 A null text counts as empty; an empty text has no words and is rejected.
 """
@@ -13,6 +13,7 @@ A null text counts as empty; an empty text has no words and is rejected.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -27,6 +28,11 @@ SYMBOLS = b"#*$%&|<>"
 
 SYMBOL_TAIL = re.compile(rb"[^\s#*$%&|<>!?][.,]?(?:[#*$%&<>]{2,}|!{2,}|\?{2,})(?=\s|$)")
 SEPARATOR = re.compile(rb"(?:^|\s)(?:[|>]|\xc2\xbb|\xe2\x80\xa2|\xc2\xb7)(?=\s|$)")
+BEFORE_CAPITAL = re.compile(SEPARATOR.pattern[:-len(rb"(?=\s|$)")] + rb"(?=\s+[A-Z\xc3-\xf4]|\s*$)")
+FEW_SEPARATORS = 2  # up to which the labels must be capitalised, as "x > 0" and "ls | sort" are no menus
+MARKDOWN = re.compile(rb"(?<!\S)([*_`~]{1,3})(?=\S).*?\S\1[.,:;!?]*(?=\s|$)")
+# Statements, calls, operators, nested type arguments and shell commands with options.
+CODE = re.compile(rb"[;{}]\s*$|\w\([^()]*\)[:;{]?\s*$|\s(?:[=!<>+*/%&|-]?=|->|=>|&&|\|\||<<|>>)\s|\w::\w|\w<[\w<>, ]+>|\|\s+\w+\s+--?\w")
 ITEM_MARK = re.compile(rb"\s*(?:>|\xe2\x80\xa2|\xc2\xb7)\s")  # of a quoted line or list item
 MARKS = re.compile(rb"[#*$%&<>|]|!!|\?\?|\xc2[\xb7\xbb]|\xe2\x80\xa2")  # without one, neither rule above applies
 NOTICE = re.compile(
@@ -45,6 +51,8 @@ class LineRules:
     separators: float = 0.2
     notice_words: int = 30
     max_lost: float = 0.5
+    copies: int = 6          # of a line of at least so many words that may stay
+    copied_words: int = 4
 
 
 def repeated_window_words(words: list[bytes], size: int) -> int:
@@ -88,10 +96,14 @@ def table_rows(lines: list[bytes]) -> set[int]:
 def line_fails(line: bytes, n_words: int, rules: LineRules, in_table: bool = False) -> bool:
     """Whether a line with ``n_words`` words breaks the punctuation, navigation or notice rule."""
     if MARKS.search(line):
-        if len(SYMBOL_TAIL.findall(line)) > rules.symbol_tails * n_words:
+        tails = len(SYMBOL_TAIL.findall(line)) - len(MARKDOWN.findall(line))
+        if tails > rules.symbol_tails * n_words and not CODE.search(line):
             return True
-        separators = len(SEPARATOR.findall(line)) - (ITEM_MARK.match(line) is not None)
-        if not in_table and separators > rules.separators * n_words:
+        separators = len(SEPARATOR.findall(line))
+        if separators <= FEW_SEPARATORS:
+            separators = len(BEFORE_CAPITAL.findall(line))
+        separators -= ITEM_MARK.match(line) is not None
+        if not in_table and separators > rules.separators * n_words and not CODE.search(line):
             return True
     return n_words <= rules.notice_words and NOTICE.search(line) is not None
 
@@ -102,20 +114,21 @@ def judge_text(text: str | None, rules: LineRules) -> tuple:
     words = raw.split()
     n_words = len(words)
     n_repeat = repeated_window_words(words, rules.window)
-    seen: set[bytes] = set()
+    seen: Counter[bytes] = Counter()
     kept_lines, kept_words, n_dup_lines = [], 0, 0
     lines = raw.split(b"\n")
     tables = table_rows(lines) if b"|" in raw else ()
     for i, line in enumerate(lines):
         in_line = len(line.split())
         if in_line:
-            if line in seen:
-                n_dup_lines += 1
+            n_dup_lines += line in seen
+            seen[line] += 1
+            if seen[line] > rules.copies and in_line >= rules.copied_words:
                 continue
-            seen.add(line)
             if line_fails(line, in_line, rules, i in tables):
                 continue
-            kept_words += in_line
+            if seen[line] == 1:  # repeated lines may stay, but do not speak for the document
+                kept_words += in_line
         kept_lines.append(line)
     base_failed = n_words < rules.min_words or 100 * n_repeat > rules.max_repeat_percent * n_words
     kept = not base_failed and n_words - kept_words <= rules.max_lost * n_words

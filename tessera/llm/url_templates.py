@@ -69,12 +69,15 @@ def merge_branches(branches: DataFrame) -> DataFrame:
     ``branches`` also has ``labelled`` and ``good`` counts.
     """
     size = F.size("template")
-    # Siblings have equally many segments. A branch that is the only one of its length on its host differs from none.
-    depth = (branches.groupBy("host", size.alias("depth")).count().where("count > 1")
-             .agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0])
-    wild = F.transform("template", lambda s: F.lit("*"))
-    merged = branches.withColumn("merged", F.when(size > depth, wild).otherwise(F.col("template")))
-    for level in range(depth, 0, -1):
+    # Only labelled branches can differ from their siblings, which have equally many segments. Where all
+    # those of a host and length have the same segment, it becomes a wildcard without further ado.
+    segments = branches.where("labelled > 0").select("host", size.alias("size"), F.posexplode("template").alias("at", "segment"))
+    varied = (segments.groupBy("host", "size", "at").agg(F.min("segment").alias("a"), F.max("segment").alias("b"))
+              .where("a < b").select(F.col("at") + 1).distinct())
+    levels = sorted((r[0] for r in varied.collect()), reverse=True)
+    merged = branches.withColumn("merged", F.transform(
+        "template", lambda s, i: F.when(F.array_contains(F.lit(levels).cast("array<int>"), i + 1), s).otherwise(F.lit("*"))))
+    for done, level in enumerate(levels, 1):
         nodes = (merged.where((F.col("labelled") > 0) & (size >= level)).groupBy("host", "merged")
                  .agg(F.sum("labelled").alias("n"), F.sum("good").alias("g"))
                  .withColumn("parent", with_wildcard(F.col("merged"), level)))
@@ -86,7 +89,7 @@ def merge_branches(branches: DataFrame) -> DataFrame:
         merged = merged.join(apart, ["host", "merged"], "left").select(
             *branches.columns,
             F.when(F.col("apart"), F.col("merged")).otherwise(with_wildcard(F.col("merged"), level)).alias("merged"))
-        if level % ROUNDS_KEPT == 0:
+        if done % ROUNDS_KEPT == 0:
             merged = cut_lineage(merged)
     return merged
 
@@ -105,12 +108,15 @@ def template_purity(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", good: str = "good") -> DataFrame:
-    """Add ``host, path, rule, verdict, template, purity`` to pages with a URL and an optional label."""
+    """Add ``host, path, rule, verdict, template, purity`` to pages with a URL and an optional label.
+
+    Columns of the same names, and one named ``merged``, are replaced.
+    """
     split = (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
              .withColumn("template", path_template(F.col("path"))))
     tree = counted_side(template_purity(split.select("host", "template", F.col(good).alias("good"))))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("purity") < LEAST_PURITY, F.lit("block")).otherwise(F.lit("allow"))
-    return (split.join(tree, ["host", "template"], "left")
+    return (split.drop("merged", "purity").join(tree, ["host", "template"], "left")
             .withColumns({"rule": rule, "verdict": F.coalesce(verdict, own),
                           "template": F.concat(F.lit("/"), F.array_join("merged", "/"))}).drop("merged"))

@@ -15,6 +15,8 @@ import hashlib
 import json
 import os
 import unicodedata
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from tessera.llm.rows import map_rows
 
 CACHED_WORDS = 300_000
+LONG_WORD = 2000  # bytes from which a word is merged pair by pair
 
 
 def byte_characters() -> list[str]:
@@ -50,10 +53,19 @@ class MergeTable:
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
+    @cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged token by pair key."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and where each (non-empty) word's ids end."""
         if not words:
             return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        if any(len(w) >= LONG_WORD for w in words):
+            parts = iter(np.split(*self._split([w for w in words if len(w) < LONG_WORD])))
+            found = [self.encode_long_word(w) if len(w) >= LONG_WORD else next(parts) for w in words]
+            return np.concatenate(found), np.cumsum([len(f) for f in found])
         flat = np.frombuffer(b"".join(words), dtype=np.uint8)
         lengths = np.array([len(w) for w in words])
         ids = self.inner[flat]
@@ -85,6 +97,37 @@ class MergeTable:
         return ids, np.cumsum(np.bincount(word, minlength=len(words)))
 
 
+    def _split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = self.encode_words(words)
+        return ids, ends[:-1]
+
+    def encode_long_word(self, word: bytes) -> np.ndarray:
+        """Token ids of one word. Only the neighbours of a merged pair are looked up again."""
+        flat = np.frombuffer(word, dtype=np.uint8)
+        ids = [*self.inner[flat[:-1]].tolist(), int(self.last[flat[-1]])]
+        after, before = [*range(1, len(ids)), -1], list(range(-1, len(ids) - 1))
+
+        def pair_at(i: int) -> list[tuple[int, int, int, int]]:
+            key = ids[i] * self.size + ids[after[i]]
+            return [(found[0], i, key, found[1])] if (found := self.pairs.get(key)) else []
+
+        pairs = [p for i in range(len(ids) - 1) for p in pair_at(i)]
+        heapify(pairs)  # lowest rank first, then leftmost
+        while pairs:
+            _, i, key, merged = heappop(pairs)
+            j = after[i]
+            if ids[i] < 0 or j < 0 or ids[i] * self.size + ids[j] != key:
+                continue  # one of the two has been merged meanwhile
+            ids[i], ids[j], after[i] = merged, -1, after[j]
+            if after[j] >= 0:
+                before[after[j]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] >= 0:
+                    for pair in pair_at(k):
+                        heappush(pairs, pair)
+        return np.array([i for i in ids if i >= 0], dtype=np.int64)
+
+
 class WordEncoder:
     """Encodes texts through a bounded cache of their space-separated chunks."""
 

@@ -51,6 +51,30 @@ def test_text_blocks_of_broken_html():
                                  (("div.item-0.x", "p"), "three"), ((), "tail © link")]
 
 
+def test_nothing_that_a_browser_shows_is_lost():
+    def shown(html):
+        return [text for _, text in text_blocks(html)]
+
+    assert shown("<svg-icon></svg-icon><title-bar>Top</title-bar><p>The story.</p>") == ["Top", "The story."]
+    assert shown("<img alt=Don't><p title = \"a>b\" class='x>'>It is a story and isn't short</p>") == ["It is a story and isn't short"]
+    assert shown('<p>2 < 3 and a <3 b</p><a href="x>y">c</a>') == ["2 < 3 and a <3 b", "c"]
+    assert shown("<svg><title>no</title></svg ><p>yes") == ["yes"]
+
+
+def test_deeply_nested_pages_take_time_by_their_size():
+    blocks = text_blocks("<div>x" * 20000)
+    assert len(blocks) == 20000 and {len(path) for path, _ in blocks} == set(range(1, 61))
+    assert text_blocks("<div>" * 100 + "a" + "</div>" * 99 + "b")[1] == (("div",), "b")
+
+
+def test_long_unlabelled_paths_need_no_rounds(spark):
+    rows = [("http://h.org" + "".join(f"/{kind}{i}x" for i in range(300)), None) for kind in "ab"]
+    rows += [(f"http://h.org/{kind}/{i}", kind == "news") for kind in ("spam", "news") for i in range(40)]
+    frame = spark.createDataFrame([(u, g, 1, "x") for u, g in rows], "url string, good boolean, purity int, merged string")
+    judged = {r["url"]: r["verdict"] for r in judge_urls(frame, {}).collect()}
+    assert len(judged) == 82 and all((v == "block") == ("spam" in u) for u, v in judged.items())
+
+
 def test_head_may_lack_its_end_tag():
     assert text_blocks("<html><head><title>t</title><style>p{}</style><body><p>Shown</p>") == [(("html", "body", "p"), "Shown")]
 
@@ -119,3 +143,30 @@ def test_few_but_long_rows_are_not_broadcast(spark):
     rows = spark.createDataFrame([(i, ["a branch"] * 100) for i in range(3)], "host int, dropped array<string>")
     hinted = ["broadcast" in counted_side(rows, most_bytes=n)._jdf.queryExecution().analyzed().toString() for n in (1000, 10000)]
     assert hinted == [False, True]
+
+
+def _response(headers, payload):
+    block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload
+    return write_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.org/"}, block)
+
+
+def test_payloads_are_decoded_or_left_out():
+    import gzip
+    import zlib
+
+    def text(headers, payload):
+        records = {kind: read_record(r)[1] for kind, _, _, _, r in derive_records(_response(headers, payload))}
+        assert b"source-status: HTTP/1.1 200 OK" in records["metadata"]
+        return records.get("conversion")
+
+    page, html = b"<p>One</p><p>Two</p>", "Content-Type: text/html"
+    chunks = b"5;x=1\r\n<p>On\r\nF\r\ne</p><p>Two</p>\r\n0\r\n\r\n"
+    assert text(html, page) == text("X: y", page) == b"One\nTwo"
+    assert text(f"{html}\r\nContent-Encoding: gzip", gzip.compress(page)) == b"One\nTwo"
+    assert text(f"{html}\r\nContent-Encoding: deflate", zlib.compress(page)) == b"One\nTwo"
+    assert text(f"{html}\r\nContent-Encoding: deflate", zlib.compress(page)[2:-4]) == b"One\nTwo"
+    assert text(f"{html}\r\nTransfer-Encoding: chunked", chunks) == b"One\nTwo"
+    assert text("Content-Type: text/plain", b"a <b> c\nd") == b"a <b> c\nd"
+    assert text("Content-Type: image/png", b"\x89PNG\r\n") is None
+    assert text(f"{html}\r\nContent-Encoding: br", b"\x0b\x02") is None
+    assert text(f"{html}\r\nContent-Encoding: gzip", page) is None
