@@ -272,11 +272,12 @@ def bio_tfidf_job(spark: SparkSession, args) -> dict:
 
 
 def bio_clusters_job(spark: SparkSession, args) -> dict:
-    """Biography CSV -> k-means clusters listed by cluster; the fitted model keeps the centres."""
+    """Biography CSV -> k-means clusters listed by cluster, and their centres as (cluster, term, weight)."""
     from tessera.plans import biographies
 
-    model, assigned = biographies.fit_clusters(_biographies(spark, args.input), k=args.k)
-    model.write().save(f"{args.output}/kmeans_model")
+    docs = _biographies(spark, args.input)
+    assigned = biographies.fit_clusters(docs, k=args.k)
+    _write(biographies.cluster_centres(docs, assigned), f"{args.output}/centres")
     _write(assigned.orderBy("cluster", "uri"), f"{args.output}/clusters")
     sizes = assigned.groupBy("cluster").count().orderBy("cluster")
     return {"sizes": _rows(sizes)}

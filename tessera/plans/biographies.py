@@ -6,14 +6,12 @@ Terms are the text lowercased and split at whitespace with punctuation kept.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokenize
 from tessera.models import similarity as sim
+from tessera.models.clustering import k_means
 from tessera.sources.tables import read_table
 
 _DOCS = "(SELECT DISTINCT * FROM biographies)"
@@ -185,25 +183,15 @@ def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, share: floa
     return top_k_neighbours(_docs(spark, base_dir), k=1, share=share).select("uri", "neighbour_uri", "score")
 
 
-def fit_clusters(docs: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20, tol: float = 1e-4):
-    """Euclidean k-means on TF-IDF vectors with one dimension per term.
-
-    Returns the fitted pipeline and the documents with their cluster.
-    """
-    toks = docs.withColumn("_tokens", tokenize("text"))
-    pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=1 << 30, minDF=1.0),
-        IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=0),
-        KMeans(featuresCol="_tfidf", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=tol),
-    ])
-    model = pipe.fit(toks)
-    assigned = model.transform(toks).select("uri", "name", F.col("cluster").cast("int").alias("cluster"))
-    return model, assigned
+def fit_clusters(docs: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20) -> DataFrame:
+    """(uri, name, cluster) by Euclidean k-means on TF-IDF vectors with one dimension per term."""
+    clusters = k_means(weights_of(docs), docs, "uri", k, seed, max_iter)
+    return docs.select("uri", "name").join(clusters, "uri")
 
 
 def bio_clusters(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
     """Each biography with its k-means cluster, listed by cluster."""
-    return fit_clusters(_docs(spark, base_dir), k, seed)[1].orderBy("cluster", "uri")
+    return fit_clusters(_docs(spark, base_dir), k, seed).orderBy("cluster", "uri")
 
 
 def cluster_centres(docs: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -214,13 +202,13 @@ def cluster_centres(docs: DataFrame, assigned: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     w = weights_of(docs).where(F.col("weight") != 0).select("uri", "term", "weight")
     sums = w.join(assigned.select("uri", "cluster"), "uri").groupBy("cluster", "term").agg(F.sum("weight").alias("_sum"))
-    return sums.join(sizes, "cluster").select("cluster", "term", (F.col("_sum") / F.col("size")).alias("weight"))
+    return sums.join(F.broadcast(sizes), "cluster").select("cluster", "term", (F.col("_sum") / F.col("size")).alias("weight"))
 
 
 def bio_cluster_centres(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
     """The k-means centres as (cluster, term, weight) rows."""
     docs = _docs(spark, base_dir)
-    return cluster_centres(docs, fit_clusters(docs, k, seed)[1])
+    return cluster_centres(docs, fit_clusters(docs, k, seed))
 
 
 def cluster_topics(docs: DataFrame, assigned: DataFrame, top: int = 10) -> DataFrame:
@@ -234,7 +222,7 @@ def cluster_topics(docs: DataFrame, assigned: DataFrame, top: int = 10) -> DataF
     w = weights_of(docs).select("uri", "term", "weight")
     sums = w.join(assigned.select("uri", "cluster"), "uri").groupBy("cluster", "term") \
         .agg(F.sum("weight").alias("_sum"))
-    means = sums.join(sizes, "cluster").withColumn("mean_weight", F.col("_sum") / F.col("size"))
+    means = sums.join(F.broadcast(sizes), "cluster").withColumn("mean_weight", F.col("_sum") / F.col("size"))
     rank = Window.partitionBy("cluster").orderBy(F.col("mean_weight").desc(), F.col("term").asc())
     return (means.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= top)
             .select("cluster", F.col("size").cast("bigint"), F.col("rank").cast("int"), "term", "mean_weight"))
@@ -243,5 +231,4 @@ def cluster_topics(docs: DataFrame, assigned: DataFrame, top: int = 10) -> DataF
 def bio_cluster_topics(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
     """Cluster sizes and the ten heaviest terms of each cluster."""
     docs = _docs(spark, base_dir)
-    _, assigned = fit_clusters(docs, k, seed)
-    return cluster_topics(docs, assigned)
+    return cluster_topics(docs, fit_clusters(docs, k, seed))

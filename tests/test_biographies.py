@@ -104,18 +104,37 @@ def test_neighbours_of_long_short_and_equal_documents(spark):
         assert got == want
 
 
-def test_clusters_assign_nearest_centre(spark, sf_dir):
-    docs = bio._docs(spark, sf_dir)
-    model, assigned = bio.fit_clusters(docs)
-    rows = assigned.collect()
-    assert len(rows) == docs.count()
-    assert len({r.cluster for r in rows}) == 3
-    centres = model.stages[-1].clusterCenters()
-    feats = model.transform(docs.withColumn("_tokens", __import__("tessera.functions.text", fromlist=["x"]).tokenize("text")))
-    for r in feats.select("_tfidf", "cluster").collect():
-        v = r["_tfidf"].toArray()
-        d = [float(np.sum((v - c) ** 2)) for c in centres]
-        assert d[r.cluster] <= min(d) * (1 + 1e-6)
+def _vectors(weights):
+    """Dense rows by uri, for brute-force distances."""
+    rows = weights.collect()
+    at = {t: i for i, t in enumerate(sorted({r.term for r in rows}))}
+    out = {}
+    for r in rows:
+        out.setdefault(r.uri, np.zeros(len(at)))[at[r.term]] = r.weight
+    return out, len(at)
+
+
+@pytest.mark.parametrize(("folder", "k"), [("sf_dir", 3), ("odd_dir", 7)])
+def test_every_document_is_nearest_to_its_own_centre(spark, request, folder, k):
+    docs = bio._docs(spark, request.getfixturevalue(folder))
+    clusters = {r.uri: r.cluster for r in bio.fit_clusters(docs, k).collect()}
+    assert len(clusters) == docs.count() and set(clusters.values()) == set(range(k))
+    vectors, size = _vectors(bio.weights_of(docs))
+    own = {u: vectors.get(u, np.zeros(size)) for u in clusters}
+    centres = [np.mean([own[u] for u, c in clusters.items() if c == i], axis=0) for i in range(k)]
+    for u, c in clusters.items():
+        distances = [float(np.sum((own[u] - m) ** 2)) for m in centres]
+        assert distances[c] <= min(distances) * (1 + 1e-6)
+
+
+def test_clusters_of_few_distinct_vectors(spark):
+    from tessera.models.clustering import k_means
+
+    rows = [("a", "x", 1.0), ("b", "x", 1.0), ("c", "y", 2.0)]
+    keys = spark.createDataFrame([(k,) for k in "abcd"], "uri string")
+    found = {r.uri: r.cluster for r in k_means(spark.createDataFrame(rows, "uri string, term string, weight double"), keys, "uri", 5).collect()}
+    assert found["a"] == found["b"] and len({found["a"], found["c"], found["d"]}) == 3
+    assert k_means(spark.createDataFrame([], "uri string, term string, weight double"), keys.limit(0), "uri", 2).count() == 0
 
 
 def test_cluster_topics_shape(spark, sf_dir):
@@ -132,14 +151,10 @@ def test_cluster_centres_are_member_means(spark, odd_dir):
     from collections import defaultdict
 
     docs = bio._docs(spark, odd_dir)
-    model, assigned = bio.fit_clusters(docs)
+    assigned = bio.fit_clusters(docs)
     centres = defaultdict(dict)
     for r in bio.cluster_centres(docs, assigned).collect():
         centres[r.cluster][r.term] = r.weight
-    vocabulary = model.stages[0].vocabulary
-    for c, fitted in enumerate(model.stages[-1].clusterCenters()):
-        for i in np.nonzero(fitted)[0][:50]:
-            assert math.isclose(centres[c][vocabulary[i]], fitted[i], rel_tol=1e-6, abs_tol=1e-9)
     members = defaultdict(list)
     for r in assigned.collect():
         members[r.cluster].append(r.uri)

@@ -31,7 +31,7 @@ def test_hot_group_aggregates_partially_before_shuffle(spark, sf_dir):
 
 def test_per_group_top_k_is_limited_before_shuffle(spark, sf_dir):
     docs = biographies._docs(spark, sf_dir)
-    _, assigned = biographies.fit_clusters(docs)
+    assigned = biographies.fit_clusters(docs)
     plan = _plan(biographies.cluster_topics(docs, assigned))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
