@@ -116,6 +116,16 @@ def house_multiple_job(spark: SparkSession, args) -> dict:
     return {"test_feature_means": _rows(means)}
 
 
+def house_comparison_job(spark: SparkSession, args) -> dict:
+    """Sale CSV files -> errors and coefficients of three price models."""
+    from tessera.plans import houses
+    from tessera.sources.delimited import read_csv_strings
+
+    models, errors = houses.compare_models(read_csv_strings(spark, args.input))
+    _write(errors, f"{args.output}/comparison")
+    return {"coefficients": _rows(houses.coefficients(spark, models)) if models else []}
+
+
 def profit_descent_job(spark: SparkSession, args) -> dict:
     """Point CSV (header, inferred types) -> logged gradient-descent steps."""
     from tessera.plans import profit
@@ -200,6 +210,15 @@ def keyword_classifier_job(spark: SparkSession, args) -> dict:
     return {"test_rows": spark.read.parquet(f"{args.output}/test_predictions").count()}
 
 
+def telling_words_job(spark: SparkSession, args) -> dict:
+    """Review CSV -> the most telling words as plain lines in rank order, usable as a vocabulary file."""
+    from tessera.plans.reviews import telling_words
+
+    words = telling_words(_reviews(spark, args.input, infer=True)).select("rank", "term").coalesce(1).sortWithinPartitions("rank")
+    words.select("term").write.mode("error").text(f"{args.output}/vocabulary")
+    return {"words": spark.read.text(f"{args.output}/vocabulary").count()}
+
+
 def vocabulary_comparison_job(spark: SparkSession, args) -> dict:
     """Review CSV with doubled-quote escaping -> held-out error of both vocabularies."""
     from tessera.plans import reviews
@@ -352,6 +371,8 @@ JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], dict]] = {
     "movie-recommendations": recommendations_job,
     "keyword-classifier": keyword_classifier_job,
     "vocabulary-comparison": vocabulary_comparison_job,
+    "telling-words": telling_words_job,
+    "house-comparison": house_comparison_job,
     "handwritten-logistic": handwritten_logistic_job,
     "text-classifier": text_classifier_job,
     "review-scores": review_scores_job,

@@ -57,30 +57,10 @@ def pair_scores(pairs: DataFrame, weights: DataFrame, left: str, right: str, key
             .withColumn(out, F.coalesce(F.col(out), F.lit(0.0))))
 
 
-# --- neighbours of chosen documents ---------------------------------------------------
+# --- neighbours -----------------------------------------------------------------------
 
-def nearest_of(weights: DataFrame, asked: DataFrame, key: str) -> DataFrame:
-    """The best other document of each ``asked`` one: (key, neighbour, score).
-
-    Only the asked documents' terms are joined, so the work grows with the
-    number of questions. Scores within the tie tolerance of the best tie, and
-    the smallest neighbour wins. Documents without a positive score are left out.
-    """
-    positive = cut_lineage(weights.where(F.col("weight") > 0).select(key, "term", "weight"))
-    questions = positive.join(asked.select(key).distinct(), key, "left_semi").select(
-        F.col(key).alias("_asked"), "term", F.col("weight").alias("_wa"))
-    scores = (positive.join(questions, "term").where(F.col(key) != F.col("_asked"))
-              .groupBy("_asked", key).agg(F.sum(F.col("weight") * F.col("_wa")).alias("score")))
-    best = scores.groupBy("_asked").agg(F.max("score").alias("_best"))
-    tied = scores.join(best, "_asked").where(F.col("score") >= F.col("_best") * (1 - TIE_TOLERANCE))
-    first = tied.groupBy("_asked").agg(F.min(F.struct(key, "score")).alias("_m"))
-    return first.select(F.col("_asked").alias(key), F.col(f"_m.{key}").alias("neighbour"), F.col("_m.score").alias("score"))
-
-
-# --- neighbours of every document -----------------------------------------------------
-
-def _likely_pairs(weights: DataFrame, limits: DataFrame, key: str, wanted: int) -> DataFrame:
-    """Exactly scored first guesses, (key, neighbour, score): a few more than ``wanted`` per document.
+def _likely_pairs(weights: DataFrame, asked: DataFrame, limits: DataFrame, key: str, wanted: int) -> DataFrame:
+    """Exactly scored first guesses, (key, neighbour, score): a few more than ``wanted`` per document in ``asked``.
 
     They come from the heaviest documents of the terms that could add most to
     a document's score. They only set the bound for the search.
@@ -90,7 +70,7 @@ def _likely_pairs(weights: DataFrame, limits: DataFrame, key: str, wanted: int)
              .select("term", F.col(key).alias("neighbour"), F.col("weight").alias("_wn")))
     by_gain = Window.partitionBy(key).orderBy(F.col("_gain").desc(), "term")
     top = limits.groupBy("term").agg(F.max("_most").alias("_most"))
-    leading = (weights.join(top, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
+    leading = (asked.join(top, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
                .withColumn("_r", F.row_number().over(by_gain)).where(F.col("_r") <= 8).select(key, "term", "weight"))
     by_part = Window.partitionBy(key).orderBy(F.col("_part").desc(), "neighbour")
     pairs = (leading.join(heavy, "term").where(F.col(key) != F.col("neighbour"))
@@ -99,10 +79,14 @@ def _likely_pairs(weights: DataFrame, limits: DataFrame, key: str, wanted: int)
     return shared_scores(pairs, weights, key, "neighbour", key, "score")
 
 
-def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, share: float = 1.0) -> DataFrame:
+def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, share: float = 1.0,
+                   asked: DataFrame | None = None) -> DataFrame:
     """For every document, the ``k`` other documents with the largest positive dot
     product, after skipping the ``offset`` best: (key, rank, neighbour, score).
 
+    With ``asked``, a table of keys, only these documents' neighbours are
+    searched, among all documents, and the work grows with their number.
+
     With ``share`` below 1 the search stops earlier: every score is exact and
     the one at each rank is at least ``share`` of the largest possible there.
     """
@@ -114,7 +98,8 @@ def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, sh
     positive = banded.select(key, "term", "weight")
     limits = cut_lineage(banded.groupBy("term", "band").agg(F.max("weight").alias("_most")))
 
-    guesses = cut_lineage(_likely_pairs(positive, limits, key, wanted))
+    own = positive if asked is None else cut_lineage(positive.join(asked.select(key).distinct(), key, "left_semi"))
+    guesses = cut_lineage(_likely_pairs(positive, own, limits, key, wanted))
     by_score = Window.partitionBy(key).orderBy(F.col("score").desc())
     bound = (guesses.withColumn("_r", F.row_number().over(by_score)).where(F.col("_r") == wanted)
              .select(key, (F.col("score") * (1 - BOUND_SLACK) / share).alias("_bound")))
@@ -122,7 +107,7 @@ def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, sh
     # Per band, a document's terms from the least they can add: those that stay below the bound
     # together cannot make a neighbour, so only the others look for candidates.
     rising = Window.partitionBy(key, "band").orderBy("_gain", "term").rowsBetween(Window.unboundedPreceding, 0)
-    needed = (positive.join(limits, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
+    needed = (own.join(limits, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
               .withColumn("_sum", F.sum("_gain").over(rising)).join(bound, key, "left")
               .withColumn("_bound", F.coalesce("_bound", F.lit(0.0))).where(F.col("_sum") >= F.col("_bound"))
               .select(key, "band", "term", F.col("weight").alias("_w"), (F.col("_sum") - F.col("_gain")).alias("_rest"), "_bound"))

@@ -166,7 +166,7 @@ def named_neighbours(docs: DataFrame, names: DataFrame) -> DataFrame:
     """Who is most like each person in ``names`` (column ``name``, matched exactly), among all documents."""
     people = docs.select("uri", "name")
     asked = people.join(names.select("name"), "name", "left_semi")
-    near = sim.nearest_of(weights_of(docs), asked, "uri").withColumnRenamed("neighbour", "neighbour_uri")
+    near = sim.top_neighbours(weights_of(docs), "uri", asked=asked).withColumnRenamed("neighbour", "neighbour_uri")
     others = people.select(F.col("uri").alias("neighbour_uri"), F.col("name").alias("neighbour_name"))
     return (near.join(asked, "uri").join(others, "neighbour_uri")
             .select(F.col("name").alias("source_name"), "uri", "neighbour_uri", "neighbour_name", "score"))

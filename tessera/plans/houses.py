@@ -8,11 +8,12 @@ dates stays several sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import DECIMAL, decimal_or_null
 from tessera.models import regression as reg
+from tessera.session import cut_lineage
 from tessera.sources.delimited import Parsed
 from tessera.sources.tables import read_table
 
@@ -229,15 +230,19 @@ def house_sales_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_sales(_sales(spark, base_dir)).rows
 
 
+def derived_columns() -> dict[str, Column]:
+    """The derived features by name."""
+    return {
+        "bedrooms_squared": F.col("bedrooms") * F.col("bedrooms"),
+        "bed_bath_rooms": F.col("bedrooms") * F.col("bathrooms"),
+        "lat_plus_long": F.col("lat") + F.col("long"),
+        "log_sqft_living": F.when(F.col("sqft_living") > 0, F.ln("sqft_living")),
+    }
+
+
 def derived_features(valid: DataFrame) -> DataFrame:
     """Squared bedrooms, bedroom-bathroom product, lat + long and log living area."""
-    return valid.select(
-        *KEY_COLUMNS,
-        (F.col("bedrooms") * F.col("bedrooms")).alias("bedrooms_squared"),
-        (F.col("bedrooms") * F.col("bathrooms")).alias("bed_bath_rooms"),
-        (F.col("lat") + F.col("long")).alias("lat_plus_long"),
-        F.when(F.col("sqft_living") > 0, F.ln("sqft_living")).alias("log_sqft_living"),
-    )
+    return valid.select(*KEY_COLUMNS, *[c.alias(n) for n, c in derived_columns().items()])
 
 
 def house_derived_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,6 +376,39 @@ def multiple_house_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_predictions(sales, fit_house_models(sales))
 
 
+COMPARED_FEATURES = {"m1": M1_FEATURES, "m2": M2_FEATURES,
+                     "m3": [*M2_FEATURES, "bedrooms_squared", "bed_bath_rooms", "lat_plus_long", "log_sqft_living"]}
+
+
+def compare_models(sales: DataFrame) -> tuple[dict, DataFrame]:
+    """Fitted models with ever more features, and their errors per data set: (model, data_set, sales, rmse, r2).
+
+    All are fitted on the same training sales; without any there is no model and no row.
+    """
+    valid = validate_sales(sales).rows
+    derived = [c.alias(n) for n, c in derived_columns().items()]
+    rows = cut_lineage(valid.select("data_set", "price", *M2_FEATURES, *derived).where(F.col("log_sqft_living").isNotNull()))
+    train = rows.where(F.col("data_set") == "train")
+    schema = "model string, data_set string, sales bigint, rmse double, r2 double"
+    if train.isEmpty():
+        return {}, sales.sparkSession.createDataFrame([], schema)
+    models = {name: (reg.least_squares(train, feats, "price"), feats) for name, feats in COMPARED_FEATURES.items()}
+    scored = rows
+    for name, (model, feats) in models.items():
+        scored = reg.least_squares_predict(model, scored, feats, name)
+    squares = F.var_pop("price") * F.count(F.lit(1))
+    errors = scored.groupBy("data_set").agg(F.count(F.lit(1)).alias("sales"), F.when(F.min("price") < F.max("price"), squares).alias("spread"), *[
+        F.sum((F.col(m) - F.col("price")) ** 2).alias(m) for m in models])
+    listed = errors.unpivot(["data_set", "sales", "spread"], list(models), "model", "sse")
+    return models, listed.select("model", "data_set", "sales", F.sqrt(F.col("sse") / F.col("sales")).alias("rmse"),
+                                 (1 - F.col("sse") / F.col("spread")).alias("r2"))
+
+
+def house_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training and test errors of price models with one, two and six features."""
+    return compare_models(_sales(spark, base_dir))[1]
+
+
 def _training_design(sales: DataFrame, features: list[str]) -> DataFrame:
     cols = ["price", *features]
     return validate_sales(sales, cols, cols).rows.where(F.col("data_set") == "train")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (ENGLISH_STOP_WORDS, FIXED_VOCABULARY, SENTIMENT_KEYWORDS, keyword_filter,
@@ -130,6 +130,23 @@ UNION ALL
 SELECT position, term, coalesce(derivative, 0.0), n * ln(0.5) FROM d, n
 """
 
+# The 193 words that best tell positive from negative reviews; scores within a relative 1e-9 tie.
+REVIEW_TELLING_WORDS_SQL = rf"""
+WITH y AS (SELECT review_id, review, CASE WHEN rating >= 4 THEN 1 ELSE 0 END AS y
+      FROM {_REVIEWS} r WHERE rating IS NOT NULL AND rating <> 3),
+n AS (SELECT sum(y)::DOUBLE AS p, sum(1 - y)::DOUBLE AS q FROM y),
+w AS (SELECT DISTINCT review_id, y, unnest(regexp_split_to_array(lower(regexp_replace(review, '[^A-Za-z0-9\s]', '', 'g')),
+      '\s+')) AS term FROM y),
+c AS (SELECT term, CAST(sum(y) AS BIGINT) AS a, CAST(sum(1 - y) AS BIGINT) AS b FROM w WHERE term <> '' GROUP BY term),
+s AS (SELECT term, a, b, sign(a * q - b * p)::INTEGER AS leaning,
+             CASE WHEN p * q * (p + q - a - b) = 0 THEN 0.0
+                  ELSE (p + q) * (a * q - b * p) ** 2 / (p * q * (a + b) * (p + q - a - b)) END AS score FROM c, n),
+t AS (SELECT *, CASE WHEN score < lag(score) OVER (ORDER BY score DESC, term) * (1 - 1e-9) THEN 1 ELSE 0 END AS step FROM s),
+g AS (SELECT *, sum(step) OVER (ORDER BY score DESC, term) AS tie FROM t)
+SELECT CAST(row_number() OVER (ORDER BY tie, term) AS INTEGER) AS rank, term, a, b, leaning, score FROM g
+QUALIFY row_number() OVER (ORDER BY tie, term) <= 193
+"""
+
 
 # --- shared steps ----------------------------------------------------------------
 
@@ -424,6 +441,38 @@ def handwritten_features(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame
     return hlr.cache_features(feats)
 
 
+def telling_words(reviews: DataFrame, k: int = 193) -> DataFrame:
+    """The ``k`` words that best tell positive from negative reviews, by the chi-square statistic.
+
+    (rank, term, positive, negative, leaning, score): a review counts once for
+    each of its words. Nearly equal scores tie and go by term. Words at the
+    cut-off that tie are narrowed down by term first, so no task sees them all.
+    """
+    rows = cut_lineage(distinct_reviews(reviews.where(F.col("rating").isNotNull() & (F.col("rating") != 3))
+                                        .select("review_id", rating_label().alias("y"), "review")))
+    p, n = rows.agg(F.coalesce(F.sum("y"), F.lit(0)).cast("double"), F.count(F.lit(1)).cast("double")).first()
+    words = rows.select("y", F.explode(F.array_distinct(split_whitespace(F.lower(strip_punctuation("review"))))).alias("term"))
+    positive, negative = F.col("positive"), F.col("negative")
+    with_word, lean = positive + negative, positive * F.lit(n - p) - negative * F.lit(p)
+    score = F.coalesce(F.try_divide(F.lit(n) * lean * lean, F.lit(p * (n - p)) * with_word * (F.lit(n) - with_word)), F.lit(0.0))
+    scored = cut_lineage(words.groupBy("term").agg(F.sum("y").cast("bigint").alias("positive"),
+                                                   F.sum(1 - F.col("y")).cast("bigint").alias("negative"))
+                         .select("term", "positive", "negative", F.signum(lean).cast("int").alias("leaning"), score.alias("score")))
+    last = scored.orderBy(F.desc("score")).limit(k).agg(F.coalesce(F.min("score"), F.lit(0.0))).first()[0]
+    tied = F.col("score") <= last * (1 + 1e-9)
+    best = scored.where(~tied).union(scored.where(tied & (F.col("score") >= last * (1 - 1e-9))).orderBy("term").limit(k))
+    falling = Window.orderBy(F.desc("score"), "term")  # at most 2k rows
+    step = F.coalesce((F.col("score") < F.lag("score").over(falling) * (1 - 1e-9)).cast("int"), F.lit(0))
+    return (best.withColumn("_step", step).withColumn("_tie", F.sum("_step").over(falling))
+            .withColumn("rank", F.row_number().over(Window.orderBy("_tie", "term"))).where(F.col("rank") <= k)
+            .select("rank", "term", "positive", "negative", "leaning", "score"))
+
+
+def review_telling_words(spark: SparkSession, base_dir: str, k: int = 193) -> DataFrame:
+    """An ordered vocabulary for the hand-written sentiment model."""
+    return telling_words(_review_rows(spark, base_dir), k)
+
+
 def handwritten_fit(spark: SparkSession, base_dir: str, step: float = 1e-7, iterations: int = 10):
     """Fit the hand-written model; returns (vocabulary, features, result)."""
     vocab = _vocabulary(spark, base_dir)

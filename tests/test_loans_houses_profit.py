@@ -117,3 +117,29 @@ def test_risk_tree_probabilities_are_training_shares(spark, odd_dir):
             groups[r.probability].append(r.safe_loans == 1)
     assert len(rows) == len({r.id for r in rows}) and len(groups) > 1
     assert all(abs(sum(g) / len(g) - p) < 1e-12 for p, g in groups.items())
+
+
+def test_model_comparison_equals_numpy(spark, sf_dir):
+    import numpy as np
+
+    sales = houses._sales(spark, sf_dir)
+    models, errors = houses.compare_models(sales)
+    got = {(r.model, r.data_set): (r.sales, r.rmse, r.r2) for r in errors.collect()}
+    derived = [c.alias(n) for n, c in houses.derived_columns().items()]
+    rows = houses.validate_sales(sales).rows.select("data_set", "price", "sqft_living", "sqft_living15", *derived)
+    data = rows.where("log_sqft_living is not null").toPandas()
+    train = data[data.data_set == "train"]
+    assert len(got) == 6
+    for name, feats in houses.COMPARED_FEATURES.items():
+        # Centred and scaled, which changes no prediction but the rounding.
+        mean, std = train[feats].mean(), train[feats].std()
+        design = {s: np.column_stack([np.ones((data.data_set == s).sum()), (data[data.data_set == s][feats] - mean) / std])
+                  for s in ("train", "test")}
+        weights = np.linalg.lstsq(design["train"], train.price, rcond=None)[0]
+        for side, x in design.items():
+            price = data[data.data_set == side].price
+            sse = ((x @ weights - price) ** 2).sum()
+            want = (len(price), (sse / len(price)) ** 0.5, 1 - sse / ((price - price.mean()) ** 2).sum())
+            assert got[name, side] == pytest.approx(want, rel=1e-6)
+    assert got["m3", "train"][1] <= got["m2", "train"][1] <= got["m1", "train"][1]
+    assert houses.compare_models(sales.where("data_set = 'test'"))[1].count() == 0

@@ -142,3 +142,15 @@ def test_keyword_coefficients_match_predictions(spark, sf_dir):
     for r in rv.keyword_sentiment_classifier(spark, sf_dir).limit(50).collect():
         s = coef["intercept"] + sum(coef[t] for t in r.cleansed.split(" "))
         assert math.isclose(r.probability, 1 / (1 + math.exp(-s)), rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "sf_dir", "odd_dir"])
+def test_telling_words_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(rv.review_telling_words(spark, base), duckdb_rows(base, rv.REVIEW_TELLING_WORDS_SQL), rel=1e-9)
+
+
+def test_telling_words_without_reviews(spark):
+    rows = spark.createDataFrame([(1, "good", 5), (2, "good fine", 4), (3, None, 3)], "review_id int, review string, rating int")
+    assert [(r.rank, r.term, r.leaning, r.score) for r in rv.telling_words(rows).collect()] == [(1, "fine", 0, 0.0), (2, "good", 0, 0.0)]
+    assert rv.telling_words(rows.limit(0)).count() == 0
