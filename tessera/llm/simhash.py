@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.broadcasts import counted_side
 from tessera.llm.components import connected_components
 from tessera.llm.rows import map_rows
 from tessera.session import cut_lineage
@@ -168,10 +169,14 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """Keep one row of each near-duplicate group: the smallest key, nulls last, whole row otherwise."""
     digest = "__row_digest"
     marked = docs.withColumn(digest, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
-    groups = near_duplicate_groups(marked, text, (key, digest), shingle, radius)
-    first = groups.groupBy("near_group").agg(
-        F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("id"), F.col(digest).alias("d"))).alias("m"))
-    kept = first.select(F.col("m.id").alias("__kept_id"), F.col("m.d").alias("__kept_digest"))
+    groups = near_duplicate_groups(marked, text, (key, digest), shingle, radius).withColumnsRenamed({key: "__id", digest: "__digest"})
+    rows = groups.groupBy("near_group", "__id", "__digest").agg(F.count(F.lit(1)).alias("copies"))
+    order = F.struct(F.col("__id").isNull().alias("none"), F.col("__id").alias("id"), F.col("__digest").alias("d"))
+    first = rows.groupBy("near_group").agg(F.min(order).alias("first"))
+    # Most groups have one row, so the few that go are looked up rather than all that stay.
+    gone = counted_side(rows.join(first, "near_group").withColumn("stays", order == F.col("first"))
+                        .where(~F.col("stays") | (F.col("copies") > 1)).select("__id", "__digest", "stays"))
+    same = (F.col(digest) == F.col("__digest")) & F.col(key).eqNullSafe(F.col("__id"))
     # Rows equal in every column share id and digest; one of them stays.
-    return (marked.join(kept, (F.col(digest) == F.col("__kept_digest")) & F.col(key).eqNullSafe(F.col("__kept_id")))
-            .dropDuplicates([digest, key]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    equal = marked.join(counted_side(gone.where("stays")), same, "left_semi").dropDuplicates([digest, key])
+    return marked.join(gone, same, "left_anti").unionByName(equal).select(*[F.col(f"`{c}`") for c in docs.columns])
