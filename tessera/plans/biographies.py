@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import tokenize
 from tessera.models import similarity as sim
 from tessera.models.clustering import k_means
 from tessera.sources.tables import read_table
