@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import (CountVectorizer, CountVectorizerModel, HashingTF, RegexTokenizer, SQLTransformer,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (CountVectorizerModel, HashingTF, RegexTokenizer, SQLTransformer, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1 << 18  # of hashed terms, and the largest learned vocabulary
+DEFAULT_BUCKETS = 1 << 18  # of hashed terms, and the longest ranked vocabulary
 
 
 def null_text_to_empty(text_col: str, out_col: str = "_text") -> SQLTransformer:
@@ -56,13 +56,6 @@ def keyword_count_model(train: DataFrame, tokens_col: str, keywords: list[str],
     return pipe.fit(train)
 
 
-def learned_vocabulary_model(train: DataFrame, tokens_col: str, label: str = "label") -> PipelineModel:
-    """Counts of every token seen in training rows, then unpenalised logistic regression."""
-    cv = CountVectorizer(inputCol=tokens_col, outputCol="features", vocabSize=1 << 30, minDF=1.0)
-    pipe = Pipeline(stages=[cv, unpenalised_logistic(label=label)])
-    return pipe.fit(train)
-
-
 def text_chain(text_col: str, keywords: list[str], label: str = "label") -> Pipeline:
     """Tokenizer, keyword counts and logistic regression as one refittable chain."""
     return Pipeline(stages=[

@@ -17,6 +17,7 @@ from tessera.functions.text import (ENGLISH_STOP_WORDS, FIXED_VOCABULARY, SENTIM
 from tessera.models import classification as clf
 from tessera.models.classification import DEFAULT_BUCKETS
 from tessera.models import logistic as hlr
+from tessera.models.term_logistic import fit_terms, predict_terms
 from tessera.operators.metrics import classification_error, exact_roc_auc
 from tessera.operators.numbering import consecutive_row_numbers
 from tessera.operators.splits import fold_of, split_side
@@ -353,15 +354,20 @@ def compare_vocabularies(spark: SparkSession, reviews: DataFrame, seed: int = 1,
     rows = cut_lineage(rated.select("review_id", "label", tokenize("review").alias("tokens")))
     side = split_side(["review_id"], test_fraction, seed)
     train, test = rows.where(side == "train"), rows.where(side == "test")
-    models = {
-        "learned": clf.learned_vocabulary_model(train, "tokens"),
-        "fixed": clf.keyword_count_model(train, "tokens", FIXED_VOCABULARY),
+
+    def counts(part: DataFrame) -> DataFrame:
+        return (part.select("review_id", F.explode("tokens").alias("term"))
+                .groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("count")))
+
+    learned = fit_terms(counts(train), train.select("review_id", F.col("label").alias("y")), "review_id")
+    predicted = {
+        "learned": predict_terms(learned, counts(test), test, "review_id"),
+        "fixed": clf.keyword_count_model(train, "tokens", FIXED_VOCABULARY).transform(test)
+        .withColumn("prediction", F.col("prediction").cast("int")),
     }
-    parts = []
-    for name, model in models.items():
-        pred = model.transform(test).withColumn("prediction", F.col("prediction").cast("int"))
-        parts.append(classification_error(pred, "label", "prediction")
-                     .select(F.lit(name).alias("model"), "wrong", "total", "error_rate", "accuracy"))
+    parts = [classification_error(scored, "label", "prediction")
+             .select(F.lit(name).alias("model"), "wrong", "total", "error_rate", "accuracy")
+             for name, scored in predicted.items()]
     return parts[0].unionByName(parts[1])
 
 
