@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import rmse
+from tessera.operators.numbering import consecutive_row_numbers
 from tessera.session import checkpoint_root, cut_lineage
 
 
@@ -31,27 +36,97 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs).withColumn("prediction", F.col("prediction").cast("float"))
 
 
-def recommend_unrated(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "user_id",
-                      item: str = "movie_id") -> DataFrame:
+def _score_block(ids: np.ndarray, factors: np.ndarray, user: str, k: int):
+    """A function for ``mapInPandas`` that merges each user's best so far with a block of items."""
+    rows = max(1, (1 << 22) // len(ids))  # users at a time, so that their scores take 16 MB
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                part = batch.iloc[at:at + rows]
+                scores = np.stack(part["features"].to_numpy()) @ factors.T
+                items, predictions = [], []
+                for row, rated, known, best in zip(scores, part["_rated"], part["items"], part["predictions"]):
+                    if rated is not None:
+                        row[np.asarray(rated, dtype=np.int64)] = -np.inf
+                    top = np.argpartition(-row, k - 1)[:k] if len(row) > k else np.arange(len(row))
+                    top = top[np.isfinite(row[top])]
+                    found, values = np.concatenate([known, ids[top]]), np.concatenate([best, row[top]])
+                    order = np.lexsort((found, -values))[:k]
+                    items.append(found[order].astype(np.int32))
+                    predictions.append(values[order].astype(np.float32))
+                yield pd.DataFrame({user: part[user], "features": part["features"], "items": items, "predictions": predictions})
+
+    return score
+
+
+def recommend_unrated(model: ALSModel, pairs: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id",
+                      asked: DataFrame | None = None, block: int = 1024) -> DataFrame:
     """Every user's ``k`` best items without a rating of theirs: (user, rank, item, prediction).
 
-    Whoever rated n items finds k others among the best k + n. Users are
-    asked for in groups of like n, so the lists grow with the ratings only.
+    A prediction is at most the product of both factors' lengths. So items
+    come in blocks of falling length, and a user is done once the next block
+    can't beat the last of their ``k``. Blocks double in size, up to 65,536
+    items. ``asked`` names the users, if not all of ``pairs``; those unknown
+    to the model get no rows.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, v: total + v * v))
+    ranked = cut_lineage(consecutive_row_numbers(model.itemFactors.select(F.col("id").alias(item), "features", length.alias("_length")),
+                                                 [F.col("_length").desc(), F.col(item).asc()], "_place"))
+    factors = model.userFactors.select(F.col("id").alias(user), "features")
+    open_users = cut_lineage(factors.join((pairs if asked is None else asked).select(user).distinct(), user).select(
+        user, "features", F.array().cast("array<int>").alias("items"), F.array().cast("array<float>").alias("predictions")))
+    done, start = open_users.limit(0), 0
+    while rows := ranked.where(F.col("_place").between(start + 1, start + block + 1)).orderBy("_place").collect():
+        rows, after = rows[:block], rows[block:]
+        places = ranked.where(F.col("_place").between(start + 1, start + block)).select(
+            item, (F.col("_place") - start - 1).cast("int").alias("_at"))
+        rated = pairs.join(F.broadcast(places), item).groupBy(user).agg(F.collect_set("_at").alias("_rated"))
+        score = _score_block(np.array([r[item] for r in rows]), np.array([r["features"] for r in rows], dtype=np.float32), user, k)
+        scored = cut_lineage(open_users.join(rated, user, "left").mapInPandas(score, open_users.schema))
+        if not after:
+            done = done.union(scored)
+            break
+        within_reach = length * F.lit(after[0]["_length"] * (1 + 1e-5))
+        finished = (F.size("predictions") == k) & (F.array_min("predictions") > within_reach)
+        done, open_users = done.union(scored.where(finished)), scored.where(~finished)
+        if open_users.isEmpty():
+            break
+        start, block = start + block, min(2 * block, 1 << 16)
+    return (done.select(user, F.posexplode(F.arrays_zip("items", "predictions")).alias("_at", "_r"))
+            .select(user, (F.col("_at") + 1).alias("rank"), F.col("_r.items").alias(item), F.col("_r.predictions").alias("prediction")))
+
+
+def held_out_hits(rated: DataFrame, k: int = 10, liked: float = 4.0, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """One row: how often a model, and plain popularity, recommend the item that a user liked last.
+
+    ``rated`` has one row per user and item, with ``rating`` and ``ts``. Users
+    with two ratings and one of ``liked`` or more are tested: the latest such
+    rating (equal times: the larger item) is kept from the training rows. Both
+    sides recommend ``k`` items that others rated and the user did not. An item
+    that nobody else rated is a miss.
     """
-    level = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
-    users = cut_lineage(pairs.groupBy(user).agg(level.alias("_level")))
-    best = None
-    for (power,) in users.select("_level").distinct().orderBy("_level").collect():
-        part = model.recommendForUserSubset(users.where(F.col("_level") == power), k + 2 ** power)
-        best = part if best is None else best.unionByName(part)
-    if best is None:
-        return pairs.select(user, F.lit(0).alias("rank"), item, F.lit(0.0).cast("float").alias("prediction")).limit(0)
-    listed = best.select(user, F.explode("recommendations").alias("_r")).select(
-        user, F.col(f"_r.{item}").alias(item), F.col("_r.rating").alias("prediction"))
-    order = Window.partitionBy(user).orderBy(F.col("prediction").desc(), F.col(item))
-    return (listed.join(pairs.select(user, item), [user, item], "left_anti")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(user, "rank", item, "prediction"))
+    rated = cut_lineage(rated.select(user, item, "rating", "ts"))
+    last = F.max(F.when(F.col("rating") >= liked, F.struct("ts", item)))
+    held = cut_lineage(rated.groupBy(user).agg(last.alias("_last"), F.count(F.lit(1)).alias("_n"))
+                       .where((F.col("_n") > 1) & F.col("_last").isNotNull()).select(user, F.col(f"_last.{item}").alias(item)))
+    train = cut_lineage(rated.join(held, [user, item], "left_anti"))
+    if held.isEmpty():
+        users, by_model, by_popularity = 0, 0, 0
+    else:
+        users = held.count()
+        by_model = recommend_unrated(fit_als(train, user, item), train, k, user, item, held).join(held, [user, item]).count()
+        # The held item's place among the user's candidates is its place among all, less the more popular ones they rated.
+        counts = train.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
+        places = cut_lineage(consecutive_row_numbers(counts, [F.col("_n").desc(), F.col(item).asc()], "_place").select(item, "_place"))
+        wanted = held.join(places, item).select(user, F.col("_place").alias("_held"))
+        ahead = (train.join(wanted, user).join(places, item).groupBy(user, "_held")
+                 .agg(F.count_if(F.col("_place") < F.col("_held")).alias("_rated")))
+        by_popularity = ahead.where(F.col("_held") - F.col("_rated") <= k).count()
+    rate = [hits / users if users else None for hits in (by_model, by_popularity)]
+    return rated.sparkSession.createDataFrame(
+        [(users, by_model, by_popularity, *rate)],
+        "users bigint, model_hits bigint, popular_hits bigint, model_rate double, popular_rate double")
 
 
 def split_report(name: str, pairs: DataFrame, scored: DataFrame, rating: str = "rating") -> DataFrame:

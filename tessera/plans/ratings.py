@@ -178,3 +178,8 @@ def movie_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     """The ten unrated movies each user is predicted to rate highest, by a model of all ratings."""
     rated = cut_lineage(pairs(spark, base_dir))
     return recommend.recommend_unrated(recommend.fit_als(rated), rated, k)
+
+
+def movie_recommendation_hits(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """How often the model, and the most-rated movies, include the movie each user liked last."""
+    return recommend.held_out_hits(latest_rating_per_pair(ratings(spark, base_dir)), k)

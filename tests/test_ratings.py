@@ -94,7 +94,8 @@ def test_new_files_are_seen_by_the_next_query(spark, tmp_path):
     assert rows() == 192
 
 
-def test_recommendations_are_the_best_unrated(spark):
+@pytest.mark.parametrize("block", [3, 1024])
+def test_recommendations_are_the_best_unrated(spark, block):
     import numpy as np
 
     from tessera.models import recommend
@@ -107,7 +108,7 @@ def test_recommendations_are_the_best_unrated(spark):
     users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
     movies = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
     got = {}
-    for r in recommend.recommend_unrated(model, rated, k=4).collect():
+    for r in recommend.recommend_unrated(model, rated, k=4, block=block).collect():
         got.setdefault(r.user_id, {})[r["rank"]] = (r.movie_id, r.prediction)
     seen = {(u, m) for u, m, _ in rows}
     for u, factors in users.items():
@@ -117,3 +118,36 @@ def test_recommendations_are_the_best_unrated(spark):
         assert all((u, m) not in seen for m, _ in mine.values())
         assert np.allclose([mine[i + 1][1] for i in range(len(open_))], open_, atol=1e-4)
     assert 9 not in got
+
+
+def test_held_out_hits(spark):
+    from tessera.models import recommend
+
+    # Made-up ratings; user 90 has one rating only, user 91 likes nothing, movie 500 has a single rating.
+    rows = [(u, m, float((u * m) % 5 + 1), (u * 31 + m * 17) % 7) for u in range(1, 25) for m in range(40) if (u * m + u) % 3]
+    rows += [(90, 1, 5.0, 1), (91, 1, 2.0, 1), (91, 2, 1.0, 1), (92, 500, 5.0, 9), (92, 3, 5.0, 1)]
+    rated = spark.createDataFrame(rows, "user_id int, movie_id int, rating float, ts bigint")
+    by_user = {}
+    for u, m, r, ts in rows:
+        by_user.setdefault(u, []).append((ts, m, r))
+    held = {u: max((ts, m) for ts, m, r in seen if r >= 4)[1] for u, seen in by_user.items()
+            if len(seen) > 1 and any(r >= 4 for _, _, r in seen)}
+    train = [(u, m, r) for u, m, r, _ in rows if held.get(u) != m]
+    n = {}
+    for _, m, _ in train:
+        n[m] = n.get(m, 0) + 1
+    model = recommend.fit_als(spark.createDataFrame(train, "user_id int, movie_id int, rating float"))
+    users = {r.id: r.features for r in model.userFactors.collect()}
+    movies = {r.id: r.features for r in model.itemFactors.collect()}
+    popular = modelled = 0
+    for u, m in held.items():
+        own = {x for v, x, _ in train if v == u}
+        free = [x for x in n if x not in own]
+        popular += m in sorted(free, key=lambda x: (-n[x], x))[:5]
+        modelled += m in sorted(free, key=lambda x: -sum(a * b for a, b in zip(users[u], movies[x])))[:5]
+    got = recommend.held_out_hits(rated, k=5).first()
+    assert (got.users, got.popular_hits) == (len(held), popular) and 0 < popular < len(held)
+    assert abs(got.model_hits - modelled) <= 1  # the fit's sums depend on the order of rows
+    assert got.model_rate == got.model_hits / got.users and got.popular_rate == popular / len(held)
+    none = recommend.held_out_hits(rated.where("user_id > 89 AND user_id < 92")).first()
+    assert tuple(none) == (0, 0, 0, None, None)
