@@ -120,6 +120,32 @@ def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, sh
     return _ranked(shared_scores(pairs, positive, key, "neighbour", key, "score"), key, k, offset)
 
 
+def near_neighbours(weights: DataFrame, key: str, k: int = 1, terms: int = 16, heaviest: int = 32,
+                    rescored: int = 12) -> DataFrame:
+    """Near-best neighbours by an index of each term's heaviest documents: (key, rank, neighbour, score).
+
+    A large dot product needs large weights on shared terms. So each document
+    looks up the ``heaviest`` documents of the ``terms`` that can add most to
+    its score, and the ``rescored`` best by these terms get their exact score.
+    The work per document is bounded, so it grows with their number only.
+    Every document with a positive score to another one finds a neighbour.
+    """
+    positive = cut_lineage(weights.where(F.col("weight") > 0).select(key, "term", "weight"))
+    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col(key))
+    index = cut_lineage(positive.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= heaviest)
+                        .select("term", F.col(key).alias("neighbour"), F.col("weight").alias("_wn"), "_r"))
+    # The second heaviest document: terms of one document only lead nowhere.
+    limits = index.where(F.col("_r") == 2).select("term", F.col("_wn").alias("_most"))
+    by_gain = Window.partitionBy(key).orderBy((F.col("weight") * F.col("_most")).desc(), "term")
+    leading = (positive.join(limits, "term").withColumn("_l", F.row_number().over(by_gain))
+               .where(F.col("_l") <= terms).select(key, "term", "weight"))
+    by_part = Window.partitionBy(key).orderBy(F.col("_part").desc(), "neighbour")
+    pairs = (leading.join(index, "term").where(F.col(key) != F.col("neighbour"))
+             .groupBy(key, "neighbour").agg(F.sum(F.col("weight") * F.col("_wn")).alias("_part"))
+             .withColumn("_p", F.row_number().over(by_part)).where(F.col("_p") <= max(k, rescored)).select(key, "neighbour"))
+    return _ranked(shared_scores(pairs, positive, key, "neighbour", key, "score"), key, k, 0)
+
+
 def _ranked(scores: DataFrame, key: str, k: int, offset: int) -> DataFrame:
     """Ranks ``offset + 1`` to ``offset + k`` by score; nearly equal scores tie and go by neighbour."""
     falling = Window.partitionBy(key).orderBy(F.col("score").desc(), "neighbour")

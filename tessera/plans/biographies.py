@@ -177,9 +177,10 @@ def bio_named_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     return named_neighbours(_docs(spark, base_dir), requests.select(F.col("source_name").alias("name")))
 
 
-def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str, share: float = 0.9) -> DataFrame:
-    """Another biography per biography whose exact score is at least ``share`` of the best one."""
-    return top_k_neighbours(_docs(spark, base_dir), k=1, share=share).select("uri", "neighbour_uri", "score")
+def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A near-best other biography per biography with its exact score, for work that grows with their number only."""
+    near = sim.near_neighbours(weights_of(_docs(spark, base_dir)), "uri")
+    return near.select("uri", F.col("neighbour").alias("neighbour_uri"), "score")
 
 
 def fit_clusters(docs: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20) -> DataFrame:

@@ -78,14 +78,36 @@ def test_nearest_neighbour_never_self(spark, odd_dir, brute):
 
 
 @pytest.mark.parametrize("share", [0.9, 0.5])
-def test_approx_is_near_best(spark, odd_dir, brute, share):
-    rows = bio.bio_nearest_neighbour_approx(spark, odd_dir, share).collect()
+def test_share_of_the_best_score_is_kept(spark, odd_dir, brute, share):
+    rows = bio.top_k_neighbours(bio._docs(spark, odd_dir), k=1, share=share).collect()
     assert {r.uri for r in rows} == {q for q, row in brute.items() if row} and len(rows) == len({r.uri for r in rows})
     for r in rows:
         assert r.uri != r.neighbour_uri and math.isclose(r.score, brute[r.uri][r.neighbour_uri], rel_tol=1e-9)
         assert r.score >= share * max(brute[r.uri].values()) * (1 - 1e-9)
 
 
+def test_approx_finds_near_best(spark, odd_dir, brute):
+    rows = bio.bio_nearest_neighbour_approx(spark, odd_dir).collect()
+    assert {r.uri for r in rows} == {q for q, row in brute.items() if row} and len(rows) == len({r.uri for r in rows})
+    assert all(r.uri != r.neighbour_uri and math.isclose(r.score, brute[r.uri][r.neighbour_uri], rel_tol=1e-9) for r in rows)
+    near = sum(r.score >= 0.9 * max(brute[r.uri].values()) for r in rows)
+    assert near >= 0.95 * len(rows)
+
+
+def test_index_reaches_every_document_with_a_shared_word(spark):
+    from tessera.models.similarity import near_neighbours
+
+    # Made-up weights: one word in all documents, words of one document only, and a pair with a light shared word.
+    rows = [(f"d{i:02}", "all", 1.0 + i / 100) for i in range(50)] + [(f"d{i:02}", f"own{i}", 9.0) for i in range(50)]
+    rows += [("x", "rare", 0.1), ("y", "rare", 0.2), ("z", "alone", 5.0), ("v", "all", 0.0)]
+    weights = spark.createDataFrame(rows, "id string, term string, weight double")
+    got = {r.id: r for r in near_neighbours(weights, "id", terms=1, heaviest=2, rescored=1).collect()}
+    assert set(got) == {f"d{i:02}" for i in range(50)} | {"x", "y"}
+    assert got["x"].neighbour == "y" and got["d49"].neighbour == "d48"
+    assert all(got[f"d{i:02}"].neighbour == "d49" for i in range(49))
+    assert near_neighbours(weights.limit(0), "id").count() == 0
+
+
 def test_neighbours_of_long_short_and_equal_documents(spark):
     # Made-up texts: copies that tie, one very long text, one without shared words, an empty and a null one.
     texts = {"a": "red fox", "b": "red fox", "c": "red fox", "d": "blue fox", "e": "alone", "f": "", "g": None,
