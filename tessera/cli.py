@@ -190,6 +190,17 @@ def recommendations_job(spark: SparkSession, args) -> dict:
     return {"recommendations": spark.read.parquet(f"{args.output}/recommendations").count()}
 
 
+def similar_movies_job(spark: SparkSession, args) -> dict:
+    """Rating lines -> for every movie the ten that the same users rate most alike."""
+    from tessera.models import recommend
+    from tessera.sources.ratings import latest_rating_per_pair, parse_rating_lines
+    from tessera.sources.tables import read_text_lines
+
+    rows = parse_rating_lines(read_text_lines(spark, args.input)).rows
+    _write(recommend.similar_items(latest_rating_per_pair(rows)), f"{args.output}/similar_movies")
+    return {"similar_movies": spark.read.parquet(f"{args.output}/similar_movies").count()}
+
+
 # --- reviews --------------------------------------------------------------------------
 
 def _reviews(spark: SparkSession, path: str, infer: bool) -> DataFrame:
@@ -369,6 +380,7 @@ JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], dict]] = {
     "ratings-ingest": ratings_ingest_job,
     "als": als_job,
     "movie-recommendations": recommendations_job,
+    "similar-movies": similar_movies_job,
     "keyword-classifier": keyword_classifier_job,
     "vocabulary-comparison": vocabulary_comparison_job,
     "telling-words": telling_words_job,

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import rmse
@@ -129,6 +129,64 @@ def held_out_hits(rated: DataFrame, k: int = 10, liked: float = 4.0, user: str =
         "users bigint, model_hits bigint, popular_hits bigint, model_rate double, popular_rate double")
 
 
+def _block_products(item: str):
+    """A function for ``applyInPandas``: summed products of the items of two blocks over some users."""
+    def products(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        first, second = (np.unique(rows[item][rows["_block"] == b]) for b in key[:2])
+        total = np.zeros((len(first), len(second)))
+        user = rows["_user"].astype("category").cat.codes.to_numpy()
+        items, blocks, values = rows[item].to_numpy(), rows["_block"].to_numpy(), rows["_value"].to_numpy()
+        for start in range(0, int(user.max()) + 1, 4096):  # users at a time, so that a matrix stays small
+            sides = []
+            for ids, block in zip((first, second), key[:2]):
+                own = (blocks == block) & (user >= start) & (user < start + 4096)
+                side = np.zeros((4096, len(ids)))
+                side[user[own] - start, np.searchsorted(ids, items[own])] = values[own]
+                sides.append(side)
+            total += sides[0].T @ sides[1]
+        a, b = np.nonzero(total)
+        found = pd.DataFrame({"_a": first[a], "_b": second[b], "_sum": total[a, b]})
+        return found[found["_a"] < found["_b"]] if key[0] == key[1] else found
+
+    return products
+
+
+def similar_items(pairs: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id",
+                  block: int = 1024, rows_per_task: int = 1 << 20) -> DataFrame:
+    """The ``k`` items that the same users rate most alike: (item, rank, similar_<item>, score).
+
+    The score is the cosine of both items' ratings, each less its user's mean.
+    Scores within 1e-9 tie and go by item; only positive ones count. Items are
+    hashed into blocks and users into parts, and a task multiplies two blocks
+    for one part. So users with very many ratings do not yield a row for every
+    two of them, and only one sum for each two items leaves a task.
+    """
+    rated = pairs.select(F.col(user).alias("_user"), item, F.col("rating").cast("double").alias("_r"))
+    means = rated.groupBy("_user").agg(F.avg("_r").alias("_mean"))
+    apart = cut_lineage(rated.join(means, "_user").select("_user", item, (F.col("_r") - F.col("_mean")).alias("_d")))
+    lengths = apart.groupBy(item).agg(F.sqrt(F.sum(F.col("_d") * F.col("_d"))).alias("_length")).where(F.col("_length") > 1e-9)
+    ratings, items = apart.agg(F.count(F.lit(1)), F.approx_count_distinct(item)).first()
+    blocks = -(-items // block) or 1
+    parts = max(apart.sparkSession.sparkContext.defaultParallelism // blocks ** 2, 2 * ratings // (blocks * rows_per_task)) + 1
+    own = F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int")
+    spread = (apart.join(lengths, item)
+              .select("_user", item, (F.col("_d") / F.col("_length")).alias("_value"), own.alias("_block"),
+                      F.pmod(F.xxhash64("_user"), F.lit(parts)).cast("int").alias("_part"))
+              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+              .withColumn("_first", F.least("_block", "_other")).withColumn("_second", F.greatest("_block", "_other")))
+    kind = dict(pairs.dtypes)[item]
+    sums = (spread.groupBy("_first", "_second", "_part").applyInPandas(_block_products(item), f"_a {kind}, _b {kind}, _sum double")
+            .groupBy("_a", "_b").agg(F.sum("_sum").alias("score")).where(F.col("score") > 1e-9))
+    similar = f"similar_{item}"
+    both = sums.select(F.inline(F.array(F.struct(F.col("_a").alias(item), F.col("_b").alias(similar), "score"),
+                                        F.struct(F.col("_b").alias(item), F.col("_a").alias(similar), "score"))))
+    falling = Window.partitionBy(item).orderBy(F.col("score").desc(), similar)
+    lower = F.coalesce((F.col("score") < F.lag("score").over(falling) - 1e-9).cast("int"), F.lit(0))
+    return (both.withColumn("_lower", lower).withColumn("_tie", F.sum("_lower").over(falling))
+            .withColumn("rank", F.row_number().over(Window.partitionBy(item).orderBy("_tie", similar)))
+            .where(F.col("rank") <= k).select(item, "rank", similar, "score"))
+
+
 def split_report(name: str, pairs: DataFrame, scored: DataFrame, rating: str = "rating") -> DataFrame:
     """One row: split, rows, scored, dropped (unseen user or item) and RMSE over scored rows."""
     rows = pairs.count()

@@ -74,6 +74,21 @@ SELECT CAST(count(*) AS BIGINT) AS pairs, CAST(count(DISTINCT p.movie_id) AS BIG
 FROM p JOIN m USING (movie_id)
 """
 
+# The ten movies most alike by the cosine of ratings less their user's mean; scores within 1e-9 tie.
+MOVIE_SIMILAR_MOVIES_SQL = f"""
+WITH d AS (SELECT user_id, movie_id, rating::DOUBLE - avg(rating::DOUBLE) OVER (PARTITION BY user_id) AS d FROM ({_LATEST}) p),
+n AS (SELECT movie_id, sqrt(sum(d * d)) AS n FROM d GROUP BY movie_id),
+s AS (SELECT a.movie_id AS a, b.movie_id AS b, sum(a.d * b.d) AS s
+      FROM d a JOIN d b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY a.movie_id, b.movie_id),
+c AS (SELECT a, b, s / (x.n * y.n) AS score FROM s JOIN n x ON x.movie_id = a JOIN n y ON y.movie_id = b
+      WHERE x.n > 1e-9 AND y.n > 1e-9),
+t AS (SELECT *, CASE WHEN score < lag(score) OVER (PARTITION BY a ORDER BY score DESC, b) - 1e-9 THEN 1 ELSE 0 END AS lower
+      FROM c WHERE score > 1e-9),
+g AS (SELECT *, sum(lower) OVER (PARTITION BY a ORDER BY score DESC, b) AS tie FROM t)
+SELECT a AS movie_id, CAST(row_number() OVER (PARTITION BY a ORDER BY tie, b) AS INTEGER) AS rank, b AS similar_movie_id, score
+FROM g QUALIFY row_number() OVER (PARTITION BY a ORDER BY tie, b) <= 10
+"""
+
 
 def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ratings, one per distinct valid rating line."""
@@ -183,3 +198,8 @@ def movie_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> Da
 def movie_recommendation_hits(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """How often the model, and the most-rated movies, include the movie each user liked last."""
     return recommend.held_out_hits(latest_rating_per_pair(ratings(spark, base_dir)), k)
+
+
+def movie_similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every movie the ten that the same users rate most alike."""
+    return recommend.similar_items(pairs(spark, base_dir), k)

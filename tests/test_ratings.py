@@ -13,6 +13,7 @@ CASES = [
     (rt.rating_value_distribution, rt.RATING_VALUE_DISTRIBUTION_SQL),
     (rt.rating_good_labels, rt.RATING_GOOD_LABELS_SQL),
     (rt.rating_item_mean_rmse, rt.RATING_ITEM_MEAN_RMSE_SQL),
+    (rt.movie_similar_movies, rt.MOVIE_SIMILAR_MOVIES_SQL),
 ]
 
 
@@ -151,3 +152,17 @@ def test_held_out_hits(spark):
     assert got.model_rate == got.model_hits / got.users and got.popular_rate == popular / len(held)
     none = recommend.held_out_hits(rated.where("user_id > 89 AND user_id < 92")).first()
     assert tuple(none) == (0, 0, 0, None, None)
+
+
+def test_similar_items_in_several_blocks(spark):
+    from tessera.models.recommend import similar_items
+
+    # Made-up ratings; user 1 rated everything, user 50 gives every movie the same.
+    rows = [(u, m, float((u * m + m) % 5 + 1)) for u in range(1, 40) for m in range(30) if u == 1 or (u + m) % 3]
+    rows += [(50, m, 4.0) for m in range(30)] + [(50, 99, 4.0)]
+    rated = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
+    one = {(r.movie_id, r["rank"]): (r.similar_movie_id, round(r.score, 9)) for r in similar_items(rated, 5).collect()}
+    many = {(r.movie_id, r["rank"]): (r.similar_movie_id, round(r.score, 9))
+            for r in similar_items(rated, 5, block=7, rows_per_task=50).collect()}
+    assert one == many and len(one) > 100 and not any(m == 99 for m, _ in one)
+    assert similar_items(rated.limit(0)).count() == 0
