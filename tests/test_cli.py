@@ -115,6 +115,7 @@ def test_loan_risk_tree_job(spark, raw, tmp_path):
 def test_recommendations_job(spark, raw, tmp_path):
     out = cli.main(["movie-recommendations", "--input", str(raw / "ratings"), "--output", str(tmp_path)])
     assert out["recommendations"] > 0
+    assert cli.main(["similar-movies", "--input", str(raw / "ratings"), "--output", str(tmp_path)])["similar_movies"] > 0
 
 
 def test_readings_publish_job(spark, odd_dir, tmp_path):
