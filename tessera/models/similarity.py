@@ -3,19 +3,24 @@
 Weights are a table (doc, term, tf, df, weight). Pair scores join two
 documents' weights on term, so only shared terms are touched.
 
-The nearest neighbours of every document are searched without comparing all
-pairs. A few likely neighbours, scored exactly, give each document a bound that
-others have to beat. Terms that could not lift a score over it, even together,
-are left out of the search, which spares the common words. What is found gets
-an exact score.
+A dot product is at most the product of both documents' lengths. So the nearest
+neighbours are searched among the longest documents first, and a document is
+done once those left are too short to beat what it found. Documents are compared
+in chunks by matrix products, so that no pair of them becomes a row before it is
+known to be among the best of its chunk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokenize
+from tessera.operators.numbering import running_total
 from tessera.session import cut_lineage
 
 TIE_TOLERANCE = 1e-9
@@ -59,28 +64,67 @@ def pair_scores(pairs: DataFrame, weights: DataFrame, left: str, right: str, key
 
 # --- neighbours -----------------------------------------------------------------------
 
-def _likely_pairs(weights: DataFrame, asked: DataFrame, limits: DataFrame, key: str, wanted: int) -> DataFrame:
-    """Exactly scored first guesses, (key, neighbour, score): a few more than ``wanted`` per document in ``asked``.
-
-    They come from the heaviest documents of the terms that could add most to
-    a document's score. They only set the bound for the search.
-    """
-    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col(key))
-    heavy = (weights.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= 2 * wanted + 6)
-             .select("term", F.col(key).alias("neighbour"), F.col("weight").alias("_wn")))
-    by_gain = Window.partitionBy(key).orderBy(F.col("_gain").desc(), "term")
-    top = limits.groupBy("term").agg(F.max("_most").alias("_most"))
-    leading = (asked.join(top, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
-               .withColumn("_r", F.row_number().over(by_gain)).where(F.col("_r") <= 8).select(key, "term", "weight"))
-    by_part = Window.partitionBy(key).orderBy(F.col("_part").desc(), "neighbour")
-    pairs = (leading.join(heavy, "term").where(F.col(key) != F.col("neighbour"))
-             .groupBy(key, "neighbour").agg(F.sum(F.col("weight") * F.col("_wn")).alias("_part"))
-             .withColumn("_r", F.row_number().over(by_part)).where(F.col("_r") <= wanted + 3).select(key, "neighbour"))
-    return shared_scores(pairs, weights, key, "neighbour", key, "score")
+def _documents(weights: DataFrame, key: str) -> DataFrame:
+    """One row per document: (key, _terms, _weights, _length), positive weights only."""
+    return (weights.where((F.col("weight") > 0) & F.col(key).isNotNull()).groupBy(key)
+            .agg(F.collect_list(F.struct("term", "weight")).alias("_t"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
+            .select(key, F.col("_t.term").alias("_terms"), F.col("_t.weight").alias("_weights"), "_length"))
+
+
+def _chunks(docs: DataFrame, by: Column, key: str, side: str) -> DataFrame:
+    """The documents of each value of ``by`` in one row: their keys, numbers of terms, terms and weights."""
+    return (docs.groupBy(by.alias("_by")).agg(F.collect_list(F.struct(F.col(key).alias("key"), "_terms", "_weights")).alias("_d"))
+            .select(F.col("_d.key").alias(f"{side}_keys"), F.transform("_d", lambda d: F.size(d["_terms"])).alias(f"{side}_sizes"),
+                    F.flatten("_d._terms").alias(f"{side}_terms"), F.flatten("_d._weights").alias(f"{side}_weights")))
+
+
+def _products(sizes: list[np.ndarray], terms: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """The dot product of every document of one chunk with every document of another."""
+    codes = pd.factorize(np.concatenate(terms))[0]
+    sides = codes[:len(terms[0])], codes[len(terms[0]):]
+    shared = np.intersect1d(*sides)
+    postings = []
+    for code, size, weight in zip(sides, sizes, weights):
+        own = np.isin(code, shared)
+        column = np.searchsorted(shared, code[own])
+        order = np.argsort(column, kind="stable")
+        postings.append((np.repeat(np.arange(len(size)), size)[own][order], column[order], weight[own][order]))
+    total = np.zeros((len(sizes[0]), len(sizes[1])))
+    for start in range(0, len(shared), 1024):  # terms at a time, so that a matrix stays small
+        dense = []
+        for size, (row, column, weight) in zip(sizes, postings):
+            part = slice(*np.searchsorted(column, [start, start + 1024]))
+            side = np.zeros((len(size), min(1024, len(shared) - start)))
+            side[row[part], column[part] - start] = weight[part]
+            dense.append(side)
+        total += dense[0] @ dense[1].T
+    return total
+
+
+def _best_of_chunks(key: str, wanted: int):
+    """A function for ``mapInPandas``: the ``wanted`` best of one chunk for each document of another."""
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                total = _products([r.a_sizes, r.b_sizes], [r.a_terms, r.b_terms], [r.a_weights, r.b_weights])
+                by_key = np.argsort(r.b_keys)  # ties go to the smaller key
+                total, others = total[:, by_key], r.b_keys[by_key]
+                itself = pd.Index(others).get_indexer(r.a_keys)
+                total[np.flatnonzero(itself >= 0), itself[itself >= 0]] = 0.0
+                keep = total > 0
+                if len(others) > wanted:
+                    last = np.partition(total, -wanted, axis=1)[:, -wanted, None]
+                    above = total > last * (1 + TIE_TOLERANCE)
+                    tied = keep & ~above & (total >= last * (1 - TIE_TOLERANCE))
+                    keep = above | (tied & (np.cumsum(tied, axis=1) <= wanted))
+                a, b = np.nonzero(keep)
+                yield pd.DataFrame({key: r.a_keys[a], "neighbour": others[b], "score": total[a, b]})
+
+    return best
 
 
 def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, share: float = 1.0,
-                   asked: DataFrame | None = None) -> DataFrame:
+                   asked: DataFrame | None = None, chunk: int = 1 << 18) -> DataFrame:
     """For every document, the ``k`` other documents with the largest positive dot
     product, after skipping the ``offset`` best: (key, rank, neighbour, score).
 
@@ -89,35 +133,33 @@ def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, sh
 
     With ``share`` below 1 the search stops earlier: every score is exact and
     the one at each rank is at least ``share`` of the largest possible there.
+
+    A chunk holds about ``chunk`` terms of documents, each counted as 128 more,
+    which bounds the memory of a task.
     """
     wanted = offset + k
-    # Documents of like length share a band, so that a few long ones do not loosen the limits of all.
-    square = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key))
-    banded = cut_lineage(weights.where(F.col("weight") > 0)
-                         .select(key, "term", "weight", F.floor(F.log2(square) / 2).alias("band")))
-    positive = banded.select(key, "term", "weight")
-    limits = cut_lineage(banded.groupBy("term", "band").agg(F.max("weight").alias("_most")))
-
-    own = positive if asked is None else cut_lineage(positive.join(asked.select(key).distinct(), key, "left_semi"))
-    guesses = cut_lineage(_likely_pairs(positive, own, limits, key, wanted))
-    by_score = Window.partitionBy(key).orderBy(F.col("score").desc())
-    bound = (guesses.withColumn("_r", F.row_number().over(by_score)).where(F.col("_r") == wanted)
-             .select(key, (F.col("score") * (1 - BOUND_SLACK) / share).alias("_bound")))
-
-    # Per band, a document's terms from the least they can add: those that stay below the bound
-    # together cannot make a neighbour, so only the others look for candidates.
-    rising = Window.partitionBy(key, "band").orderBy("_gain", "term").rowsBetween(Window.unboundedPreceding, 0)
-    needed = (own.join(limits, "term").withColumn("_gain", F.col("weight") * F.col("_most"))
-              .withColumn("_sum", F.sum("_gain").over(rising)).join(bound, key, "left")
-              .withColumn("_bound", F.coalesce("_bound", F.lit(0.0))).where(F.col("_sum") >= F.col("_bound"))
-              .select(key, "band", "term", F.col("weight").alias("_w"), (F.col("_sum") - F.col("_gain")).alias("_rest"), "_bound"))
-    others = banded.select("band", "term", F.col(key).alias("neighbour"), "weight")
-    found = (needed.join(others, ["term", "band"]).where(F.col(key) != F.col("neighbour"))
-             .groupBy(key, "neighbour")
-             .agg((F.sum(F.col("_w") * F.col("weight")) + F.min("_rest")).alias("_most"), F.first("_bound").alias("_bound"))
-             .where(F.col("_most") >= F.col("_bound")).select(key, "neighbour"))
-    pairs = found.union(guesses.select(key, "neighbour")).distinct()
-    return _ranked(shared_scores(pairs, positive, key, "neighbour", key, "score"), key, k, offset)
+    sized = _documents(weights, key).withColumn("_size", F.size("_terms") + 128)
+    docs = cut_lineage(running_total(sized, [F.col("_length").desc(), F.col(key)], "_size", "_total", inclusive=False)
+                       .withColumn("_chunk", F.floor(F.col("_total") / chunk)).drop("_total"))
+    longest = docs.groupBy("_chunk").agg(F.max("_length").alias("_length")).orderBy("_chunk").collect()
+    open_docs = docs if asked is None else cut_lineage(docs.join(asked.select(key).distinct(), key, "left_semi"))
+    kind = dict(docs.dtypes)[key]
+    best = docs.sparkSession.createDataFrame([], f"{key} {kind}, rank int, neighbour {kind}, score double")
+    start, count = 0, 1
+    while start < len(longest) and (size := open_docs.agg(F.sum("_size")).first()[0]):
+        block = docs.where(F.col("_chunk").between(longest[start][0], longest[min(start + count, len(longest)) - 1][0]))
+        others = cut_lineage(_chunks(block, F.col("_chunk"), key, "b").repartition(count))
+        groups = F.pmod(F.xxhash64(key), F.lit(-(-size // chunk)))
+        found = (_chunks(open_docs, groups, key, "a").crossJoin(others)
+                 .mapInPandas(_best_of_chunks(key, wanted), f"{key} {kind}, neighbour {kind}, score double"))
+        best = cut_lineage(_ranked(found.union(best.select(key, "neighbour", "score")), key, wanted, 0))
+        start, count = start + count, min(2 * count, 64)
+        if start < len(longest):
+            # No dot product exceeds the product of both lengths.
+            reach = F.col("_length") * (longest[start]["_length"] * share * (1 + BOUND_SLACK))
+            last = best.where(F.col("rank") == wanted).select(key, F.col("score").alias("_last"))
+            open_docs = cut_lineage(open_docs.join(last, key, "left").where(F.coalesce("_last", F.lit(0.0)) <= reach).drop("_last"))
+    return best.where(F.col("rank") > offset)
 
 
 def near_neighbours(weights: DataFrame, key: str, k: int = 1, terms: int = 16, heaviest: int = 32,

@@ -106,6 +106,11 @@ def weights_of(docs: DataFrame) -> DataFrame:
     return sim.tf_idf(docs, "uri", "text")
 
 
+def _shared_weights(docs: DataFrame) -> DataFrame:
+    """Weights of the terms that stand in several documents: others never add to a score."""
+    return weights_of(docs).where(F.col("df") > 1)
+
+
 def bio_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
     """(uri, term, tf, df, weight) for every term of every biography."""
     return weights_of(_docs(spark, base_dir))
@@ -147,7 +152,7 @@ def top_k_neighbours(docs: DataFrame, k: int = 5, offset: int = 0, share: float
 
     Scores may fall to ``share`` of the best ones for a shorter search.
     """
-    out = sim.top_neighbours(weights_of(docs), "uri", k, offset, share)
+    out = sim.top_neighbours(_shared_weights(docs), "uri", k, offset, share)
     return out.select("uri", "rank", F.col("neighbour").alias("neighbour_uri"), "score")
 
 
@@ -165,7 +170,7 @@ def named_neighbours(docs: DataFrame, names: DataFrame) -> DataFrame:
     """Who is most like each person in ``names`` (column ``name``, matched exactly), among all documents."""
     people = docs.select("uri", "name")
     asked = people.join(names.select("name"), "name", "left_semi")
-    near = sim.top_neighbours(weights_of(docs), "uri", asked=asked).withColumnRenamed("neighbour", "neighbour_uri")
+    near = sim.top_neighbours(_shared_weights(docs), "uri", asked=asked).withColumnRenamed("neighbour", "neighbour_uri")
     others = people.select(F.col("uri").alias("neighbour_uri"), F.col("name").alias("neighbour_name"))
     return (near.join(asked, "uri").join(others, "neighbour_uri")
             .select(F.col("name").alias("source_name"), "uri", "neighbour_uri", "neighbour_name", "score"))
@@ -179,7 +184,7 @@ def bio_named_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bio_nearest_neighbour_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """A near-best other biography per biography with its exact score, for work that grows with their number only."""
-    near = sim.near_neighbours(weights_of(_docs(spark, base_dir)), "uri")
+    near = sim.near_neighbours(_shared_weights(_docs(spark, base_dir)), "uri")
     return near.select("uri", F.col("neighbour").alias("neighbour_uri"), "score")
 
 

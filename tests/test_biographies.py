@@ -126,6 +126,25 @@ def test_neighbours_of_long_short_and_equal_documents(spark):
         assert got == want
 
 
+def _made_up_weights(spark):
+    """Made-up documents of very different length, with copies that tie: a weight table and all positive scores."""
+    g = np.random.default_rng(5)
+    rows = {f"d{i:03}": {f"t{t}": float(g.integers(1, 9) * (30 if i % 40 == 0 else 1)) for t in set(g.integers(0, 60, 12))} for i in range(200)}
+    rows |= {f"copy{i}": dict(rows["d007"]) for i in range(9)} | {f"long{i}": dict(rows["d040"]) for i in range(9)}
+    scores = {a: {b: s for b in rows if a != b and (s := sum(w * rows[b].get(t, 0.0) for t, w in rows[a].items()))} for a in rows}
+    table = [(d, t, w) for d, terms in rows.items() for t, w in terms.items()]
+    return spark.createDataFrame(table, "uri string, term string, weight double"), scores
+
+
+def test_nearest_in_several_chunks(spark):
+    from tessera.models.similarity import top_neighbours
+
+    weights, scores = _made_up_weights(spark)
+    got = {r.uri: (r.neighbour, r.score) for r in top_neighbours(weights, "uri", chunk=5000).collect()}
+    assert got == {d: (_rank_order(row)[0], max(row.values())) for d, row in scores.items() if row}
+    assert top_neighbours(weights.limit(0), "uri").count() == 0
+
+
 def _vectors(weights):
     """Dense rows by uri, for brute-force distances."""
     rows = weights.collect()
