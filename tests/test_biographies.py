@@ -145,6 +145,16 @@ def test_nearest_in_several_chunks(spark):
     assert top_neighbours(weights.limit(0), "uri").count() == 0
 
 
+def test_top_k_in_several_chunks(spark):
+    from tessera.models.similarity import top_neighbours
+
+    weights, scores = _made_up_weights(spark)
+    for k, offset in ((5, 0), (3, 2)):
+        got = {(r.uri, r["rank"]): r.neighbour for r in top_neighbours(weights, "uri", k, offset, chunk=5000).collect()}
+        assert got == {(d, i + 1): other for d, row in scores.items()
+                       for i, other in enumerate(_rank_order(row)[:offset + k]) if i >= offset}
+
+
 def _vectors(weights):
     """Dense rows by uri, for brute-force distances."""
     rows = weights.collect()
