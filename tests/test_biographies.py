@@ -155,6 +155,16 @@ def test_top_k_in_several_chunks(spark):
                        for i, other in enumerate(_rank_order(row)[:offset + k]) if i >= offset}
 
 
+def test_asked_documents_in_several_chunks(spark):
+    from tessera.models.similarity import top_neighbours
+
+    weights, scores = _made_up_weights(spark)
+    names = ["d001", "d040", "copy3", "unknown"]
+    asked = spark.createDataFrame([(d,) for d in names + names], "uri string")
+    got = {r.uri: r.neighbour for r in top_neighbours(weights, "uri", asked=asked, chunk=5000).collect()}
+    assert got == {d: _rank_order(scores[d])[0] for d in names[:3]}
+
+
 def _vectors(weights):
     """Dense rows by uri, for brute-force distances."""
     rows = weights.collect()
