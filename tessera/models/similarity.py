@@ -172,20 +172,48 @@ def near_neighbours(weights: DataFrame, key: str, k: int = 1, terms: int = 16, h
     The work per document is bounded, so it grows with their number only.
     Every document with a positive score to another one finds a neighbour.
     """
-    positive = cut_lineage(weights.where(F.col("weight") > 0).select(key, "term", "weight"))
-    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col(key))
+    # Numbers in the order of the keys stand for them, as most rows on the way hold little else.
+    docs = cut_lineage(_documents(weights, key).drop("_length").orderBy(key).withColumn("_id", F.monotonically_increasing_id()))
+    positive = (docs.select("_id", F.explode(F.arrays_zip("_terms", "_weights")).alias("_t"))
+                .select("_id", F.col("_t._terms").alias("term"), F.col("_t._weights").alias("weight")))
+    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), "_id")
     index = cut_lineage(positive.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= heaviest)
-                        .select("term", F.col(key).alias("neighbour"), F.col("weight").alias("_wn"), "_r"))
+                        .select("term", F.col("_id").alias("_other"), F.col("weight").alias("_wn"), "_r"))
     # The second heaviest document: terms of one document only lead nowhere.
     limits = index.where(F.col("_r") == 2).select("term", F.col("_wn").alias("_most"))
-    by_gain = Window.partitionBy(key).orderBy((F.col("weight") * F.col("_most")).desc(), "term")
+    by_gain = Window.partitionBy("_id").orderBy((F.col("weight") * F.col("_most")).desc(), "term")
     leading = (positive.join(limits, "term").withColumn("_l", F.row_number().over(by_gain))
-               .where(F.col("_l") <= terms).select(key, "term", "weight"))
-    by_part = Window.partitionBy(key).orderBy(F.col("_part").desc(), "neighbour")
-    pairs = (leading.join(index, "term").where(F.col(key) != F.col("neighbour"))
-             .groupBy(key, "neighbour").agg(F.sum(F.col("weight") * F.col("_wn")).alias("_part"))
-             .withColumn("_p", F.row_number().over(by_part)).where(F.col("_p") <= max(k, rescored)).select(key, "neighbour"))
-    return _ranked(shared_scores(pairs, positive, key, "neighbour", key, "score"), key, k, 0)
+               .where(F.col("_l") <= terms).select("_id", "term", "weight"))
+    by_part = Window.partitionBy("_id").orderBy(F.col("_part").desc(), "_other")
+    pairs = (leading.join(index, "term").where(F.col("_id") != F.col("_other"))
+             .groupBy("_id", "_other").agg(F.sum(F.col("weight") * F.col("_wn")).alias("_part"))
+             .withColumn("_p", F.row_number().over(by_part)).where(F.col("_p") <= max(k, rescored)).select("_id", "_other"))
+    others = docs.select(F.col("_id").alias("_other"), F.col(key).alias("neighbour"),
+                         F.col("_terms").alias("_other_terms"), F.col("_weights").alias("_other_weights"))
+    kind = dict(docs.dtypes)[key]
+    scores = (pairs.join(others, "_other").join(docs, "_id").drop("_id", "_other")
+              .mapInPandas(_exact_scores(key), f"{key} {kind}, neighbour {kind}, score double"))
+    return _ranked(scores, key, k, 0)
+
+
+def _exact_scores(key: str):
+    """A function for ``mapInPandas``: the dot product of the two documents in each row."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            names = np.concatenate([*batch["_terms"], *batch["_other_terms"]])
+            codes, distinct = pd.factorize(names)
+            sizes = [batch[side].str.len().to_numpy() for side in ("_terms", "_other_terms")]
+            rows = np.concatenate([np.repeat(np.arange(len(batch)), size) for size in sizes])
+            places = rows * len(distinct) + codes  # the same for a term that both documents of a row hold
+            own = pd.Series(np.concatenate(batch["_weights"].to_list()), index=places[:sizes[0].sum()])
+            found = own.index.get_indexer(places[sizes[0].sum():])
+            products = np.where(found >= 0, own.to_numpy()[found], 0.0) * np.concatenate(batch["_other_weights"].to_list())
+            scores = np.bincount(rows[sizes[0].sum():], products, len(batch))
+            yield batch[[key, "neighbour"]].assign(score=scores)
+
+    return score
 
 
 def _ranked(scores: DataFrame, key: str, k: int, offset: int) -> DataFrame:

@@ -165,6 +165,20 @@ def test_asked_documents_in_several_chunks(spark):
     assert got == {d: _rank_order(scores[d])[0] for d in names[:3]}
 
 
+def test_exact_scores_of_joined_documents():
+    import pandas as pd
+
+    from tessera.models.similarity import _exact_scores
+
+    rows = pd.DataFrame({"uri": ["a", "a", "b"], "neighbour": ["b", "c", "c"],
+                         "_terms": [np.array(["x", "y"], object)] * 2 + [np.array(["y"], object)],
+                         "_weights": [np.array([2.0, 3.0])] * 2 + [np.array([5.0])],
+                         "_other_terms": [np.array(["y"], object), *[np.array(["z", "x"], object)] * 2],
+                         "_other_weights": [np.array([5.0]), *[np.array([1.0, 7.0])] * 2]})
+    found = list(_exact_scores("uri")(iter([rows.iloc[:0], rows])))
+    assert [list(f["score"]) for f in found] == [[15.0, 14.0, 0.0]]
+
+
 def _vectors(weights):
     """Dense rows by uri, for brute-force distances."""
     rows = weights.collect()
