@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import rmse
-from tessera.operators.numbering import consecutive_row_numbers
+from tessera.operators.numbering import consecutive_row_numbers, running_total
 from tessera.session import checkpoint_root, cut_lineage
 
 
@@ -129,26 +129,49 @@ def held_out_hits(rated: DataFrame, k: int = 10, liked: float = 4.0, user: str =
         "users bigint, model_hits bigint, popular_hits bigint, model_rate double, popular_rate double")
 
 
-def _block_products(item: str):
-    """A function for ``applyInPandas``: summed products of the items of two blocks over some users."""
-    def products(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        first, second = (np.unique(rows[item][rows["_block"] == b]) for b in key[:2])
-        total = np.zeros((len(first), len(second)))
-        user = rows["_user"].astype("category").cat.codes.to_numpy()
-        items, blocks, values = rows[item].to_numpy(), rows["_block"].to_numpy(), rows["_value"].to_numpy()
-        for start in range(0, int(user.max()) + 1, 4096):  # users at a time, so that a matrix stays small
-            sides = []
-            for ids, block in zip((first, second), key[:2]):
-                own = (blocks == block) & (user >= start) & (user < start + 4096)
-                side = np.zeros((4096, len(ids)))
-                side[user[own] - start, np.searchsorted(ids, items[own])] = values[own]
-                sides.append(side)
-            total += sides[0].T @ sides[1]
-        a, b = np.nonzero(total)
-        found = pd.DataFrame({"_a": first[a], "_b": second[b], "_sum": total[a, b]})
-        return found[found["_a"] < found["_b"]] if key[0] == key[1] else found
-
-    return products
+def _summed_products(rows: list[np.ndarray], users: list[np.ndarray], values: list[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """For every item of one chunk and of another, the sum over common users of both values' product."""
+    by_user = [np.argsort(u, kind="stable") for u in users]
+    (row_a, row_b), (user_a, user_b), (value_a, value_b) = ([x[o] for x, o in zip(side, by_user)] for side in (rows, users, values))
+    first = np.searchsorted(user_b, user_a)
+    count = np.searchsorted(user_b, user_a, "right") - first
+    until = np.cumsum(count)
+    total, start = np.zeros(shape[0] * shape[1]), 0
+    while start < len(count):
+        done = until[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(until, done + (1 << 21), "right")))  # so that the products take 16 MB
+        n = count[start:stop]
+        a = np.repeat(np.arange(start, stop), n)
+        b = np.arange(len(a)) + np.repeat(first[start:stop] - (until[start:stop] - n - done), n)
+        total += np.bincount(row_a[a] * shape[1] + row_b[b], value_a[a] * value_b[b], len(total))
+        start = stop
+    return total.reshape(shape)
+
+
+def _alike_in_chunks(item: str, similar: str, k: int):
+    """A function for ``mapInPandas``: for each item of two chunks the ``k`` most similar ones of the other."""
+    def best(total: np.ndarray, items: np.ndarray, others: np.ndarray) -> pd.DataFrame:
+        keep = total > 1e-9
+        if len(others) > k:
+            last = np.partition(total, -k, axis=1)[:, -k, None]
+            above = keep & (total > last + 1e-9)
+            tied = keep & ~above & (total >= last - 1e-9)
+            keep = above | (tied & (np.cumsum(tied, axis=1) <= k))  # others rise, so ties go to the smaller ones
+        a, b = np.nonzero(keep)
+        return pd.DataFrame({item: items[a], similar: others[b], "score": total[a, b]})
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                (first, row_a), (second, row_b) = (np.unique(x, return_inverse=True) for x in (r.a_items, r.b_items))
+                total = _summed_products([row_a, row_b], [r.a_users, r.b_users], [r.a_values, r.b_values], (len(first), len(second)))
+                if r.a_chunk == r.b_chunk:
+                    np.fill_diagonal(total, 0.0)
+                else:
+                    yield best(np.ascontiguousarray(total.T), second, first)
+                yield best(total, first, second)
+
+    return alike
 
 
 def similar_items(pairs: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id",
@@ -156,30 +179,28 @@ def similar_items(pairs: DataFrame, k: int = 10, user: str = "user_id", item: st
     """The ``k`` items that the same users rate most alike: (item, rank, similar_<item>, score).
 
     The score is the cosine of both items' ratings, each less its user's mean.
-    Scores within 1e-9 tie and go by item; only positive ones count. Items are
-    hashed into blocks and users into parts, and a task multiplies two blocks
-    for one part. So users with very many ratings do not yield a row for every
-    two of them, and only one sum for each two items leaves a task.
+    Scores within 1e-9 tie and go by item; only positive ones count. Items lie
+    in chunks of at most ``block`` items and about ``rows_per_task`` ratings.
+    A task sums the products of two chunks over all their users and passes on
+    each item's best only, so neither ratings nor sums multiply in a shuffle.
     """
     rated = pairs.select(F.col(user).alias("_user"), item, F.col("rating").cast("double").alias("_r"))
     means = rated.groupBy("_user").agg(F.avg("_r").alias("_mean"))
     apart = cut_lineage(rated.join(means, "_user").select("_user", item, (F.col("_r") - F.col("_mean")).alias("_d")))
-    lengths = apart.groupBy(item).agg(F.sqrt(F.sum(F.col("_d") * F.col("_d"))).alias("_length")).where(F.col("_length") > 1e-9)
-    ratings, items = apart.agg(F.count(F.lit(1)), F.approx_count_distinct(item)).first()
-    blocks = -(-items // block) or 1
-    parts = max(apart.sparkSession.sparkContext.defaultParallelism // blocks ** 2, 2 * ratings // (blocks * rows_per_task)) + 1
-    own = F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int")
-    spread = (apart.join(lengths, item)
-              .select("_user", item, (F.col("_d") / F.col("_length")).alias("_value"), own.alias("_block"),
-                      F.pmod(F.xxhash64("_user"), F.lit(parts)).cast("int").alias("_part"))
-              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-              .withColumn("_first", F.least("_block", "_other")).withColumn("_second", F.greatest("_block", "_other")))
-    kind = dict(pairs.dtypes)[item]
-    sums = (spread.groupBy("_first", "_second", "_part").applyInPandas(_block_products(item), f"_a {kind}, _b {kind}, _sum double")
-            .groupBy("_a", "_b").agg(F.sum("_sum").alias("score")).where(F.col("score") > 1e-9))
-    similar = f"similar_{item}"
-    both = sums.select(F.inline(F.array(F.struct(F.col("_a").alias(item), F.col("_b").alias(similar), "score"),
-                                        F.struct(F.col("_b").alias(item), F.col("_a").alias(similar), "score"))))
+    share = -(-rows_per_task // block)  # what an item counts besides its ratings
+    lengths = (apart.groupBy(item).agg(F.sqrt(F.sum(F.col("_d") * F.col("_d"))).alias("_length"), (F.count(F.lit(1)) + share).alias("_size"))
+               .where(F.col("_length") > 1e-9))
+    places = (running_total(lengths, [item], "_size", "_total", inclusive=False)
+              .select(item, "_length", F.floor(F.col("_total") / rows_per_task).alias("_chunk")))
+    rows = F.collect_list(F.struct(F.col(item).alias("items"), F.col("_user").alias("users"), (F.col("_d") / F.col("_length")).alias("values")))
+    chunks = apart.join(places, item).groupBy("_chunk").agg(rows.alias("_rows"))
+    last = places.agg(F.max("_chunk")).first()[0] or 0
+    chunks = cut_lineage(chunks.repartition(min(last + 1, 16)))  # the join has a task for every two partitions
+    sides = [chunks.select(F.col("_chunk").alias(f"{s}_chunk"), *(F.col(f"_rows.{c}").alias(f"{s}_{c}") for c in ("items", "users", "values")))
+             for s in "ab"]
+    kind, similar = dict(pairs.dtypes)[item], f"similar_{item}"
+    both = (sides[0].join(sides[1], F.col("a_chunk") <= F.col("b_chunk"))
+            .mapInPandas(_alike_in_chunks(item, similar, k), f"{item} {kind}, {similar} {kind}, score double"))
     falling = Window.partitionBy(item).orderBy(F.col("score").desc(), similar)
     lower = F.coalesce((F.col("score") < F.lag("score").over(falling) - 1e-9).cast("int"), F.lit(0))
     return (both.withColumn("_lower", lower).withColumn("_tie", F.sum("_lower").over(falling))

@@ -166,3 +166,16 @@ def test_similar_items_in_several_blocks(spark):
             for r in similar_items(rated, 5, block=7, rows_per_task=50).collect()}
     assert one == many and len(one) > 100 and not any(m == 99 for m, _ in one)
     assert similar_items(rated.limit(0)).count() == 0
+
+
+def test_summed_products_in_several_parts():
+    import numpy as np
+
+    from tessera.models.recommend import _summed_products
+
+    # Made-up values of 3,000 users for 40 and 50 items: more products than are formed at a time.
+    g = np.random.default_rng(1)
+    dense = [g.normal(size=(3000, n)) * (g.random((3000, n)) < 0.9) for n in (40, 50)]
+    users, rows = zip(*(np.nonzero(d) for d in dense))
+    total = _summed_products(list(rows), list(users), [d[d != 0] for d in dense], (40, 50))
+    assert np.allclose(total, dense[0].T @ dense[1])
