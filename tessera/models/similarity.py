@@ -16,27 +16,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokenize
+from tessera.llm.rows import stored
 from tessera.operators.numbering import running_total
 from tessera.session import cut_lineage
 
 TIE_TOLERANCE = 1e-9
+DOCUMENT_SIZE = 128  # what a document adds to a chunk, in terms, beside its own
 BOUND_SLACK = 1e-6  # keeps ties and rounding on the safe side of the bound
 
 
+def word_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, term, tf) of ``docs``, which hold one row per document."""
+    return (docs.select(key, F.explode(tokenize(text)).alias("term"))
+            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
+def numbered_documents(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Numbers for the keys, in their order, and the documents as counted words: (key, number) and (number, words).
+
+    Both are stored. Long keys and texts are much larger than numbers and
+    counts, and a search passes them on at every step. ``words`` suits
+    ``tf_idf``; documents without any are left out there. A null key has no
+    number in the second table.
+    """
+    numbers = stored(docs.select(key).orderBy(key).withColumn("number", F.monotonically_increasing_id()), "numbers")
+    words = word_counts(docs, key, text).groupBy(key).agg(F.collect_list(F.struct("term", "tf")).alias("words"))
+    return numbers, stored(words.join(numbers, key, "left").select("number", "words"), "counted-words")
+
+
 def tf_idf(docs: DataFrame, key: str, text: str, n_docs: int | None = None) -> DataFrame:
     """(key, term, tf, df, weight) with weight = tf · ln((N + 1) / (df + 1)).
 
     ``docs`` must hold one row per document; null text is an empty document
-    that still counts in N.
+    that still counts in N. Instead of text the column may hold counted words.
     """
     # N as a scalar subquery keeps the whole job one lazy plan.
     n = docs.select(F.count(F.lit(1))).scalar() if n_docs is None else F.lit(n_docs)
-    tf = (docs.select(key, F.explode(tokenize(text)).alias("term"))
-          .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+    counted = dict(docs.dtypes)[text].startswith("array")
+    tf = docs.select(key, F.inline(text)) if counted else word_counts(docs, key, text)
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.ln((n.cast("double") + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
     return tf.join(df, "term").select(key, "term", "tf", "df", (F.col("tf") * idf).alias("weight"))
@@ -71,11 +93,24 @@ def _documents(weights: DataFrame, key: str) -> DataFrame:
             .select(key, F.col("_t.term").alias("_terms"), F.col("_t.weight").alias("_weights"), "_length"))
 
 
-def _chunks(docs: DataFrame, by: Column, key: str, side: str) -> DataFrame:
-    """The documents of each value of ``by`` in one row: their keys, numbers of terms, terms and weights."""
-    return (docs.groupBy(by.alias("_by")).agg(F.collect_list(F.struct(F.col(key).alias("key"), "_terms", "_weights")).alias("_d"))
-            .select(F.col("_d.key").alias(f"{side}_keys"), F.transform("_d", lambda d: F.size(d["_terms"])).alias(f"{side}_sizes"),
-                    F.flatten("_d._terms").alias(f"{side}_terms"), F.flatten("_d._weights").alias(f"{side}_weights")))
+def _chunks(docs: DataFrame, key: str, side: str, chunk: int) -> DataFrame:
+    """Neighbouring documents in one row each: their keys, numbers of terms, terms and weights."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, terms, weights = batch.columns
+            sizes = terms.value_lengths()
+            total = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64) + DOCUMENT_SIZE)
+            if not len(total):
+                continue
+            part = (total - 1) * -(-total[-1] // chunk) // total[-1]  # equal parts, each about a chunk at most
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+            for start, stop in zip(edges[:-1], edges[1:]):
+                columns = [c[start:stop] for c in (keys, sizes)] + [c[start:stop].flatten() for c in (terms, weights)]
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names)
+
+    names = [f"{side}_{name}" for name in ("keys", "sizes", "terms", "weights")]
+    kinds = [dict(docs.dtypes)[key], "int", "string", "double"]
+    return docs.select(key, "_terms", "_weights").mapInArrow(pack, ", ".join(f"{n} array<{kind}>" for n, kind in zip(names, kinds)))
 
 
 def _products(sizes: list[np.ndarray], terms: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
@@ -101,24 +136,47 @@ def _products(sizes: list[np.ndarray], terms: list[np.ndarray], weights: list[np
     return total
 
 
+def _best_of_chunk(r, key: str, wanted: int) -> pd.DataFrame:
+    """The ``wanted`` best of one chunk for each document of another, and those that tie with the last."""
+    total = _products([r.a_sizes, r.b_sizes], [r.a_terms, r.b_terms], [r.a_weights, r.b_weights])
+    by_key = np.argsort(r.b_keys)  # ties go to the smaller key
+    total, others = total[:, by_key], r.b_keys[by_key]
+    itself = pd.Index(others).get_indexer(r.a_keys)
+    total[np.flatnonzero(itself >= 0), itself[itself >= 0]] = 0.0
+    keep = total > 0
+    if len(others) > wanted:
+        last = np.partition(total, -wanted, axis=1)[:, -wanted, None]
+        above = total > last * (1 + TIE_TOLERANCE)
+        tied = keep & ~above & (total >= last * (1 - TIE_TOLERANCE))
+        keep = above | (tied & (np.cumsum(tied, axis=1) <= wanted))
+    a, b = np.nonzero(keep)
+    return pd.DataFrame({key: r.a_keys[a], "neighbour": others[b], "score": total[a, b]})
+
+
+def _best_of_all(found: list[pd.DataFrame], key: str, wanted: int) -> pd.DataFrame:
+    """The ``wanted`` best of several chunks for each document, and those that tie with the last."""
+    rows = pd.concat(found, ignore_index=True).sort_values([key, "score"], ascending=[True, False], ignore_index=True)
+    place = rows.groupby(key).cumcount()
+    last = rows["score"].where(place == wanted - 1).groupby(rows[key]).transform("max").fillna(0.0)
+    above = rows["score"] > last * (1 + TIE_TOLERANCE)
+    tied = rows[~above & (rows["score"] >= last * (1 - TIE_TOLERANCE))].sort_values([key, "neighbour"])
+    return pd.concat([rows[above], tied[tied.groupby(key).cumcount() < wanted]], ignore_index=True)
+
+
 def _best_of_chunks(key: str, wanted: int):
-    """A function for ``mapInPandas``: the ``wanted`` best of one chunk for each document of another."""
+    """A function for ``mapInPandas``: the ``wanted`` best for each document among all chunks that a task compares it with."""
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, rows, most = [], 0, 1 << 18
         for batch in batches:
             for r in batch.itertuples(index=False):
-                total = _products([r.a_sizes, r.b_sizes], [r.a_terms, r.b_terms], [r.a_weights, r.b_weights])
-                by_key = np.argsort(r.b_keys)  # ties go to the smaller key
-                total, others = total[:, by_key], r.b_keys[by_key]
-                itself = pd.Index(others).get_indexer(r.a_keys)
-                total[np.flatnonzero(itself >= 0), itself[itself >= 0]] = 0.0
-                keep = total > 0
-                if len(others) > wanted:
-                    last = np.partition(total, -wanted, axis=1)[:, -wanted, None]
-                    above = total > last * (1 + TIE_TOLERANCE)
-                    tied = keep & ~above & (total >= last * (1 - TIE_TOLERANCE))
-                    keep = above | (tied & (np.cumsum(tied, axis=1) <= wanted))
-                a, b = np.nonzero(keep)
-                yield pd.DataFrame({key: r.a_keys[a], "neighbour": others[b], "score": total[a, b]})
+                found.append(_best_of_chunk(r, key, wanted))
+                rows += len(found[-1])
+                if rows > most:
+                    found = [_best_of_all(found, key, wanted)]
+                    rows = len(found[0])
+                    most = max(most, 2 * rows)
+        if found:
+            yield _best_of_all(found, key, wanted)
 
     return best
 
@@ -135,30 +193,38 @@ def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, sh
     the one at each rank is at least ``share`` of the largest possible there.
 
     A chunk holds about ``chunk`` terms of documents, each counted as 128 more,
-    which bounds the memory of a task.
+    which bounds the memory of a task. Documents are stored once; a step reads
+    them from there and passes on no more than the best of each task.
     """
     wanted = offset + k
-    sized = _documents(weights, key).withColumn("_size", F.size("_terms") + 128)
-    docs = cut_lineage(running_total(sized, [F.col("_length").desc(), F.col(key)], "_size", "_total", inclusive=False)
-                       .withColumn("_chunk", F.floor(F.col("_total") / chunk)).drop("_total"))
-    longest = docs.groupBy("_chunk").agg(F.max("_length").alias("_length")).orderBy("_chunk").collect()
-    open_docs = docs if asked is None else cut_lineage(docs.join(asked.select(key).distinct(), key, "left_semi"))
+    docs = stored(_documents(weights, key).withColumn("_size", F.size("_terms") + DOCUMENT_SIZE), "documents")
+    # The length at which each chunk begins, longest first. Only lengths and sizes are sorted.
+    by_length = running_total(docs.select("_length", "_size"), [F.col("_length").desc()], "_size", "_total", inclusive=False)
+    begins = by_length.groupBy(F.floor(F.col("_total") / chunk)).agg(F.max("_length").alias("_length"))
+    begins = [r[0] for r in begins.select("_length").distinct().orderBy(F.desc("_length")).collect()]
+    open_docs = docs if asked is None else docs.join(asked.select(key).distinct(), key, "left_semi")
     kind = dict(docs.dtypes)[key]
     best = docs.sparkSession.createDataFrame([], f"{key} {kind}, rank int, neighbour {kind}, score double")
     start, count = 0, 1
-    while start < len(longest) and (size := open_docs.agg(F.sum("_size")).first()[0]):
-        block = docs.where(F.col("_chunk").between(longest[start][0], longest[min(start + count, len(longest)) - 1][0]))
-        others = cut_lineage(_chunks(block, F.col("_chunk"), key, "b").repartition(count))
-        groups = F.pmod(F.xxhash64(key), F.lit(-(-size // chunk)))
-        found = (_chunks(open_docs, groups, key, "a").crossJoin(others)
+    while start < len(begins):
+        # Small files are dealt evenly to the tasks.
+        ours = stored(_chunks(open_docs, key, "a", chunk), "open-chunks", maxRecordsPerFile=4)
+        if ours.isEmpty():
+            break
+        block = docs.where(F.col("_length") <= begins[start])
+        if start + count < len(begins):
+            block = block.where(F.col("_length") > begins[start + count])
+        others = stored(_chunks(block.repartition(count), key, "b", chunk), "other-chunks", maxRecordsPerFile=4)
+        found = (ours.crossJoin(others)
                  .mapInPandas(_best_of_chunks(key, wanted), f"{key} {kind}, neighbour {kind}, score double"))
         best = cut_lineage(_ranked(found.union(best.select(key, "neighbour", "score")), key, wanted, 0))
         start, count = start + count, min(2 * count, 64)
-        if start < len(longest):
+        if start < len(begins):
             # No dot product exceeds the product of both lengths.
-            reach = F.col("_length") * (longest[start]["_length"] * share * (1 + BOUND_SLACK))
+            reach = F.col("_length") * (begins[start] * share * (1 + BOUND_SLACK))
             last = best.where(F.col("rank") == wanted).select(key, F.col("score").alias("_last"))
-            open_docs = cut_lineage(open_docs.join(last, key, "left").where(F.coalesce("_last", F.lit(0.0)) <= reach).drop("_last"))
+            still = stored(open_docs.select(key, "_length").join(last, key, "left").where(F.coalesce("_last", F.lit(0.0)) <= reach).select(key), "open-keys")
+            open_docs = docs.join(still, key, "left_semi")
     return best.where(F.col("rank") > offset)
 
 

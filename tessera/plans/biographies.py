@@ -147,13 +147,24 @@ def bio_pair_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_similarity(_docs(spark, base_dir), read_table(spark, base_dir, "similarity_requests"))
 
 
+def _ranked_neighbours(docs: DataFrame, k: int = 1, offset: int = 0, share: float = 1.0,
+                       asked: DataFrame | None = None) -> DataFrame:
+    """(uri, rank, neighbour_uri, score) of all documents, or of those in ``asked`` (column ``uri``)."""
+    numbers, counted = sim.numbered_documents(docs, "uri", "text")
+    weights = sim.tf_idf(counted, "number", "words", numbers.count()).where(F.col("df") > 1)
+    if asked is not None:
+        asked = asked.join(numbers, "uri").select("number")
+    found = sim.top_neighbours(weights, "number", k, offset, share, asked)
+    others = numbers.select(F.col("number").alias("neighbour"), F.col("uri").alias("neighbour_uri"))
+    return found.join(numbers, "number").join(others, "neighbour").select("uri", "rank", "neighbour_uri", "score")
+
+
 def top_k_neighbours(docs: DataFrame, k: int = 5, offset: int = 0, share: float = 1.0) -> DataFrame:
     """The ``k`` best other documents per document by dot product, after ``offset``.
 
     Scores may fall to ``share`` of the best ones for a shorter search.
     """
-    out = sim.top_neighbours(_shared_weights(docs), "uri", k, offset, share)
-    return out.select("uri", "rank", F.col("neighbour").alias("neighbour_uri"), "score")
+    return _ranked_neighbours(docs, k, offset, share)
 
 
 def bio_top_k_neighbours(spark: SparkSession, base_dir: str, k: int = 5, offset: int = 0) -> DataFrame:
@@ -170,7 +181,7 @@ def named_neighbours(docs: DataFrame, names: DataFrame) -> DataFrame:
     """Who is most like each person in ``names`` (column ``name``, matched exactly), among all documents."""
     people = docs.select("uri", "name")
     asked = people.join(names.select("name"), "name", "left_semi")
-    near = sim.top_neighbours(_shared_weights(docs), "uri", asked=asked).withColumnRenamed("neighbour", "neighbour_uri")
+    near = _ranked_neighbours(docs, asked=asked)
     others = people.select(F.col("uri").alias("neighbour_uri"), F.col("name").alias("neighbour_name"))
     return (near.join(asked, "uri").join(others, "neighbour_uri")
             .select(F.col("name").alias("source_name"), "uri", "neighbour_uri", "neighbour_name", "score"))

@@ -165,6 +165,36 @@ def test_asked_documents_in_several_chunks(spark):
     assert got == {d: _rank_order(scores[d])[0] for d in names[:3]}
 
 
+def test_a_task_passes_on_the_best_of_all_its_chunks():
+    import pandas as pd
+
+    from tessera.models.similarity import _best_of_chunks
+
+    # Made-up chunks of one-word documents: a weight is a score, and d0 to d2 tie.
+    def pair(others):
+        return {"a_keys": np.array(["q", "d1"], object), "a_sizes": np.array([1, 1]), "a_terms": np.array(["x", "x"], object),
+                "a_weights": np.array([1.0, 1.0]), "b_keys": np.array(list(others), object), "b_sizes": np.ones(len(others), int),
+                "b_terms": np.array(["x"] * len(others), object), "b_weights": np.array(list(others.values()))}
+
+    chunks = [{"d2": 3.0, "e": 1.0, "f": 2.0}, {"d1": 3.0, "g": 2.5}, {"h": 9.0, "d0": 3.0, "i": 0.5}]
+    frames = [pd.DataFrame([pair(chunks[0]), pair(chunks[1])]), pd.DataFrame([pair(chunks[2])])]
+    found = pd.concat(_best_of_chunks("uri", 2)(iter(frames)))
+    got = {u: sorted(zip(rows["neighbour"], rows["score"])) for u, rows in found.groupby("uri")}
+    assert got == {"q": [("d0", 3.0), ("d1", 3.0), ("h", 9.0)], "d1": [("d0", 3.0), ("d2", 3.0), ("h", 9.0)]}
+
+
+def test_documents_without_words_or_key_count(spark):
+    from tessera.models.similarity import numbered_documents, tf_idf
+
+    # Made-up rows.
+    docs = spark.createDataFrame([("b", "x y x"), ("a", "x"), (None, "y z"), ("c", ""), ("d", None)], "uri string, text string")
+    numbers, counted = numbered_documents(docs, "uri", "text")
+    assert [r.uri for r in numbers.orderBy("number").collect()] == [None, "a", "b", "c", "d"]
+    weights = tf_idf(counted, "number", "words", numbers.count()).join(numbers, "number", "left")
+    got = {(r.uri, r.term): (r.tf, r.df, r.weight) for r in weights.collect()}
+    assert got == {(r.uri, r.term): (r.tf, r.df, r.weight) for r in tf_idf(docs, "uri", "text").collect()} and len(got) == 5
+
+
 def test_exact_scores_of_joined_documents():
     import pandas as pd
 
