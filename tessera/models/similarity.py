@@ -202,7 +202,9 @@ def top_neighbours(weights: DataFrame, key: str, k: int = 1, offset: int = 0, sh
     by_length = running_total(docs.select("_length", "_size"), [F.col("_length").desc()], "_size", "_total", inclusive=False)
     begins = by_length.groupBy(F.floor(F.col("_total") / chunk)).agg(F.max("_length").alias("_length"))
     begins = [r[0] for r in begins.select("_length").distinct().orderBy(F.desc("_length")).collect()]
-    open_docs = docs if asked is None else docs.join(asked.select(key).distinct(), key, "left_semi")
+    open_docs = docs
+    if asked is not None:  # stored, as a short list of keys is then sent to the documents instead of shuffling these
+        open_docs = docs.join(stored(asked.select(key).distinct(), "asked-keys"), key, "left_semi")
     kind = dict(docs.dtypes)[key]
     best = docs.sparkSession.createDataFrame([], f"{key} {kind}, rank int, neighbour {kind}, score double")
     start, count = 0, 1

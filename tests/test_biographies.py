@@ -195,6 +195,18 @@ def test_documents_without_words_or_key_count(spark):
     assert got == {(r.uri, r.term): (r.tf, r.df, r.weight) for r in tf_idf(docs, "uri", "text").collect()} and len(got) == 5
 
 
+def test_only_asked_documents_are_passed_on(spark, monkeypatch):
+    from tessera.models import similarity as sim
+
+    weights, _ = _made_up_weights(spark)
+    kept, stored = {}, sim.stored
+    monkeypatch.setattr(sim, "stored", lambda df, label, **options: kept.setdefault(label, []).append(stored(df, label, **options)) or kept[label][-1])
+    asked = spark.createDataFrame([("d001",), ("d001",), ("copy3",)], "uri string")
+    assert sim.top_neighbours(weights, "uri", asked=asked, chunk=5000).count() == 2
+    assert kept["asked-keys"][0].count() == 2
+    assert all({k for r in chunks.collect() for k in r.a_keys} <= {"d001", "copy3"} for chunks in kept["open-chunks"])
+
+
 def test_exact_scores_of_joined_documents():
     import pandas as pd
 
