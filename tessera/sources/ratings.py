rating_item_mean_rmse: no separate shuffle for repeated rating lines

Symptom: on 3.0 million rating lines (40 MB) the query shuffled 183 MB, 4.5 times what it read.
Evidence: 133 MB of that only dropped repeated lines, although the next step keeps one rating per user and movie and so drops them too.
Fix: parse_rating_lines finds repeats with a plain distinct over line and fields, which Spark removes where the next aggregate ignores repeats; rating_lines_ingest still drops them itself.
Effect: at 1 GB of input CPU 606 -> 411 s, shuffle 1.87 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 3079 -> 1819 s, shuffle 11.32 -> 3.08 GB, spill 6.24 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 79 -> 50 s, peak JVM execution memory of a task 906 -> 377 MB; with hot keys, at 1 GB of input CPU 513 -> 407 s, shuffle 1.87 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -50,10 +50,14 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line", sep: str = "::"
     integers in 1..2^31-1, the rating a decimal in 0.5..5.0 and the timestamp
     an integer. One trailing carriage return is ignored, also when deciding
     whether two lines repeat. Rejects keep the raw line text.
+
+    Equal lines have equal fields, so repeats are found by line and fields
+    together. As a plain ``distinct``, Spark leaves this step and its shuffle
+    out where an aggregate such as ``latest_rating_per_pair`` ignores repeats.
     """
     staged = _stage_rating_lines(lines, line_col, sep)
-    rows = (staged.where("ok").dropDuplicates(["clean"])
-            .select("user_id", "movie_id", "rating", "ts"))
+    rows = (staged.where("ok").select("clean", "user_id", "movie_id", "rating", "ts").distinct()
+            .drop("clean"))
     rejects = staged.where(~F.col("ok")).select(F.col("raw").alias("line"))
     return Parsed(rows, rejects)
 

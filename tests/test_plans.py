@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from tessera.plans import bank, biographies, loans, profit, reviews
+from tessera.plans import bank, biographies, loans, profit, ratings, reviews
 
 
 def _plan(df, mode: str = "formatted") -> str:
@@ -48,3 +48,9 @@ def test_reviews_are_filtered_and_projected_before_copies_are_dropped(spark, sf_
     counts = _plan(reviews.review_class_distribution(spark, sf_dir), mode="simple")
     shuffled = counts[:counts.rindex("Exchange")]
     assert "review#" not in shuffled and "name#" not in shuffled
+
+
+def test_movie_means_shuffle_ratings_by_pair_only(spark, sf_dir):
+    plan = _plan(ratings.rating_item_mean_rmse(spark, sf_dir), mode="simple")
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert plan.count("Exchange hashpartitioning(") == 2  # the other one holds a row per movie and task

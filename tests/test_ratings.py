@@ -35,6 +35,13 @@ def test_small_lines(spark):
     assert (c.lines, c.valid, c.repeated, c.invalid) == (13, 2, 2, 9)
 
 
+def test_repeats_are_found_by_line_not_by_value(spark):
+    lines = ["1::2::3.5::100", "1::2::3.50::100", "01::2::3.5::100", "1::2::3.5::100\r", "1::2::3.5::100", None, ""]
+    rows = parse_rating_lines(spark.createDataFrame([(x,) for x in lines], "line string")).rows
+    assert rows.columns == ["user_id", "movie_id", "rating", "ts"]
+    assert [tuple(r) for r in rows.collect()] == [(1, 2, 3.5, 100)] * 3
+
+
 def test_latest_rating_wins(spark):
     from tessera.sources.ratings import latest_rating_per_pair
 
