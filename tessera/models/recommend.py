movie_similar_movies: store the chunks of ratings without shuffling them again

Symptom: on 3.0 million rating lines (40 MB) the query wrote 212 MB of shuffle data and read 259 MB.
Evidence: all ratings were gathered into chunks of movies (51 MB) and those chunks then dealt out a second time, only to set the number of partitions for comparing them.
Fix: similar_items stores the chunks where they were gathered and merges their partitions down to 16 at most, which needs no shuffle and no extra job to count chunks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1752 -> 1534 s, shuffle 3.61 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 537 -> 306 MB; at 6 GB of input CPU 25513 -> 25830 s, shuffle 22.41 -> 11.08 GB, spill 6.24 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 128 -> 163 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 1801 -> 1639 s, shuffle 3.61 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 537 -> 306 MB.

@@ -194,8 +194,7 @@ def similar_items(pairs: DataFrame, k: int = 10, user: str = "user_id", item: st
               .select(item, "_length", F.floor(F.col("_total") / rows_per_task).alias("_chunk")))
     rows = F.collect_list(F.struct(F.col(item).alias("items"), F.col("_user").alias("users"), (F.col("_d") / F.col("_length")).alias("values")))
     chunks = apart.join(places, item).groupBy("_chunk").agg(rows.alias("_rows"))
-    last = places.agg(F.max("_chunk")).first()[0] or 0
-    chunks = cut_lineage(chunks.repartition(min(last + 1, 16)))  # the join has a task for every two partitions
+    chunks = cut_lineage(chunks).coalesce(16)  # the join has a task for every two partitions
     sides = [chunks.select(F.col("_chunk").alias(f"{s}_chunk"), *(F.col(f"_rows.{c}").alias(f"{s}_{c}") for c in ("items", "users", "values")))
              for s in "ab"]
     kind, similar = dict(pairs.dtypes)[item], f"similar_{item}"

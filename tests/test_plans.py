@@ -54,3 +54,16 @@ def test_movie_means_shuffle_ratings_by_pair_only(spark, sf_dir):
     plan = _plan(ratings.rating_item_mean_rmse(spark, sf_dir), mode="simple")
     assert plan.count("Exchange hashpartitioning(user_id") == 1
     assert plan.count("Exchange hashpartitioning(") == 2  # the other one holds a row per movie and task
+
+
+def test_similar_items_gather_ratings_once_per_chunk(spark, monkeypatch):
+    from tessera.models import recommend
+
+    stored, store = [], recommend.cut_lineage
+    monkeypatch.setattr(recommend, "cut_lineage", lambda df: stored.append(_plan(df, mode="simple")) or store(df))
+    # Made-up ratings of 30 movies in several chunks.
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(1, 20) for m in range(30)]
+    rated = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
+    assert recommend.similar_items(rated, block=7, rows_per_task=50).count() > 0
+    chunks, = (plan for plan in stored if "collect_list" in plan)
+    assert "Exchange" not in chunks[:chunks.index("collect_list")]
