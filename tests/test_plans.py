@@ -56,6 +56,11 @@ def test_movie_means_shuffle_ratings_by_pair_only(spark, sf_dir):
     assert plan.count("Exchange hashpartitioning(") == 2  # the other one holds a row per movie and task
 
 
+def test_rating_counts_do_not_shuffle_line_texts(spark, sf_dir):
+    plan = _plan(ratings.rating_value_distribution(spark, sf_dir), mode="simple")
+    assert "Exchange hashpartitioning(user_id" in plan and "clean#" not in plan
+
+
 def test_similar_items_gather_ratings_once_per_chunk(spark, monkeypatch):
     from tessera.models import recommend
 

@@ -51,6 +51,19 @@ def test_latest_rating_wins(spark):
     assert got == [(1, 1, 4.0, 9), (2, 1, 1.0, 1)]
 
 
+def test_repeated_and_odd_lines_count_once_per_pair(spark, tmp_path):
+    # Made-up lines: repeats, a later rating of the same pair, a tie in time, and lines that are no ratings.
+    lines = ["1::2::3.5::100", "1::2::3.5::100", "1::2::3.5::100\r", "1::2::3.50::100", "1::2::4::200",
+             "1::3::2::5", "1::3::4::5", "2::2::1::7", None, "", "2::2::9::8", "a::b::c::d"]
+    folder = str(tmp_path / "rating_lines.parquet")
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(folder)
+    got = sorted(tuple(r) for r in rt.rating_value_distribution(spark, str(tmp_path)).collect())
+    assert got == [(1.0, 1, 1 / 3), (4.0, 2, 2 / 3)]
+    assert tuple(rt.rating_item_mean_rmse(spark, str(tmp_path)).first()) == (3, 2, pytest.approx(math.sqrt(1.5)))
+    spark.createDataFrame([], "line string").write.mode("overwrite").parquet(folder)
+    assert rt.rating_value_distribution(spark, str(tmp_path)).count() == 0
+
+
 def test_als_reports(spark, sf_dir):
     rep = {r.split: r for r in rt.als_rmse_by_split(spark, sf_dir).collect()}
     total = rt.pairs(spark, sf_dir).count()
